@@ -26,22 +26,28 @@ def query_log_audit(query_log: DataFrame) -> DataFrame:
     return findings(query_log, "query_id", "sql_text").select("query_id", "rule", "severity").distinct()
 
 
-_RULES_SQL = """
+_WORD_SQL = "CASE WHEN regexp_matches(s, '(^|[^\\pL\\pN_]){w}($|[^\\pL\\pN_])', 'i') THEN '{W}' END"
+_SPACE_SQL = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_RULES_SQL = f"""
 WITH t AS (SELECT query_id, sql_text AS s, sandbox, submitted_by, submitted_at FROM query_log),
 f AS (
   SELECT *, UNNEST(list_filter([
-    CASE WHEN regexp_matches(s, '(^|[^[:alnum:]_])drop($|[^[:alnum:]_])', 'i') THEN 'DROP' END,
-    CASE WHEN regexp_matches(s, '(^|[^[:alnum:]_])truncate($|[^[:alnum:]_])', 'i') THEN 'TRUNCATE' END,
-    CASE WHEN regexp_matches(s, '(^|[^[:alnum:]_])delete($|[^[:alnum:]_])', 'i') THEN 'DELETE' END,
-    CASE WHEN regexp_matches(s, '(^|[^[:alnum:]_])insert($|[^[:alnum:]_])', 'i') THEN 'INSERT' END,
-    CASE WHEN regexp_matches(s, '(^|[^[:alnum:]_])create($|[^[:alnum:]_])', 'i') THEN 'CREATE' END,
-    CASE WHEN regexp_matches(s, '(^|[^[:alnum:]_])alter($|[^[:alnum:]_])', 'i') THEN 'ALTER' END,
-    CASE WHEN regexp_matches(s, 'from\\s+experience_events', 'i') AND NOT regexp_matches(s, '_acp_year', 'i')
-         THEN 'missing_partition_filter' END], x -> x IS NOT NULL)) AS rule
+    {", ".join(_WORD_SQL.format(w=w.lower(), W=w) for w in rules.WRITE_WORDS)},
+    CASE WHEN regexp_matches(s, 'from{_SPACE_SQL}+experience_events', 'i') AND NOT regexp_matches(s, '_acp_year', 'i')
+         THEN 'missing_partition_filter' END], lambda x: x IS NOT NULL)) AS rule
   FROM t WHERE s IS NOT NULL
 )
 """
 
+TEMPLATE_LINT_SQL = _RULES_SQL.replace(
+    "SELECT query_id, sql_text AS s, sandbox, submitted_by, submitted_at FROM query_log",
+    'SELECT file_path, sql AS s, sandbox, "name" FROM local_templates',
+) + """
+SELECT DISTINCT file_path, sandbox, "name", rule,
+       CASE WHEN rule = 'missing_partition_filter' THEN 'warning' ELSE 'error' END AS severity
+FROM f
+"""
+
 QUERY_LOG_AUDIT_SQL = _RULES_SQL + """
 SELECT DISTINCT query_id, rule, CASE WHEN rule = 'missing_partition_filter' THEN 'warning' ELSE 'error' END AS severity
 FROM f
@@ -94,10 +100,10 @@ def unpruned_scan_report(query_log: DataFrame) -> DataFrame:
     )
 
 
-UNPRUNED_SCAN_REPORT_SQL = """
+UNPRUNED_SCAN_REPORT_SQL = f"""
 WITH q AS (
   SELECT DISTINCT query_id, sandbox, submitted_by, submitted_at, state,
-    COALESCE(regexp_matches(sql_text, 'from\\s+experience_events', 'i') AND NOT regexp_matches(sql_text, '_acp_year', 'i'), FALSE) AS u
+    COALESCE(regexp_matches(sql_text, 'from{_SPACE_SQL}+experience_events', 'i') AND NOT regexp_matches(sql_text, '_acp_year', 'i'), FALSE) AS u
   FROM query_log
 )
 SELECT sandbox, submitted_by, COUNT(*) AS queries, COUNT(*) FILTER (WHERE u) AS unpruned,

@@ -195,3 +195,19 @@ def batch_of(events: DataFrame, day: dt.date, as_of) -> DataFrame:
     return events.where(
         (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)) & (F.col("_acp_year") >= day.year)
     )
+
+
+EVENT_INGEST_SQL = """
+SELECT DISTINCT * FROM experience_events
+WHERE _id IS NOT NULL AND _id <> '' AND "timestamp" IS NOT NULL
+"""
+
+PROFILE_SNAPSHOT_INGEST_SQL = """
+SELECT identityMap, person, homeAddress, _repo FROM profile_snapshot_export
+WHERE COALESCE(len(list_filter(flatten(map_values(identityMap)), lambda e: e.id IS NOT NULL)) > 0, FALSE)
+"""
+
+QUERY_LOG_INGEST_SQL = """
+SELECT DISTINCT query_id, submitted_at, sandbox, submitted_by, client, template_id, state, duration_ms, sql_text
+FROM query_log
+"""

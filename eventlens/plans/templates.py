@@ -198,3 +198,40 @@ SELECT COALESCE(s."name", t."name") AS "name",
 FROM s FULL OUTER JOIN t ON s."name" = t."name"
 ORDER BY CASE status WHEN 'MATCH' THEN 0 WHEN 'NEW' THEN 1 ELSE 2 END, "name"
 """
+
+
+_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _normalised(c: str) -> str:
+    no_bom = "regexp_replace(" + c + ", '^\\x{FEFF}', '')"
+    return "regexp_replace(replace(" + no_bom + ", chr(13) || chr(10), chr(10)), '" + _SPACE + "+$', '')"
+
+
+TEMPLATE_CONTENT_DIFF_SQL = f"""
+WITH l AS (SELECT sandbox, "name", file_path, {_normalised('sql')} AS t FROM local_templates),
+r AS (SELECT sandbox, "name", template_id, {_normalised('sql')} AS t FROM remote_templates)
+SELECT l.sandbox, l."name", l.file_path, r.template_id, CAST(length(l.t) AS INTEGER) AS local_chars,
+       CAST(length(r.t) AS INTEGER) AS remote_chars
+FROM l JOIN r ON l.sandbox IS NOT DISTINCT FROM r.sandbox AND l."name" IS NOT DISTINCT FROM r."name"
+WHERE l.t IS DISTINCT FROM r.t
+"""
+
+DUPLICATE_TEMPLATE_NAMES_SQL = f"""
+WITH a AS (
+  SELECT 'local' AS side, sandbox, "name" FROM local_templates
+  UNION ALL SELECT 'remote', sandbox, "name" FROM remote_templates
+), k AS (
+  SELECT side, sandbox, lower(regexp_replace("name", '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS name_key, "name"
+  FROM a WHERE "name" IS NOT NULL
+)
+SELECT side, sandbox, name_key, COUNT(*) AS copies, COUNT(DISTINCT "name") AS variants
+FROM k GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+TEMPLATE_HEADER_CHECK_SQL = f"""
+WITH f AS (SELECT file_path, sandbox, "name", regexp_replace(sql, '^\\x{{FEFF}}', '') AS s FROM local_templates),
+req AS (SELECT UNNEST(['name', 'description', 'category', 'owner']) AS missing_field)
+SELECT file_path, sandbox, "name", missing_field FROM f, req
+WHERE NOT COALESCE(regexp_matches(s, '(?m)^--[\\t\\x0B\\f\\r\\x1C-\\x1F \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]*' || missing_field || ':'), FALSE)
+"""
