@@ -39,7 +39,9 @@ def connected_components(
     links = undirected(edges).checkpoint()
     all_nodes = (
         nodes.select("node")
-        .unionByName(links.select(F.col("src").alias("node")))
+        .unionByName(edges.select(F.col("src").alias("node")))
+        .unionByName(edges.select(F.col("dst").alias("node")))
+        .where(F.col("node").isNotNull())
         .distinct()
     )
     # Start from the smallest of each node and its neighbours.
