@@ -49,24 +49,20 @@ def rolling_distinct(
             iv.select(F.lit(name).alias("span"), F.col("lo").alias("d"), F.lit(1).alias("delta"))
             .unionByName(iv.select(F.lit(name).alias("span"), F.date_add("hi", 1).alias("d"), F.lit(-1).alias("delta")))
         )
+    cal = report_dates(spark, first, last)
+    # A zero delta on every report date gives each date its own running-total row.
+    for name in spans:
+        deltas.append(cal.select(F.lit(name).alias("span"), F.col("activity_date").alias("d"), F.lit(0).alias("delta")))
     alld = deltas[0]
     for d in deltas[1:]:
         alld = alld.unionByName(d)
     per_date = alld.groupBy("span", "d").agg(F.sum("delta").alias("delta"))
     running = per_date.withColumn(
         "n", F.sum("delta").over(Window.partitionBy("span").orderBy("d").rowsBetween(Window.unboundedPreceding, 0))
+    ).where(F.col("d").between(F.lit(first), F.lit(last)))
+    out = running.groupBy(F.col("d").alias("activity_date")).agg(
+        *[F.max(F.when(F.col("span") == name, F.col("n"))).alias(name) for name in spans]
     )
-    cal = report_dates(spark, first, last)
-    out = cal
-    for name in spans:
-        r = running.where(F.col("span") == name)
-        # Latest delta date on or before each report date holds its running total.
-        per_day = (
-            cal.join(r, r.d <= cal.activity_date, "left")
-            .groupBy("activity_date")
-            .agg(F.max_by("n", "d").alias(name))
-        )
-        out = out.join(per_day, "activity_date", "left")
     return out.select(
         "activity_date", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in spans]
     )

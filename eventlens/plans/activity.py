@@ -43,12 +43,13 @@ def daily_active_users(events: DataFrame, as_of=None, days: int = 30, *, bounded
     )
 
 
-def daily_active_users_approx(events: DataFrame, as_of=None, days: int = 30, rsd: float = 0.01) -> DataFrame:
-    """Daily active users with HyperLogLog distinct counts: one shuffle, fixed-size state."""
+def daily_active_users_approx(events: DataFrame, as_of=None, days: int = 30, lg_config_k: int = 12) -> DataFrame:
+    """Daily active users with HyperLogLog sketches: one shuffle, state of at most one
+    sketch (a few kilobytes) per group, exact for small groups."""
     rows = _dau_input(events, as_of, days, False)
     return (
         rows.groupBy(*_DAU_KEYS)
-        .agg(F.approx_count_distinct("ecid", rsd).cast("bigint").alias("unique_users"),
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ecid", lg_config_k)).alias("unique_users"),
              F.count(F.lit(1)).alias("total_events"))
         .orderBy(F.desc("event_date"), F.desc("unique_users"))
     )

@@ -178,9 +178,9 @@ def _keyword_regex(keywords) -> str:
 
 def strip_comments_and_literals(text):
     """Remove ``--`` and ``/* */`` comments and quoted string literals from SQL text."""
-    no_block = F.regexp_replace(text, r"(?s)/\*.*?\*/", " ")
-    no_line = F.regexp_replace(no_block, r"--[^\n]*", " ")
-    return F.regexp_replace(no_line, r"'(?:[^']|'')*'", "''")
+    no_block = F.regexp_replace(text, r"/\*[^*]*+(?:\*(?!/)[^*]*+)*+\*/", " ")
+    no_line = F.regexp_replace(no_block, r"--[^\n]*+", " ")
+    return F.regexp_replace(no_line, r"'[^']*+(?:''[^']*+)*+'", "''")
 
 
 def table_references(df: DataFrame, id_col: str, text_col: str, source: str, carry: tuple[str, ...] = ()) -> DataFrame:
