@@ -36,6 +36,7 @@ def connected_components(
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
+    edges = edges.select("src", "dst")
     links = undirected(edges).checkpoint()
     all_nodes = (
         nodes.select("node")

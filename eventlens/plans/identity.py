@@ -11,6 +11,7 @@ from eventlens.functions.clock import utc_date
 from eventlens.functions.identity import STITCHED_NAMESPACES, crmid, ecid, email_hash, first_identity
 from eventlens.operators.components import connected_components
 from eventlens.plans.common import registrations
+from eventlens.sources.storage import ensure_checkpoint_dir
 
 
 def identity_links(profiles: DataFrame, *, with_primary: bool = True) -> DataFrame:
@@ -183,7 +184,14 @@ def identity_nodes(df: DataFrame) -> DataFrame:
         return F.transform(arr, lambda e: F.concat(F.lit(f"{ns}:"), e.getField("id")))
 
     merged = F.array_distinct(F.filter(F.concat(*[labels(ns) for ns in STITCHED_NAMESPACES]), lambda x: x.isNotNull()))
-    return df.select(merged.alias("labels")).where(F.size("labels") > 0).distinct()
+    # Collapse repeated maps first (cheap, code-generated), then build labels per distinct map.
+    maps = df.select(F.map_entries("identityMap").alias("entries")).distinct()
+    return (
+        maps.select(F.map_from_entries("entries").alias("identityMap"))
+        .select(merged.alias("labels"))
+        .where(F.size("labels") > 0)
+        .distinct()
+    )
 
 
 def stitch_identities(profiles: DataFrame, events: DataFrame) -> DataFrame:
@@ -194,7 +202,9 @@ def stitch_identities(profiles: DataFrame, events: DataFrame) -> DataFrame:
     ``namespace, id, person_id, person_size``, ``person_id`` being the component's
     smallest ``namespace:id`` label by code point.
     """
-    sets = identity_nodes(profiles).unionByName(identity_nodes(events)).distinct()
+    ensure_checkpoint_dir(profiles.sparkSession)
+    # Materialised once: edges, nodes and every propagation round read these sets.
+    sets = identity_nodes(profiles).unionByName(identity_nodes(events)).distinct().checkpoint()
     hub = F.array_min("labels")
     edges = sets.select(hub.alias("src"), F.explode("labels").alias("dst")).where(F.col("src") != F.col("dst"))
     nodes = sets.select(F.explode("labels").alias("node")).distinct()
