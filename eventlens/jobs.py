@@ -183,7 +183,7 @@ def identity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def flatten_events(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'flatten_events')}/flat"
     flat = quality.flatten_events(read_events(spark, base_dir))
-    ingest.write_table(flat.repartition("acp_year"), path, partition_by=["acp_year"])
+    ingest.write_table(flat, path, partition_by=["acp_year"])
     return spark.read.parquet(path).select(*flat.columns)
 
 
@@ -281,7 +281,7 @@ def template_pull(spark: SparkSession, base_dir: str) -> DataFrame:
     out = job_dir(spark, "template_pull")
     local, remote = read_local_templates(spark, base_dir), read_remote_templates(spark, base_dir)
     pulled = templates.template_pull(remote, local)
-    ingest.write_table(pulled.repartition("sandbox"), f"{out}/repository", partition_by=["sandbox"])
+    ingest.write_table(pulled, f"{out}/repository", partition_by=["sandbox"])
     ingest.write_table(templates.pull_registry(remote), f"{out}/registry")
     return spark.read.parquet(f"{out}/repository").select(*pulled.columns)
 

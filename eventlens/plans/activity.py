@@ -139,9 +139,13 @@ FROM cal ORDER BY activity_date
 """
 
 
-def visitor_activity_partials(events: DataFrame) -> DataFrame:
-    """Per (visitor, UTC day) partial summary; folds into ``visitor_activity_from_partials``."""
+def visitor_activity_partials(events: DataFrame, keys=()) -> DataFrame:
+    """Per (visitor, UTC day) partial summary; folds into ``visitor_activity_from_partials``.
+
+    ``keys`` are extra columns of ``events`` carried as leading grouping keys.
+    """
     rows = events.select(
+        *keys,
         ecid().alias("ecid"),
         utc_date(F.col("timestamp")).alias("activity_date"),
         "timestamp",
@@ -150,7 +154,7 @@ def visitor_activity_partials(events: DataFrame) -> DataFrame:
         F.col("channel.typeAtSource").alias("chan"),
         F.col("device.type").alias("dev"),
     ).where(F.col("ecid").isNotNull() & F.col("timestamp").isNotNull())
-    return rows.groupBy("ecid", "activity_date").agg(
+    return rows.groupBy(*keys, "ecid", "activity_date").agg(
         F.min("timestamp").alias("first_event_ts"),
         F.max("timestamp").alias("last_event_ts"),
         F.count(F.lit(1)).alias("events"),
@@ -160,9 +164,9 @@ def visitor_activity_partials(events: DataFrame) -> DataFrame:
     )
 
 
-def visitor_activity_from_partials(partials: DataFrame) -> DataFrame:
-    """Fold per-day partials into one activity row per visitor."""
-    return partials.groupBy("ecid").agg(
+def visitor_activity_from_partials(partials: DataFrame, keys=()) -> DataFrame:
+    """Fold per-day partials into one activity row per visitor (``keys`` lead the grouping)."""
+    return partials.groupBy(*keys, "ecid").agg(
         F.min("first_event_ts").alias("first_event_ts"),
         F.max("last_event_ts").alias("last_event_ts"),
         F.sum("events").cast("bigint").alias("events"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from eventlens import schemas
 from eventlens.functions.clock import utc_date
+from eventlens.functions.identity import ecid
 from eventlens.plans.activity import visitor_activity_from_partials, visitor_activity_partials
 from eventlens.plans.quality import comparable_event_row
 
@@ -45,10 +46,22 @@ def event_validity(events: DataFrame) -> DataFrame:
     return events.withColumn("reason", reason)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per distinct event row (all columns equal, NULLs equal, map entries in order)."""
-    keyed = events.withColumn("_row", comparable_event_row(events))
-    return keyed.dropDuplicates(["_row"]).drop("_row")
+def distinct_events(events: DataFrame, *, cluster: bool = False) -> DataFrame:
+    """One row per distinct event row (all columns equal, NULLs equal, map entries in order).
+
+    With ``cluster`` the rows are first range-partitioned by (year, time, id): copies of
+    a row share those values and land in one partition, so the de-duplication needs no
+    second shuffle, every task holds a balanced, contiguous slice of time, and the
+    written files are ordered by time (tight row-group statistics for time filters).
+    """
+    keyed = events.withColumn("_entries", F.map_entries("identityMap"))
+    key_cols = [c for c in events.columns if c != "identityMap"] + ["_entries"]
+    if cluster:
+        keyed = keyed.repartitionByRange("_acp_year", "timestamp", "_id")
+    deduped = keyed.dropDuplicates(key_cols).drop("_entries")
+    if cluster:
+        deduped = deduped.sortWithinPartitions("_acp_year", "timestamp", "_id")
+    return deduped
 
 
 def event_ingest(spark: SparkSession, source: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -60,8 +73,8 @@ def event_ingest(spark: SparkSession, source: str, table_path: str, quarantine_p
     written table.
     """
     raw = event_validity(spark.read.schema(schemas.EXPERIENCE_EVENTS).parquet(source))
-    valid = distinct_events(raw.where(F.col("reason").isNull()).select(*EVENT_COLUMNS))
-    write_table(valid.repartition("_acp_year"), table_path, partition_by=["_acp_year"])
+    valid = distinct_events(raw.where(F.col("reason").isNull()).select(*EVENT_COLUMNS), cluster=True)
+    write_table(valid, table_path, partition_by=["_acp_year"])
     write_table(raw.where(F.col("reason").isNotNull()), quarantine_path)
     return spark.read.schema(schemas.EXPERIENCE_EVENTS).parquet(table_path).select(*EVENT_COLUMNS)
 
@@ -115,9 +128,9 @@ def query_log_ingest(spark: SparkSession, export: DataFrame, table_path: str) ->
     if table_exists(spark, table_path):
         current = spark.read.parquet(table_path).select("submitted_date", "query_id")
         rows = rows.join(current, ["submitted_date", "query_id"], "left_anti")
-        write_table(rows.repartition("submitted_date"), table_path, partition_by=["submitted_date"], mode="append")
+        write_table(rows, table_path, partition_by=["submitted_date"], mode="append")
     else:
-        write_table(rows.repartition("submitted_date"), table_path, partition_by=["submitted_date"])
+        write_table(rows, table_path, partition_by=["submitted_date"])
     return read_query_log_table(spark, table_path)
 
 
@@ -125,8 +138,9 @@ def read_query_log_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*QUERY_LOG_COLUMNS)
 
 
-# Number of hash buckets of the per-visitor activity table.
-ACTIVITY_BUCKETS = 16
+# Number of hash buckets of the per-visitor activity table; one writer task per bucket,
+# so size it to the visitor count (hundreds to thousands on a cluster).
+ACTIVITY_BUCKETS = 64
 
 
 def visitor_bucket(col, buckets: int = ACTIVITY_BUCKETS):
@@ -149,18 +163,16 @@ def merge_activity_batch(
     previous = spark.conf.get(conf)
     spark.conf.set(conf, "dynamic")
     try:
-        partials = (
-            visitor_activity_partials(batch)
-            .withColumn("bucket", visitor_bucket(F.col("ecid"), buckets))
-            .withColumn("batch", F.lit(batch_id))
-        )
-        write_table(partials.repartition("bucket"), f"{root}/partials", partition_by=["bucket", "batch"])
+        # Hash-partitioning by bucket also clusters every (bucket, visitor, ...) group, so
+        # each aggregation below runs without another shuffle and writes one file per bucket.
+        rows = batch.withColumn("bucket", visitor_bucket(ecid(), buckets)).repartition(buckets, "bucket")
+        partials = visitor_activity_partials(rows, keys=("bucket",)).withColumn("batch", F.lit(batch_id))
+        write_table(partials, f"{root}/partials", partition_by=["bucket", "batch"])
         stored = spark.read.parquet(f"{root}/partials")
         touched = stored.where(F.col("batch") == batch_id).select("bucket").distinct()
-        rebuilt = visitor_activity_from_partials(
-            stored.join(touched, "bucket", "left_semi")
-        ).withColumn("bucket", visitor_bucket(F.col("ecid"), buckets))
-        write_table(rebuilt.repartition("bucket"), f"{root}/activity", partition_by=["bucket"])
+        mine = stored.join(touched, "bucket", "left_semi").repartition(buckets, "bucket")
+        rebuilt = visitor_activity_from_partials(mine, keys=("bucket",))
+        write_table(rebuilt, f"{root}/activity", partition_by=["bucket"])
     finally:
         spark.conf.set(conf, previous)
 

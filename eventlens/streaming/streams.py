@@ -127,8 +127,8 @@ def query_log_audit_stream(
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by) -> None:
-    """Replace exactly the partitions ``df`` holds rows for, one file per partition."""
-    df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    """Replace exactly the partitions ``df`` holds rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 DAU_KEYS = ["event_date", "device_type", "channel"]
