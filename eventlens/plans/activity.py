@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import clock
 from eventlens.functions.clock import utc_date
-from eventlens.functions.identity import ecid
+from eventlens.functions.identity import ecid, filter_identified
 from eventlens.operators.latest import latest_struct
+from eventlens.operators.relational import count_unique_users, filter_year_partition, limit_rows, project_nested, sort_multi
 from eventlens.operators.rolling import SPANS, rolling_distinct, rolling_distinct_sketch
 
 _DAU_KEYS = ["event_date", "device_type", "channel"]
@@ -19,13 +20,13 @@ _DAU_KEYS = ["event_date", "device_type", "channel"]
 
 def _dau_input(events: DataFrame, as_of, days: int, bounded: bool) -> DataFrame:
     window = clock.trailing_window(events, as_of, days, bounded=bounded)
-    # Flatten in one projection: the alias ``channel`` would otherwise shadow the struct.
-    return window.select(
-        utc_date(F.col("timestamp")).alias("event_date"),
-        F.col("device.type").alias("device_type"),
-        F.col("channel.typeAtSource").alias("channel"),
-        ecid().alias("ecid"),
-    ).where(F.col("ecid").isNotNull())
+    flat = project_nested(window, {
+        "event_date": utc_date(F.col("timestamp")),
+        "device_type": "device.type",
+        "channel": "channel.typeAtSource",
+        "ecid": ecid(),
+    })
+    return filter_identified(flat)
 
 
 def daily_active_users(events: DataFrame, as_of=None, days: int = 30, *, bounded: bool = False) -> DataFrame:
@@ -35,12 +36,7 @@ def daily_active_users(events: DataFrame, as_of=None, days: int = 30, *, bounded
     both shuffles carry partial aggregates and the distinct count stays exact.
     """
     rows = _dau_input(events, as_of, days, bounded)
-    per_visitor = rows.groupBy(*_DAU_KEYS, "ecid").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_visitor.groupBy(*_DAU_KEYS)
-        .agg(F.count(F.lit(1)).alias("unique_users"), F.sum("n").alias("total_events"))
-        .orderBy(F.desc("event_date"), F.desc("unique_users"))
-    )
+    return sort_multi(count_unique_users(rows, _DAU_KEYS), [F.desc("event_date"), F.desc("unique_users")])
 
 
 def daily_active_users_approx(events: DataFrame, as_of=None, days: int = 30, lg_config_k: int = 12) -> DataFrame:
@@ -199,7 +195,10 @@ FROM k GROUP BY ecid
 """
 
 
-def event_sample(events: DataFrame, as_of=None, n: int = 10) -> DataFrame:
-    """Smoke check: up to ``n`` events of the clock's year partition (time, type, id)."""
-    year = clock.instant(as_of).year
-    return events.where(F.col("_acp_year") == year).select("timestamp", "eventType", "_id").limit(n)
+def event_sample(events: DataFrame, as_of=None, n: int = 10, order_by=None) -> DataFrame:
+    """Smoke check: up to ``n`` events of the clock's year partition (time, type, id).
+
+    Which rows is open unless ``order_by`` names columns to take the first ``n`` by.
+    """
+    rows = filter_year_partition(events, as_of).select("timestamp", "eventType", "_id")
+    return limit_rows(rows, n, order_by)

@@ -13,6 +13,7 @@ from eventlens.functions.clock import days_between, utc_date
 from eventlens.functions.identity import ecid
 from eventlens.functions.rules import churn_tier
 from eventlens.operators.latest import latest_non_null, latest_struct
+from eventlens.operators.relational import filter_inactive, sort_desc
 from eventlens.plans.common import REGISTRATION_EVENT_NAME, REGISTRATION_EVENT_TYPE
 
 
@@ -42,7 +43,7 @@ def inactive_visitors(
         scope = events.where(F.col("timestamp").isNotNull())
     else:
         scope = clock.trailing_window(events, now, lookback_days)
-    last = last_activity(scope).where(F.col("last_event_ts") < F.lit(now - dt.timedelta(days=inactive_days)))
+    last = filter_inactive(last_activity(scope), inactive_days, now)
     return last.withColumn("days_inactive", days_between(F.lit(now.date()), utc_date(F.col("last_event_ts"))))
 
 
@@ -62,7 +63,7 @@ def churn_segments(
         F.coalesce(F.col("last_channel"), F.lit("unknown")).alias("last_channel"),
         "days_inactive",
         churn_tier(F.col("days_inactive"), inactive_days).alias("churn_segment"),
-    ).orderBy(F.desc("days_inactive"))
+    ).transform(lambda df: sort_desc(df, "days_inactive"))
 
 
 def _churn_sql(where: str) -> str:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import utc_date
-from eventlens.functions.identity import ecid
+from eventlens.functions.identity import ecid, filter_identified
+from eventlens.operators.relational import filter_event_kind
 from eventlens.functions.rules import acquisition_channel
 
 REGISTRATION_EVENT_TYPE = "web.formFilledOut"
@@ -19,14 +20,8 @@ def with_ecid(events: DataFrame) -> DataFrame:
 
 def registrations(events: DataFrame) -> DataFrame:
     """Identified registration events: a filled-out form named ``user_registration`` (exact)."""
-    return (
-        events.where(
-            (F.col("eventType") == REGISTRATION_EVENT_TYPE)
-            & (F.col("_myorg.eventName") == REGISTRATION_EVENT_NAME)
-        )
-        .withColumn("ecid", ecid())
-        .where(F.col("ecid").isNotNull())
-    )
+    kind = filter_event_kind(events, REGISTRATION_EVENT_TYPE, REGISTRATION_EVENT_NAME)
+    return filter_identified(kind.withColumn("ecid", ecid()))
 
 
 def registration_columns(with_place: bool = True):

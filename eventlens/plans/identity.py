@@ -10,6 +10,7 @@ from eventlens.functions import clock
 from eventlens.functions.clock import utc_date
 from eventlens.functions.identity import STITCHED_NAMESPACES, crmid, ecid, email_hash, first_identity
 from eventlens.operators.components import connected_components
+from eventlens.operators.relational import join_identity, sort_desc
 from eventlens.plans.common import registrations
 from eventlens.sources.storage import ensure_checkpoint_dir
 
@@ -62,12 +63,8 @@ def identity_activity(
     """
     links = identity_links(profiles, with_primary=not dedupe_links)
     counts = _events_per_visitor(events, as_of, days)
-    return (
-        links.join(counts, "ecid")
-        .groupBy("crmid", "ecid", "email_hash")
-        .agg(F.sum("n").alias("total_events"))
-        .orderBy(F.desc("total_events"))
-    )
+    totals = join_identity(links, counts).groupBy("crmid", "ecid", "email_hash").agg(F.sum("n").alias("total_events"))
+    return sort_desc(totals, "total_events")
 
 
 def _identity_activity_sql(link_cols: str) -> str:
