@@ -49,3 +49,15 @@ def test_churn_prunes_years_before_lookback(spark, sf001):
     plan = plan_text(churn.churn_segments(read_events(spark, sf001)))
     assert "GreaterThanOrEqual(_acp_year,2023)" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_ingested_table_prunes_year_partitions(spark, sf001):
+    from eventlens.plans import ingest
+    from eventlens.sources import job_dir, table_path
+
+    out = job_dir(spark, "test-partitioned")
+    ingest.event_ingest(spark, table_path(sf001, "experience_events"), f"{out}/experience_events", f"{out}/q")
+    events = read_events(spark, out)
+    plan = plan_text(registrations.registration_attribution(events))
+    assert "PartitionFilters: [isnotnull(_acp_year" in plan and "= 2024)]" in plan
+    assert activity.daily_active_users(events).count() == activity.daily_active_users(read_events(spark, sf001)).count()
