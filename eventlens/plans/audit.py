@@ -193,31 +193,33 @@ def table_references(df: DataFrame, id_col: str, text_col: str, source: str, car
     """
     clean = strip_comments_and_literals(F.col(text_col))
     base = df.select(F.col(id_col).cast("string").alias("ref_id"), *carry, clean.alias("_sql"))
+
+    def found(pattern: str, access: str):
+        names = F.regexp_extract_all(F.col("_sql"), F.lit(pattern), F.lit(1))
+        return F.transform(names, lambda t: F.struct(F.lower(t).alias("table_name"), F.lit(access).alias("access")))
+
     ctes = F.transform(
         F.regexp_extract_all(F.col("_sql"), F.lit(r"(?i)(?:\bWITH|,)\s*([A-Za-z_][A-Za-z0-9_]*)\s+AS\s*\("), F.lit(1)),
         lambda x: F.lower(x),
     )
-    reads = F.regexp_extract_all(F.col("_sql"), F.lit(_keyword_regex(READ_KEYWORDS)), F.lit(1))
-    writes = F.regexp_extract_all(F.col("_sql"), F.lit(_keyword_regex(WRITE_KEYWORDS)), F.lit(1))
-    refs = base.select(
-        "ref_id", *carry, "_sql",
-        F.explode(F.array_union(
-            F.transform(reads, lambda t: F.struct(F.lower(t).alias("table_name"), F.lit("read").alias("access"))),
-            F.transform(writes, lambda t: F.struct(F.lower(t).alias("table_name"), F.lit("write").alias("access"))),
-        )).alias("ref"),
+    # Everything per text is computed in this projection, before rows fan out per reference.
+    per_text = base.select(
+        "ref_id", *carry,
+        F.array_union(found(_keyword_regex(READ_KEYWORDS), "read"), found(_keyword_regex(WRITE_KEYWORDS), "write")).alias(
+            "_refs"
+        ),
         ctes.alias("_ctes"),
+        F.col("_sql").rlike(r"(?i)_acp_year").alias("_filtered"),
     )
-    return (
-        refs.where(~F.array_contains(F.col("_ctes"), F.col("ref.table_name")))
-        .select(
-            F.lit(source).alias("source"), "ref_id", *carry,
-            F.col("ref.table_name").alias("table_name"), F.col("ref.access").alias("access"),
-            F.when(F.col("ref.table_name") == "experience_events", F.col("_sql").rlike(r"(?i)_acp_year")).alias(
-                "partition_filtered"
-            ),
-        )
-        .distinct()
+    tables = per_text.select(
+        "ref_id", *carry, "_filtered",
+        F.explode(F.filter("_refs", lambda r: ~F.array_contains(F.col("_ctes"), r.getField("table_name")))).alias("ref"),
     )
+    return tables.select(
+        F.lit(source).alias("source"), "ref_id", *carry,
+        F.col("ref.table_name").alias("table_name"), F.col("ref.access").alias("access"),
+        F.when(F.col("ref.table_name") == "experience_events", F.col("_filtered")).alias("partition_filtered"),
+    ).distinct()
 
 
 def query_table_references(query_log: DataFrame, local_templates: DataFrame) -> DataFrame:
