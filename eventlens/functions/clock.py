@@ -73,10 +73,10 @@ def trailing_window(
     The lower edge is inclusive.  Without ``bounded`` there is no upper edge, so rows
     dated after the clock count; ``bounded=True`` adds ``timestamp <= as_of`` for replays
     of a past clock.  ``year_partition`` adds a partition filter: ``"range"`` keeps
-    ``_acp_year`` at or after the year the window starts in (exact, since a row never
-    lands in a partition earlier than its own year), ``"same"`` keeps only the year of
+    ``_acp_year`` at or after the year the window starts in (for reports defined with
+    that bound; it prunes every older partition), ``"same"`` keeps only the year of
     ``as_of`` (which cuts December rows off a window that crosses New Year), ``None``
-    adds nothing.
+    bounds time only, for reports that count rows whatever partition holds them.
     """
     now = instant(as_of)
     start = now - dt.timedelta(days=days)

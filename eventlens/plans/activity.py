@@ -101,10 +101,8 @@ def _active_days(events: DataFrame, as_of, days: int, longest_span: int):
     first, last = today - dt.timedelta(days=days), today - dt.timedelta(days=1)
     lo = dt.datetime.combine(first - dt.timedelta(days=longest_span - 1), dt.time(), dt.timezone.utc)
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-    # Exact partition bound: a row never lands in a partition earlier than its own year.
-    rows = events.where(
-        (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)) & (F.col("_acp_year") >= lo.year)
-    ).select(ecid().alias("visitor"), utc_date(F.col("timestamp")).alias("activity_date"))
+    # Time bounds only: rows count whatever year partition they were filed in.
+    rows = events.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi))).select(ecid().alias("visitor"), utc_date(F.col("timestamp")).alias("activity_date"))
     return rows.where(F.col("visitor").isNotNull()), first, last
 
 

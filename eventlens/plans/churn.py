@@ -34,7 +34,8 @@ def last_activity(events: DataFrame) -> DataFrame:
 
 
 def inactive_visitors(
-    events: DataFrame, as_of=None, lookback_days: int | None = 90, inactive_days: int = 60
+    events: DataFrame, as_of=None, lookback_days: int | None = 90, inactive_days: int = 60,
+    year_partition: str | None = "range",
 ) -> DataFrame:
     """Visitors whose latest event in the lookback is strictly before ``as_of - inactive_days``,
     with ``days_inactive`` in calendar days.  ``lookback_days=None`` reads the whole history."""
@@ -42,20 +43,22 @@ def inactive_visitors(
     if lookback_days is None:
         scope = events.where(F.col("timestamp").isNotNull())
     else:
-        scope = clock.trailing_window(events, now, lookback_days)
+        scope = clock.trailing_window(events, now, lookback_days, year_partition=year_partition)
     last = filter_inactive(last_activity(scope), inactive_days, now)
     return last.withColumn("days_inactive", days_between(F.lit(now.date()), utc_date(F.col("last_event_ts"))))
 
 
 def churn_segments(
-    events: DataFrame, as_of=None, lookback_days: int | None = 90, inactive_days: int = 60
+    events: DataFrame, as_of=None, lookback_days: int | None = 90, inactive_days: int = 60,
+    year_partition: str | None = "range",
 ) -> DataFrame:
     """Silent visitors with last known page and channel and a churn tier, longest silent first.
 
     With the default 90-day lookback and 60-day threshold every row is ``at_risk``; a
     365-day lookback or ``None`` reaches the ``churned`` and ``deeply_churned`` tiers.
+    ``year_partition=None`` bounds the lookback by time only.
     """
-    inactive = inactive_visitors(events, as_of, lookback_days, inactive_days)
+    inactive = inactive_visitors(events, as_of, lookback_days, inactive_days, year_partition)
     return inactive.select(
         "ecid",
         "last_event_ts",
@@ -97,14 +100,14 @@ CHURN_SEGMENTS_ALL_HISTORY_SQL = _churn_sql("\"timestamp\" IS NOT NULL")
 
 def churn_by_channel(events: DataFrame, as_of=None, lookback_days: int = 365, inactive_days: int = 60) -> DataFrame:
     """Churned visitors and their mean days inactive per last known channel and tier."""
-    seg = churn_segments(events, as_of, lookback_days, inactive_days)
+    seg = churn_segments(events, as_of, lookback_days, inactive_days, year_partition=None)
     return seg.groupBy("last_channel", "churn_segment").agg(
         F.count(F.lit(1)).alias("visitors"), F.avg("days_inactive").alias("avg_days_inactive")
     )
 
 
 CHURN_BY_CHANNEL_SQL = f"""
-WITH s AS ({CHURN_SEGMENTS_FULL_TIERS_SQL.replace('ORDER BY days_inactive DESC', '')})
+WITH s AS ({_churn_sql('"timestamp" >= TIMESTAMPTZ \'2023-01-31 00:00:00+00\'').replace('ORDER BY days_inactive DESC', '')})
 SELECT last_channel, churn_segment, COUNT(*) AS visitors, AVG(days_inactive) AS avg_days_inactive
 FROM s GROUP BY ALL
 """
@@ -118,7 +121,7 @@ def churned_customers(
     ``links`` holds distinct ``(ecid, crmid, email_hash)``.  The churn rows are one per
     visitor, so the join is many-to-one on the churn side.
     """
-    inactive = inactive_visitors(events, as_of, lookback_days, inactive_days).select(
+    inactive = inactive_visitors(events, as_of, lookback_days, inactive_days, year_partition=None).select(
         "ecid",
         "last_event_ts",
         "days_inactive",
@@ -164,9 +167,7 @@ def churn_training_set(
     """
     cut = clock.instant(cutoff)
     start, end = cut - dt.timedelta(days=lookback_days), cut + dt.timedelta(days=horizon_days)
-    rows = events.where(
-        (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)) & (F.col("_acp_year") >= start.year)
-    ).select(
+    rows = events.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))).select(
         ecid().alias("ecid"),
         "timestamp",
         "_id",

@@ -41,8 +41,11 @@ WHERE identityMap['ECID'][1].id IS NOT NULL AND identityMap['CRMID'][1].id IS NO
 
 
 def _events_per_visitor(events: DataFrame, as_of, days: int) -> DataFrame:
-    """Recent events counted per visitor before any join, so a hot visitor is one row."""
-    window = clock.trailing_window(events, as_of, days)
+    """Recent events counted per visitor before any join, so a hot visitor is one row.
+
+    The window bounds time only: rows count whatever year partition they were filed in.
+    """
+    window = clock.trailing_window(events, as_of, days, year_partition=None)
     return (
         window.select(ecid().alias("ecid"), "timestamp")
         .where(F.col("ecid").isNotNull())
@@ -234,7 +237,7 @@ def stitched_person_activity(persons: DataFrame, events: DataFrame, as_of=None,
 
 def daily_active_people(persons: DataFrame, events: DataFrame, as_of=None, days: int = 30) -> DataFrame:
     """Per day: distinct active visitors and distinct active stitched persons."""
-    window = clock.trailing_window(events, as_of, days)
+    window = clock.trailing_window(events, as_of, days, year_partition=None)
     day_visitors = (
         window.select(utc_date(F.col("timestamp")).alias("event_date"), ecid().alias("ecid"))
         .where(F.col("ecid").isNotNull())

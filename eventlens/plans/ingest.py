@@ -204,9 +204,7 @@ def batch_of(events: DataFrame, day: dt.date, as_of) -> DataFrame:
 
     lo = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     hi = min(lo + dt.timedelta(days=1), clock.instant(as_of) + dt.timedelta(microseconds=1))
-    return events.where(
-        (F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)) & (F.col("_acp_year") >= day.year)
-    )
+    return events.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
 
 
 EVENT_INGEST_SQL = """

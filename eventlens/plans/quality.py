@@ -74,7 +74,7 @@ FROM v GROUP BY _id HAVING SUM(n) > 1
 def future_event_report(events: DataFrame, as_of=None) -> DataFrame:
     """Events dated after the clock, per UTC day: rows, distinct visitors, latest time."""
     now = clock.instant(as_of)
-    future = events.where((F.col("timestamp") > F.lit(now)) & (F.col("_acp_year") >= now.year))
+    future = events.where(F.col("timestamp") > F.lit(now))
     return (
         future.select(utc_date(F.col("timestamp")).alias("event_date"), ecid().alias("ecid"), "timestamp")
         .groupBy("event_date")

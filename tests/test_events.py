@@ -180,3 +180,13 @@ def test_flatten_keeps_every_row_and_null_parents(spark):
     flat = quality.flatten_events(events_df(spark, rows)).collect()
     assert len(flat) == 3
     assert [r for r in flat if r._id == "z"][0].page_name is None
+
+
+def test_time_only_reports_count_rows_in_any_partition(spark):
+    # A row filed under an earlier year's partition than its timestamp.
+    rows = [event("odd", "2024-01-20 10:00:00", identity="v", acp_year=2022), event("ok", "2024-01-20 11:00:00", identity="w")]
+    df = events_df(spark, rows)
+    rolling = {r.activity_date: r.dau for r in activity.rolling_active_users(df, AS_OF).collect()}
+    assert rolling[dt.date(2024, 1, 20)] == 2
+    dau = activity.daily_active_users(df, AS_OF).collect()
+    assert [r.unique_users for r in dau] == [1]
