@@ -249,3 +249,52 @@ def daily_active_people(persons: DataFrame, events: DataFrame, as_of=None, days:
         .groupBy("event_date")
         .agg(F.count(F.lit(1)).alias("active_visitors"), F.count_distinct("person_id").alias("active_people"))
     )
+
+
+_PERSONS_SQL = """
+RECURSIVE rows AS (
+  SELECT 'p' || CAST(row_number() OVER () AS VARCHAR) AS rid, identityMap FROM profile_snapshot_export
+  UNION ALL SELECT 'e' || CAST(row_number() OVER () AS VARCHAR), identityMap FROM experience_events
+), labs AS (
+  SELECT DISTINCT rid, label FROM (
+    SELECT rid, 'ECID:' || x.id AS label FROM rows, UNNEST(identityMap['ECID']) AS t(x)
+    UNION ALL SELECT rid, 'CRMID:' || x.id FROM rows, UNNEST(identityMap['CRMID']) AS t(x)
+    UNION ALL SELECT rid, 'Email:' || x.id FROM rows, UNNEST(identityMap['Email']) AS t(x)
+  ) WHERE label IS NOT NULL
+), hubs AS (SELECT rid, MIN(label) AS hub FROM labs GROUP BY rid),
+edges AS (
+  SELECT DISTINCT h.hub AS a, l.label AS b FROM labs l JOIN hubs h USING (rid)
+  UNION SELECT DISTINCT l.label, h.hub FROM labs l JOIN hubs h USING (rid)
+), reach(node, label) AS (
+  SELECT DISTINCT label, label FROM labs
+  UNION SELECT e.b, r.label FROM reach r JOIN edges e ON r.node = e.a
+), comp AS (SELECT node, MIN(label) AS person_id FROM reach GROUP BY node),
+persons AS (
+  SELECT split_part(node, ':', 1) AS namespace, substr(node, strpos(node, ':') + 1) AS id, person_id,
+         COUNT(*) OVER (PARTITION BY person_id) AS person_size
+  FROM comp
+)"""
+
+IDENTITY_STITCHING_SQL = "WITH " + _PERSONS_SQL + "\nSELECT namespace, id, person_id, person_size FROM persons"
+
+STITCHED_PERSON_ACTIVITY_SQL = "WITH " + _PERSONS_SQL + """,
+ev AS (
+  SELECT identityMap['ECID'][1].id AS ecid, "timestamp" AS ts FROM experience_events
+  WHERE "timestamp" >= TIMESTAMPTZ '2024-01-24 00:00:00+00'
+), crm AS (SELECT person_id, COUNT(*) AS crmids FROM persons WHERE namespace = 'CRMID' GROUP BY person_id)
+SELECT p.person_id, COUNT(*) AS events, COUNT(DISTINCT ev.ecid) AS visitors, COALESCE(MAX(crm.crmids), 0) AS crmids,
+       MAX(ev.ts) AS last_event_ts
+FROM ev JOIN persons p ON p.namespace = 'ECID' AND p.id = ev.ecid
+LEFT JOIN crm ON crm.person_id = p.person_id
+GROUP BY p.person_id
+"""
+
+DAILY_ACTIVE_PEOPLE_SQL = "WITH " + _PERSONS_SQL + """,
+ev AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date, identityMap['ECID'][1].id AS ecid
+  FROM experience_events WHERE "timestamp" >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+)
+SELECT ev.event_date, COUNT(DISTINCT ev.ecid) AS active_visitors, COUNT(DISTINCT p.person_id) AS active_people
+FROM ev LEFT JOIN persons p ON p.namespace = 'ECID' AND p.id = ev.ecid
+WHERE ev.ecid IS NOT NULL GROUP BY ev.event_date
+"""
