@@ -40,10 +40,13 @@ def comparable_event_row(events: DataFrame):
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, distinct versions, first and last time.
 
-    ``versions = 1`` is an exact re-delivery.  Rows are first grouped by (id, whole row)
-    so identical copies collapse map-side, then per id.
+    ``versions = 1`` is an exact re-delivery.  Ids seen more than once are found first
+    from the id column alone (counted map-side); only their rows - a few percent - are
+    then grouped by (id, whole row), so identical copies collapse, and then per id.
     """
-    per_version = events.groupBy(F.col("_id"), comparable_event_row(events).alias("_row")).agg(
+    repeated = events.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_id")
+    candidates = events.join(repeated, "_id", "left_semi")
+    per_version = candidates.groupBy(F.col("_id"), comparable_event_row(candidates).alias("_row")).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
     )
     return (
