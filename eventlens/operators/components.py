@@ -54,24 +54,21 @@ def connected_components(
     )
     for _ in range(max_rounds):
         # Neighbour proposals: every node offers its label to its neighbours.
-        offered = (
-            links.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy("dst").agg(F.min("label").alias("offer"))
-            .withColumnRenamed("dst", "node")
+        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
         )
         # Pointer jumping: a node adopts the label of its label.
         jumped = (
             labels.alias("a")
             .join(labels.alias("b"), F.col("a.label") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.col("b.label").alias("jump"))
+            .select(F.col("a.node").alias("node"), F.col("b.label").alias("label"), F.lit(None).cast("string").alias("old"))
         )
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        # One grouped minimum folds the node's own label, the offers and the jump.
         updated = (
-            labels.join(offered, "node", "left").join(jumped, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", "label"), F.coalesce("jump", "label")).alias("new_label"),
-                "label",
-            )
+            own.unionByName(offered).unionByName(jumped)
+            .groupBy("node")
+            .agg(F.min("label").alias("new_label"), F.min("old").alias("label"))
         )
         # Materialise the round in the shared checkpoint folder: the change count and
         # the next round read it instead of recomputing the whole lineage.
