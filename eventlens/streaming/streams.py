@@ -27,7 +27,7 @@ from eventlens.functions.clock import utc_date
 from eventlens.functions.identity import ecid
 from eventlens.operators.latest import latest_struct
 from eventlens.plans.common import registration_columns, registrations
-from eventlens.plans.ingest import EVENT_COLUMNS, event_validity, visitor_bucket
+from eventlens.plans.ingest import EVENT_COLUMNS, event_validity, table_exists, visitor_bucket
 from eventlens.sources import table_path
 
 
@@ -183,7 +183,8 @@ def visitor_last_seen_stream(
     visitors it changed (update mode), and ``foreachBatch`` writes them into
     ``root/changes`` under the batch id.  ``read_visitor_last_seen`` returns the newest
     version per visitor, so a late row never overrides a later one (the aggregate
-    orders by event time, not arrival).
+    orders by event time, not arrival); ``snapshot_visitor_last_seen`` folds the changes
+    so far, bounding what later reads fold.
     """
     rows = events.select(
         ecid().alias("ecid"), "timestamp", "_id",
@@ -213,17 +214,42 @@ def visitor_last_seen_stream(
     )
 
 
+_LAST_SEEN_COLUMNS = ["ecid", "last_event_ts", "events", "last_page", "last_channel"]
+
+
+def _newest_per_visitor(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("ecid").agg(F.max(F.struct("batch", *_LAST_SEEN_COLUMNS[1:])).alias("r"))
+    return newest.select("ecid", F.col("r.batch").alias("batch"), *[F.col(f"r.{c}").alias(c) for c in _LAST_SEEN_COLUMNS[1:]])
+
+
+def _last_seen_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows still to fold: the newest snapshot plus the batches written after it."""
+    changes = spark.read.parquet(f"{root}/changes").select("batch", *_LAST_SEEN_COLUMNS)
+    if not table_exists(spark, f"{root}/snapshots"):
+        return changes
+    snapshots = spark.read.parquet(f"{root}/snapshots")
+    through = snapshots.agg(F.max("through")).first()[0]
+    snap = snapshots.where(F.col("through") == through).select("batch", *_LAST_SEEN_COLUMNS)
+    return snap.unionByName(changes.where(F.col("batch") > through))
+
+
 def read_visitor_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Current per-visitor table: the newest version of each visitor's row."""
-    changes = spark.read.parquet(f"{root}/changes")
-    newest = changes.groupBy("ecid").agg(
-        F.max(F.struct("batch", "last_event_ts", "events", "last_page", "last_channel")).alias("r")
-    )
-    return newest.select(
-        "ecid", F.col("r.last_event_ts").alias("last_event_ts"), F.col("r.events").alias("events"),
-        F.col("r.last_page").alias("last_page"), F.col("r.last_channel").alias("last_channel"),
-    )
+    return _newest_per_visitor(_last_seen_rows(spark, root)).select(*_LAST_SEEN_COLUMNS)
+
 
+def snapshot_visitor_last_seen(spark: SparkSession, root: str) -> int:
+    """Fold every change so far into a new snapshot; later reads start from it.
+
+    The snapshot is written as a new ``through=<batch>`` partition, so nothing is
+    deleted and a reader running during the write keeps its own consistent view.
+    Returns the batch id the snapshot covers.
+    """
+    rows = _last_seen_rows(spark, root)
+    through = rows.agg(F.max("batch")).first()[0]
+    folded = _newest_per_visitor(rows).withColumn("through", F.lit(through))
+    _dynamic_overwrite(folded, f"{root}/snapshots", ["through"])
+    return through
 
 REGISTRATION_ATTRIBUTION_STREAM_SQL = """
 WITH r AS (

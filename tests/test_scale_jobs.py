@@ -167,6 +167,9 @@ def test_streams_survive_restart_without_loss_or_doubling(spark, sf0001):
     assert multiset_diff(dau, rows_of(exact.collect())) == ([], [])
     seen = streams.read_visitor_last_seen(spark, f"{out}/seen")
     assert seen.count() == seen.select("ecid").distinct().count()
+    before = rows_of(seen.collect())
+    streams.snapshot_visitor_last_seen(spark, f"{out}/seen")
+    assert multiset_diff(before, rows_of(streams.read_visitor_last_seen(spark, f"{out}/seen").collect())) == ([], [])
     assert seen.agg(F.sum("events")).first()[0] == full.where(
         F.col("timestamp").isNotNull() & ecid().isNotNull()
     ).count()
