@@ -69,11 +69,21 @@ def unpruned_scan(text: Column) -> Column:
     return F.coalesce(scans_events(text) & ~mentions_partition(text), F.lit(False))
 
 
+WRITE_WORDS_PATTERN = word_pattern("(" + "|".join(WRITE_WORDS) + ")")
+
+
 def audit_findings(text: Column) -> Column:
-    """Array of rule names that fire on ``text`` (empty for NULL or blank text)."""
-    fired = [F.when(text.rlike(word_pattern(w)), F.lit(w)) for w in WRITE_WORDS]
-    fired.append(F.when(unpruned_scan(text), F.lit(PARTITION_RULE)))
-    return F.coalesce(F.array_compact(F.array(*fired)), F.array().cast("array<string>"))
+    """Array of rule names that fire on ``text`` (empty for NULL or blank text).
+
+    The six keyword rules share one pass over the text: every whole-word occurrence is
+    extracted and upper-cased (``ınsert`` becomes ``INSERT``, as case-insensitive
+    matching has it), then de-duplicated.
+    """
+    words = F.array_distinct(
+        F.transform(F.regexp_extract_all(text, F.lit(WRITE_WORDS_PATTERN), F.lit(1)), lambda w: F.upper(w))
+    )
+    partition = F.array_compact(F.array(F.when(unpruned_scan(text), F.lit(PARTITION_RULE))))
+    return F.coalesce(F.concat(words, partition), F.array().cast("array<string>"))
 
 
 def severity(rule: Column) -> Column:
