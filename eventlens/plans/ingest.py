@@ -54,11 +54,12 @@ def distinct_events(events: DataFrame, *, cluster: bool = False) -> DataFrame:
     second shuffle, every task holds a balanced, contiguous slice of time, and the
     written files are ordered by time (tight row-group statistics for time filters).
     """
-    keyed = events.withColumn("_entries", F.map_entries("identityMap"))
-    key_cols = [c for c in events.columns if c != "identityMap"] + ["_entries"]
+    # The map is keyed by its entry list and rebuilt afterwards, so the aggregate holds
+    # grouping keys only and runs as a hash aggregate.
+    keyed = events.withColumn("_entries", F.map_entries("identityMap")).drop("identityMap")
     if cluster:
         keyed = keyed.repartitionByRange("_acp_year", "timestamp", "_id")
-    deduped = keyed.dropDuplicates(key_cols).drop("_entries")
+    deduped = keyed.distinct().withColumn("identityMap", F.map_from_entries("_entries")).select(*events.columns)
     if cluster:
         deduped = deduped.sortWithinPartitions("_acp_year", "timestamp", "_id")
     return deduped
