@@ -158,13 +158,18 @@ def visitor_activity_partials(events: DataFrame, keys=()) -> DataFrame:
     )
 
 
-def visitor_activity_from_partials(partials: DataFrame, keys=()) -> DataFrame:
-    """Fold per-day partials into one activity row per visitor (``keys`` lead the grouping)."""
+def visitor_activity_from_partials(partials: DataFrame, keys=(), *, one_row_per_day: bool = False) -> DataFrame:
+    """Fold per-day partials into one activity row per visitor (``keys`` lead the grouping).
+
+    ``one_row_per_day`` says each (visitor, day) occurs once, so active days are a plain
+    count; partials of several batches may repeat a day and need the distinct count.
+    """
+    days = F.count(F.lit(1)) if one_row_per_day else F.count_distinct("activity_date")
     return partials.groupBy(*keys, "ecid").agg(
         F.min("first_event_ts").alias("first_event_ts"),
         F.max("last_event_ts").alias("last_event_ts"),
         F.sum("events").cast("bigint").alias("events"),
-        F.count_distinct("activity_date").cast("int").alias("active_days"),
+        days.cast("int").alias("active_days"),
         F.max("page_latest").getField("v").alias("last_page"),
         F.max("channel_latest").getField("v").alias("last_channel"),
         F.max("device_latest").getField("v").alias("last_device"),
@@ -175,7 +180,7 @@ def visitor_last_activity(events: DataFrame, as_of=None) -> DataFrame:
     """Per-visitor first and last event, event count, active days and last known page,
     channel and device, over events up to the clock."""
     upto = events.where(F.col("timestamp") <= clock.ts_lit(as_of))
-    return visitor_activity_from_partials(visitor_activity_partials(upto))
+    return visitor_activity_from_partials(visitor_activity_partials(upto), one_row_per_day=True)
 
 
 VISITOR_LAST_ACTIVITY_SQL = """
