@@ -60,11 +60,13 @@ def query_audit_summary(query_log: DataFrame) -> DataFrame:
         query_log.withColumn("audit_date", utc_date(F.col("submitted_at"))),
         "query_id", "sql_text", ("audit_date", "sandbox", "submitted_by"),
     ).distinct()
-    return f.groupBy("audit_date", "sandbox", "rule").agg(
-        F.first("severity").alias("severity"),
-        F.count_distinct("query_id").alias("queries"),
-        F.count_distinct("submitted_by").alias("submitters"),
-    )
+    # Copies of a query are identical, so the distinct findings hold one row per
+    # (query, rule): queries are counted per submitter, then submitters per group.
+    keys = ["audit_date", "sandbox", "rule", "severity"]
+    per_submitter = f.groupBy(*keys, "submitted_by").agg(F.count(F.lit(1)).alias("n"))
+    return per_submitter.groupBy(*keys).agg(
+        F.sum("n").alias("queries"), F.count("submitted_by").alias("submitters")
+    ).select("audit_date", "sandbox", "rule", "severity", "queries", "submitters")
 
 
 QUERY_AUDIT_SUMMARY_SQL = _RULES_SQL + """
@@ -135,11 +137,16 @@ def template_usage(remote_templates: DataFrame, query_log: DataFrame) -> DataFra
     runs = _distinct_queries(
         query_log.where(F.col("template_id").isNotNull()), "template_id", "state", "submitted_at", "submitted_by"
     )
-    per_template = runs.groupBy("template_id").agg(
+    per_submitter = runs.groupBy("template_id", "submitted_by").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count(F.when(F.col("state") == "FAILED", F.lit(1))).alias("failed_runs"),
         F.max("submitted_at").alias("last_run_at"),
-        F.count_distinct("submitted_by").alias("submitters"),
+    )
+    per_template = per_submitter.groupBy("template_id").agg(
+        F.sum("runs").alias("runs"),
+        F.sum("failed_runs").alias("failed_runs"),
+        F.max("last_run_at").alias("last_run_at"),
+        F.count("submitted_by").alias("submitters"),
     )
     return remote_templates.select("template_id", "sandbox", "name").join(per_template, "template_id", "left").select(
         "template_id", "sandbox", "name",
