@@ -244,10 +244,13 @@ def daily_active_people(persons: DataFrame, events: DataFrame, as_of=None, days:
         .distinct()
     )
     visitors = persons.where(F.col("namespace") == "ECID").select(F.col("id").alias("ecid"), "person_id")
-    return (
+    per_person = (
         day_visitors.join(visitors, "ecid", "left")
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("active_visitors"), F.count_distinct("person_id").alias("active_people"))
+        .groupBy("event_date", "person_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_person.groupBy("event_date").agg(
+        F.sum("n").alias("active_visitors"), F.count("person_id").alias("active_people")
     )
 
 

@@ -78,10 +78,13 @@ def future_event_report(events: DataFrame, as_of=None) -> DataFrame:
     """Events dated after the clock, per UTC day: rows, distinct visitors, latest time."""
     now = clock.instant(as_of)
     future = events.where(F.col("timestamp") > F.lit(now))
-    return (
+    per_visitor = (
         future.select(utc_date(F.col("timestamp")).alias("event_date"), ecid().alias("ecid"), "timestamp")
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("ecid").alias("visitors"), F.max("timestamp").alias("max_ts"))
+        .groupBy("event_date", "ecid")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("timestamp").alias("hi"))
+    )
+    return per_visitor.groupBy("event_date").agg(
+        F.sum("n").alias("rows"), F.count("ecid").alias("visitors"), F.max("hi").alias("max_ts")
     )
 
 
