@@ -14,7 +14,6 @@ The state is one sketch per date, whatever the number of visitors.
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

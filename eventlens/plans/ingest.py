@@ -25,7 +25,6 @@ from eventlens import schemas
 from eventlens.functions.clock import utc_date
 from eventlens.functions.identity import ecid
 from eventlens.plans.activity import visitor_activity_from_partials, visitor_activity_partials
-from eventlens.plans.quality import comparable_event_row
 
 EVENT_COLUMNS = [f.name for f in schemas.EXPERIENCE_EVENTS.fields]
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import rules
 from eventlens.functions.text import REQUIRED_HEADER_FIELDS, header_field_present, normalise_sql, strip_outer_space
 from eventlens.operators.keys import latest_per_key, null_safe_on, reconcile_keys, status_rank, upsert_by_key
 from eventlens.plans.audit import findings

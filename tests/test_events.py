@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from eventlens.functions.identity import ecid
 from eventlens.plans import activity, churn, quality, registrations

@@ -3,9 +3,6 @@ brute-force union-find over the smoke tables."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import functions as F
 
 from eventlens.functions.identity import STITCHED_NAMESPACES
 from eventlens.operators.components import connected_components

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens import schemas
-from eventlens.functions import rules
 from eventlens.operators.keys import reconcile_keys, upsert_by_key
 from eventlens.plans import audit, templates
 
