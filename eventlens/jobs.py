@@ -215,8 +215,8 @@ DAILY_MERGE_DAYS = 3
 
 
 def visitor_last_activity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill the activity table, merge the last days one daily batch at a time, then
-    rerun the last batch (which changes nothing)."""
+    """Backfill the activity table and fold it into a snapshot, merge the last days one
+    daily batch at a time, then rerun the last batch (which changes nothing)."""
     from eventlens.functions import clock
 
     root = job_dir(spark, "visitor_last_activity_merge")
@@ -228,6 +228,7 @@ def visitor_last_activity_merge(spark: SparkSession, base_dir: str) -> DataFrame
         upto = dt.datetime.combine(backfill[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
         batch = events.where(F.col("timestamp") < F.lit(upto))
         ingest.merge_activity_batch(spark, batch, f"through-{backfill[-1].isoformat()}", root)
+        ingest.compact_activity(spark, root)
     for day in daily:
         ingest.merge_activity_batch(spark, ingest.batch_of(events, day, as_of), f"day-{day.isoformat()}", root)
     if daily:

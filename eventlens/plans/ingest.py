@@ -11,6 +11,8 @@ no partial output behind, and each is written to be rerun safely:
 * ``merge_activity_batch`` stores per-(visitor, day) partials partitioned by (bucket,
   batch) and rebuilds only the buckets a batch touches, overwriting them by partition -
   rerunning a batch rewrites the same partitions with the same rows.
+  ``compact_activity`` folds everything so far into a snapshot, one row per visitor,
+  so later merges read that plus newer batches only.
 """
 
 from __future__ import annotations
@@ -147,6 +149,50 @@ def visitor_bucket(col, buckets: int = ACTIVITY_BUCKETS):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def _visitor_rows(partials: DataFrame) -> DataFrame:
+    """Per-day partials in the shape of folded visitor rows (a one-date set)."""
+    return partials.select(
+        "bucket", "ecid", "first_event_ts", "last_event_ts", "events",
+        F.array("activity_date").alias("dates"), "page_latest", "channel_latest", "device_latest",
+    )
+
+
+def _fold_visitors(rows: DataFrame) -> DataFrame:
+    """One row per (bucket, visitor): the set of active dates is bounded by calendar days."""
+    return rows.groupBy("bucket", "ecid").agg(
+        F.min("first_event_ts").alias("first_event_ts"),
+        F.max("last_event_ts").alias("last_event_ts"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
+        F.max("page_latest").alias("page_latest"),
+        F.max("channel_latest").alias("channel_latest"),
+        F.max("device_latest").alias("device_latest"),
+    )
+
+
+def _latest_snapshot(spark: SparkSession, root: str):
+    """(version, batch ids it covers) of the newest snapshot, or (None, [])."""
+    if not table_exists(spark, f"{root}/snapshot_batches"):
+        return None, []
+    manifest = spark.read.parquet(f"{root}/snapshot_batches")
+    version = manifest.agg(F.max("version")).first()[0]
+    covered = [r.batch_id for r in manifest.where(F.col("version") == version).select("batch_id").collect()]
+    return version, covered
+
+
+def _unfolded_rows(spark: SparkSession, root: str):
+    """Visitor-shaped rows still to fold: newest snapshot plus partials of later batches."""
+    version, covered = _latest_snapshot(spark, root)
+    partials = spark.read.parquet(f"{root}/partials")
+    if covered:
+        partials = partials.where(~F.col("batch_id").isin(covered))
+    rows = _visitor_rows(partials)
+    if version is not None:
+        snapshot = spark.read.parquet(f"{root}/snapshots").where(F.col("version") == version)
+        rows = snapshot.select(*rows.columns).unionByName(rows)
+    return rows, partials, version, covered
+
+
 def merge_activity_batch(
     spark: SparkSession, batch: DataFrame, batch_id: str, root: str, *, buckets: int = ACTIVITY_BUCKETS
 ) -> None:
@@ -155,9 +201,10 @@ def merge_activity_batch(
     ``root/partials`` keeps one summary row per (visitor, day, batch), partitioned by
     visitor bucket and batch; ``root/activity`` keeps one row per visitor, partitioned by
     bucket.  The batch's partials replace that batch's partitions (late rows of an old
-    day arriving in a later batch are that later batch's partials), then every bucket the
-    batch touches is rebuilt from its partials.  Rerunning a batch rewrites identical
-    partitions, so it changes nothing.
+    day arriving in a later batch are that later batch's partials); then every bucket
+    the batch touches is rebuilt from the newest snapshot (``compact_activity``) and the
+    partials of batches after it.  Rerunning a batch rewrites identical partitions, and
+    a batch a snapshot already covers is not read again, so a rerun changes nothing.
     """
     conf = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(conf)
@@ -166,17 +213,56 @@ def merge_activity_batch(
         # Hash-partitioning by bucket also clusters every (bucket, visitor, ...) group, so
         # each aggregation below runs without another shuffle and writes one file per bucket.
         rows = batch.withColumn("bucket", visitor_bucket(ecid(), buckets)).repartition(buckets, "bucket")
-        partials = visitor_activity_partials(rows, keys=("bucket",)).withColumn("batch", F.lit(batch_id))
+        partials = (
+            visitor_activity_partials(rows, keys=("bucket",))
+            .withColumn("batch_id", F.lit(batch_id))
+            .withColumn("batch", F.lit(batch_id))
+        )
         write_table(partials, f"{root}/partials", partition_by=["bucket", "batch"])
-        stored = spark.read.parquet(f"{root}/partials")
-        touched = stored.where(F.col("batch") == batch_id).select("bucket").distinct()
-        mine = stored.join(touched, "bucket", "left_semi").repartition(buckets, "bucket")
-        rebuilt = visitor_activity_from_partials(mine, keys=("bucket",))
+        unfolded = _unfolded_rows(spark, root)[0]
+        touched = (
+            spark.read.parquet(f"{root}/partials").where(F.col("batch_id") == batch_id).select("bucket").distinct()
+        )
+        mine = unfolded.join(touched, "bucket", "left_semi").repartition(buckets, "bucket")
+        folded = _fold_visitors(mine)
+        rebuilt = folded.select(
+            "bucket", "ecid", "first_event_ts", "last_event_ts", "events",
+            F.size("dates").cast("int").alias("active_days"),
+            F.col("page_latest").getField("v").alias("last_page"),
+            F.col("channel_latest").getField("v").alias("last_channel"),
+            F.col("device_latest").getField("v").alias("last_device"),
+        )
         write_table(rebuilt, f"{root}/activity", partition_by=["bucket"])
     finally:
         spark.conf.set(conf, previous)
 
 
+def compact_activity(spark: SparkSession, root: str, *, buckets: int = ACTIVITY_BUCKETS) -> int:
+    """Fold the newest snapshot and all later batches into a new snapshot version.
+
+    Later merges then read one row per visitor plus the partials of newer batches, so
+    their cost no longer grows with the number of past batches.  The snapshot is
+    written before its list of covered batches, and readers take the newest list, so a
+    stop between the two leaves the previous snapshot in force.  Nothing is deleted.
+    Returns the new version.
+    """
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf)
+    spark.conf.set(conf, "dynamic")
+    try:
+        rows, pending, version, covered = _unfolded_rows(spark, root)
+        new_version = (version or 0) + 1
+        newly = [r.batch_id for r in pending.select("batch_id").distinct().collect()]
+        folded = _fold_visitors(rows.repartition(buckets, "bucket")).withColumn("version", F.lit(new_version))
+        write_table(folded, f"{root}/snapshots", partition_by=["version"])
+        manifest = spark.createDataFrame([(b,) for b in sorted(set(covered) | set(newly))], "batch_id string")
+        write_table(manifest.withColumn("version", F.lit(new_version)), f"{root}/snapshot_batches",
+                    partition_by=["version"])
+        return new_version
+    finally:
+        spark.conf.set(conf, previous)
+
+
 def read_activity_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/activity").select(
         "ecid", "first_event_ts", "last_event_ts", "events", "active_days", "last_page", "last_channel", "last_device"

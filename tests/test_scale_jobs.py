@@ -110,9 +110,12 @@ def test_activity_merge_reruns_change_nothing(spark, sf001):
     import datetime as dt
     upto = dt.datetime.combine(cut, dt.time(), dt.timezone.utc)
     ingest.merge_activity_batch(spark, ev.where(F.col("timestamp") < F.lit(upto)), "backfill", root)
+    ingest.compact_activity(spark, root)
+    ingest.merge_activity_batch(spark, ev.where(F.col("timestamp") < F.lit(upto)), "backfill", root)
     for d in days[-5:]:
         ingest.merge_activity_batch(spark, ingest.batch_of(ev, d, AS_OF), f"day-{d}", root)
     first = rows_of(ingest.read_activity_table(spark, root).collect())
+    ingest.compact_activity(spark, root)
     ingest.merge_activity_batch(spark, ingest.batch_of(ev, days[-3], AS_OF), f"day-{days[-3]}", root)
     again = rows_of(ingest.read_activity_table(spark, root).collect())
     expected = rows_of(activity.visitor_last_activity(ev, AS_OF).collect())
