@@ -33,7 +33,9 @@ def test_event_ingest_quarantines_and_keeps_distinct_rows(spark):
 
 def test_event_ingest_reads_declared_schema_only(spark):
     out = job_dir(spark, "test-ingest-extra")
-    df = events_df(spark, [event("a")]).withColumn("extra", events_df(spark, [event("a")])["_id"])
+    from pyspark.sql import functions as F
+
+    df = events_df(spark, [event("a")]).withColumn("extra", F.lit("ignored"))
     df.drop("device").write.parquet(f"{out}/raw")
     table = ingest.event_ingest(spark, f"{out}/raw", f"{out}/events", f"{out}/quarantine")
     assert table.columns == [f.name for f in schemas.EXPERIENCE_EVENTS.fields]
