@@ -141,7 +141,8 @@ def daily_active_users_stream(
 
     Each micro-batch writes its (day, device, channel, visitor) event counts into
     ``root/partials`` under its batch id, then rebuilds the result rows of the days it
-    touched from all partials of those days into ``root/daily`` (partitioned by day).
+    touched from all partials of those days - reading only those days' folders - into
+    ``root/daily`` (partitioned by day).
     Distinct visitors are therefore exact and never summed across updates.
     """
     rows = events.select(
@@ -154,11 +155,19 @@ def daily_active_users_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy(*DAU_KEYS, "ecid").agg(F.count(F.lit(1)).alias("n")).withColumn(
             "batch", F.lit(batch_id)
+        ).persist()
+        try:
+            _dynamic_overwrite(partial, f"{root}/partials", ["event_date", "batch"])
+            # Only the days this batch touched are listed and read (a handful of dates).
+            touched = [r.event_date for r in partial.select("event_date").distinct().collect()]
+        finally:
+            partial.unpersist()
+        if not touched:
+            return
+        days = (
+            spark.read.option("basePath", f"{root}/partials")
+            .parquet(*[f"{root}/partials/event_date={d.isoformat()}" for d in touched])
         )
-        _dynamic_overwrite(partial, f"{root}/partials", ["event_date", "batch"])
-        stored = spark.read.parquet(f"{root}/partials")
-        touched = stored.where(F.col("batch") == batch_id).select("event_date").distinct()
-        days = stored.join(touched, "event_date", "left_semi")
         per_visitor = days.groupBy(*DAU_KEYS, "ecid").agg(F.sum("n").alias("n"))
         result = per_visitor.groupBy(*DAU_KEYS).agg(
             F.count(F.lit(1)).alias("unique_users"), F.sum("n").cast("bigint").alias("total_events")
