@@ -180,15 +180,25 @@ def _latest_snapshot(spark: SparkSession, root: str):
     return version, covered
 
 
-def _unfolded_rows(spark: SparkSession, root: str):
-    """Visitor-shaped rows still to fold: newest snapshot plus partials of later batches."""
+def _unfolded_rows(spark: SparkSession, root: str, buckets: list[int] | None = None):
+    """Visitor-shaped rows still to fold: newest snapshot plus partials of later batches.
+
+    With ``buckets`` only those buckets' folders are listed and read.
+    """
     version, covered = _latest_snapshot(spark, root)
-    partials = spark.read.parquet(f"{root}/partials")
+    if buckets is None:
+        partials = spark.read.parquet(f"{root}/partials")
+    else:
+        partials = spark.read.option("basePath", f"{root}/partials").parquet(
+            *[f"{root}/partials/bucket={b}" for b in buckets]
+        )
     if covered:
         partials = partials.where(~F.col("batch_id").isin(covered))
     rows = _visitor_rows(partials)
     if version is not None:
-        snapshot = spark.read.parquet(f"{root}/snapshots").where(F.col("version") == version)
+        snapshot = spark.read.option("basePath", f"{root}/snapshots").parquet(f"{root}/snapshots/version={version}")
+        if buckets is not None:
+            snapshot = snapshot.where(F.col("bucket").isin(buckets))
         rows = snapshot.select(*rows.columns).unionByName(rows)
     return rows, partials, version, covered
 
@@ -205,6 +215,7 @@ def merge_activity_batch(
     the batch touches is rebuilt from the newest snapshot (``compact_activity``) and the
     partials of batches after it.  Rerunning a batch rewrites identical partitions, and
     a batch a snapshot already covers is not read again, so a rerun changes nothing.
+    ``batch_id`` names a folder: use letters, digits, dashes and underscores.
     """
     conf = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(conf)
@@ -219,11 +230,15 @@ def merge_activity_batch(
             .withColumn("batch", F.lit(batch_id))
         )
         write_table(partials, f"{root}/partials", partition_by=["bucket", "batch"])
-        unfolded = _unfolded_rows(spark, root)[0]
-        touched = (
-            spark.read.parquet(f"{root}/partials").where(F.col("batch_id") == batch_id).select("bucket").distinct()
+        # The buckets this batch wrote (at most ``buckets`` small ints) bound what is read.
+        written = f"{root}/partials/bucket=*/batch={batch_id}"
+        if not table_exists(spark, written):
+            return
+        touched = sorted(
+            r.bucket for r in spark.read.option("basePath", f"{root}/partials")
+            .parquet(written).select("bucket").distinct().collect()
         )
-        mine = unfolded.join(touched, "bucket", "left_semi").repartition(buckets, "bucket")
+        mine = _unfolded_rows(spark, root, touched)[0].repartition(buckets, "bucket")
         folded = _fold_visitors(mine)
         rebuilt = folded.select(
             "bucket", "ecid", "first_event_ts", "last_event_ts", "events",

@@ -177,3 +177,12 @@ def test_streams_survive_restart_without_loss_or_doubling(spark, sf0001):
     ).count()
     from eventlens.plans.common import registrations
     assert spark.read.parquet(f"{out}/reg").count() == registrations(full).count()
+
+
+def test_activity_merge_of_an_empty_batch_changes_nothing(spark, sf0001):
+    ev = read_events(spark, sf0001)
+    root = job_dir(spark, "test-merge-empty")
+    ingest.merge_activity_batch(spark, ev, "all", root)
+    before = rows_of(ingest.read_activity_table(spark, root).collect())
+    ingest.merge_activity_batch(spark, ev.where(F.lit(False)), "empty", root)
+    assert multiset_diff(before, rows_of(ingest.read_activity_table(spark, root).collect())) == ([], [])
