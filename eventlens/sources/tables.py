@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens import schemas
@@ -25,8 +26,20 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a named input table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
+    """Read a named input table with its declared schema.
+
+    On storage that cannot be checked locally, ``<name>.parquet`` is tried first and
+    the folder ``<name>`` second.
+    """
+    reader = spark.read.schema(schemas.TABLES[name])
+    path = table_path(base_dir, name)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        fallback = f"{base_dir.rstrip('/')}/{name}"
+        if exc.getCondition() != "PATH_NOT_FOUND" or path == fallback:
+            raise
+        return reader.parquet(fallback)
 
 
 def read_events(spark: SparkSession, base_dir: str) -> DataFrame:
