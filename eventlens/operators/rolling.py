@@ -74,17 +74,20 @@ def rolling_distinct_sketch(
     spans: dict[str, int] = SPANS,
     lg_config_k: int = 14,
 ) -> DataFrame:
-    """Approximate distinct counts per report date from one HyperLogLog sketch per date."""
+    """Approximate distinct counts per report date from one HyperLogLog sketch per date.
+
+    Each day's sketch is sent to the report dates whose span covers it (at most the
+    longest span of them) and unioned there; no join is needed.
+    """
     spark = active.sparkSession
     daily = active.groupBy("activity_date").agg(F.hll_sketch_agg("visitor", lg_config_k).alias("sketch"))
-    cal = report_dates(spark, first, last)
-    out = cal
+    out = report_dates(spark, first, last)
     for name, span in spans.items():
-        d = daily.withColumnRenamed("activity_date", "d")
-        covered = cal.join(
-            d, (d.d <= cal.activity_date) & (d.d > F.date_sub(cal.activity_date, span)), "inner"
-        )
-        est = covered.groupBy("activity_date").agg(
+        covered = daily.select(
+            F.explode(F.sequence(F.col("activity_date"), F.date_add(F.col("activity_date"), span - 1))).alias("d"),
+            "sketch",
+        ).where(F.col("d").between(F.lit(first), F.lit(last)))
+        est = covered.groupBy(F.col("d").alias("activity_date")).agg(
             F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias(name)
         )
         out = out.join(est, "activity_date", "left")

@@ -61,3 +61,27 @@ def test_ingested_table_prunes_year_partitions(spark, sf001):
     plan = plan_text(registrations.registration_attribution(events))
     assert "PartitionFilters: [isnotnull(_acp_year" in plan and "= 2024)]" in plan
     assert activity.daily_active_users(events).count() == activity.daily_active_users(read_events(spark, sf001)).count()
+
+
+REPORTS = [
+    "registration_attribution", "registration_attribution_cross_year", "registration_attribution_replay",
+    "registrations_by_channel_daily", "first_registrations", "campaign_registrations", "daily_active_users",
+    "daily_active_users_replay", "daily_active_users_approx", "event_counts_by_type_day", "rolling_active_users",
+    "rolling_active_users_approx", "visitor_last_activity", "event_sample", "churn_segments",
+    "churn_segments_full_tiers", "churn_segments_all_history", "churn_by_channel", "churned_customers",
+    "churn_training_set", "identity_activity", "identity_activity_dedupe", "registered_customers",
+    "customer_activity_rollup", "shared_visitor_conflicts", "partition_year_check", "duplicate_event_report",
+    "future_event_report", "identity_coverage", "query_log_audit", "query_audit_summary", "unpruned_scan_report",
+    "scan_cost_by_partition_filter", "template_usage", "query_table_references", "template_diff",
+    "template_content_diff", "duplicate_template_names", "template_lint", "template_header_check",
+    "sandbox_template_diff",
+]
+
+
+def test_reports_have_no_cross_joins_or_python(spark, sf0001):
+    from eventlens import jobs
+
+    for name in REPORTS:
+        plan = plan_text(getattr(jobs, name)(spark, sf0001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in plan, (name, bad)
