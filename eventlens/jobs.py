@@ -412,6 +412,7 @@ def visitor_last_seen_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     streams.run_to_completion(
         streams.visitor_last_seen_stream(spark, _event_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint")
     )
+    streams.snapshot_visitor_last_seen(spark, f"{out}/table")
     return streams.read_visitor_last_seen(spark, f"{out}/table")
 
 
