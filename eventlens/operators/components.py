@@ -1,17 +1,18 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels are propagated as the minimum node label reachable so far, with pointer jumping
-(a node adopts its label's own label), which shortens long chains geometrically.  Each
-round is a pair of joins and one grouped ``min`` - all partial-aggregated, so a node
-with millions of neighbours (a shared device) costs one partial row per task.  The loop
-stops when a round changes no label; only that count reaches the driver.  Every round
-the labels are checkpointed to the shared checkpoint folder, so lineage stays short
-and a lost executor recomputes at most one round.
+The graph is contracted at random until no edge is left.  Each round ranks the nodes by
+a hash that is new for the round; every node joins the best-ranked node among itself and
+its neighbours, edges are redrawn between the joined nodes, and loops and repeats are
+dropped.  A round removes a constant share of the nodes on average, whatever the shape
+of the graph, so later rounds read ever fewer edges and the loop ends by itself.
+Neighbours are reduced with a grouped minimum, which is pre-aggregated before its
+shuffle: a node with millions of neighbours (a shared device) costs one row per task.
+Each round is checkpointed to the shared folder, so a lost executor repeats one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.sources.storage import ensure_checkpoint_dir
@@ -23,60 +24,57 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    *,
-    max_rounds: int = 100,
-) -> DataFrame:
+def _contracted(links: DataFrame, joined: DataFrame) -> DataFrame:
+    """The edges left between the nodes that others have joined."""
+    src = joined.select(F.col("node").alias("src"), F.col("into").alias("new_src"))
+    dst = joined.select(F.col("node").alias("dst"), F.col("into").alias("new_dst"))
+    return (
+        links.join(src, "src").join(dst, "dst")
+        .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Return ``(node, component)`` where ``component`` is the smallest node of its component.
 
-    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst``.  Nodes that
-    only appear in ``edges`` are included too.
+    ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of the same type.
+    Nodes that only appear in ``edges`` are included too; NULL nodes are not.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(nodes.sparkSession)
     edges = edges.select("src", "dst")
     links = undirected(edges).checkpoint()
-    all_nodes = (
-        nodes.select("node")
-        .unionByName(edges.select(F.col("src").alias("node")))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
-    # Start from the smallest of each node and its neighbours.
-    first = links.groupBy("src").agg(F.min("dst").alias("m"))
-    labels = (
-        all_nodes.join(first, all_nodes.node == first.src, "left")
-        .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        # Neighbour proposals: every node offers its label to its neighbours.
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("old")
-        )
-        # Pointer jumping: a node adopts the label of its label.
-        jumped = (
-            labels.alias("a")
-            .join(labels.alias("b"), F.col("a.label") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.col("b.label").alias("label"), F.lit(None).cast("string").alias("old"))
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        seed = F.lit(len(rounds))
+
+        def rank(name: str, seed: Column = seed) -> Column:
+            return F.struct(F.xxhash64(seed, F.col(name)).alias("rank"), F.col(name).alias("id"))
+
+        joined = (
+            links.groupBy(F.col("src").alias("node"))
+            .agg(F.min(rank("dst")).alias("best"))
+            .select("node", F.least(F.col("best"), rank("node"))["id"].alias("into"))
+            .checkpoint()
         )
-        own = labels.select("node", "label", F.col("label").alias("old"))
-        # One grouped minimum folds the node's own label, the offers and the jump.
-        updated = (
-            own.unionByName(offered).unionByName(jumped)
-            .groupBy("node")
-            .agg(F.min("label").alias("new_label"), F.min("old").alias("label"))
+        rounds.append(joined)
+        links = _contracted(links, joined).checkpoint()
+
+    all_nodes = nodes.select("node").unionByName(edges.select(F.col("src").alias("node"))).unionByName(
+        edges.select(F.col("dst").alias("node"))
+    ).where(F.col("node").isNotNull()).distinct()
+    if not rounds:
+        return all_nodes.select("node", F.col("node").alias("component"))
+
+    # Follow the joins from the last round back to the first, which covers every linked node.
+    final = rounds.pop()
+    while rounds:
+        later = final.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        final = rounds.pop().join(later, "into", "left").select(
+            "node", F.coalesce("last", "into").alias("into")
         )
-        # Materialise the round in the shared checkpoint folder: the change count and
-        # the next round read it instead of recomputing the whole lineage.
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("new_label") != F.col("label")).count()
-        labels = updated.select("node", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    final = final.checkpoint()
+    smallest = final.groupBy("into").agg(F.min("node").alias("component"))
+    linked = final.join(smallest, "into").select("node", "component")
+    return all_nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
