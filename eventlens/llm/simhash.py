@@ -55,12 +55,11 @@ def _cells(prints: DataFrame) -> tuple[DataFrame, DataFrame]:
     A cell is the sixteen segment counts of a half, two bits each.  Of two cells one step
     apart, one has an odd total of set bits, so only those look around.
     """
-    counts = F.col("fp") - F.shiftrightunsigned("fp", 1).bitwiseAND(0x5555555555555555)
-    low, high = (lambda c: c.bitwiseAND(0xFFFFFFFF)), (lambda c: F.shiftrightunsigned(c, 32))
-    own = prints.select("fp", F.inline(F.array(*(
-        F.struct(F.lit(i).alias("half"), part(counts).alias("cell"), F.bit_count(part(F.col("fp"))).alias("total"))
-        for i, part in enumerate((low, high))
-    ))))
+    halves = F.array(F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32))
+    own = prints.select("fp", F.posexplode(halves).alias("half", "bits")).select(
+        "fp", "half", (F.col("bits") - F.shiftright("bits", 1).bitwiseAND(0x55555555)).alias("cell"),
+        F.bit_count("bits").alias("total"),
+    )
     steps = F.expr("""filter(flatten(transform(sequence(0, 15), s -> array(
         if((shiftright(cell, 2 * s) & 3) < 2, cell + shiftleft(1L, 2 * s), null),
         if((shiftright(cell, 2 * s) & 3) > 0, cell - shiftleft(1L, 2 * s), null)))), c -> c is not null)""")

@@ -16,7 +16,7 @@ def _groups(prints, max_bits):
         group = todo = {min(left)}
         while todo:
             left -= todo
-            todo = {b for b in left if any((a ^ b).bit_count() <= max_bits for a in todo)}
+            todo = {b for b in left if any(((a ^ b) % 2**64).bit_count() <= max_bits for a in todo)}
             group = group | todo
         found |= {p: min(group) for p in group}
     return found
@@ -26,11 +26,12 @@ def _made_up_prints():
     rng = random.Random(5)
     prints = set()
     for _ in range(40):
-        p = rng.getrandbits(63)
+        p = rng.getrandbits(64) - 2**63
         for _ in range(rng.choice([1, 3, 12])):
             prints.add(p)
             for _ in range(rng.choice([1, 2, 3, 4])):
-                p ^= 1 << rng.randrange(63)
+                bit = rng.randrange(64)
+                p ^= 1 << bit if bit < 63 else -(1 << 63)
     return sorted(prints)
 
 
@@ -38,7 +39,7 @@ def _made_up_prints():
 def test_links_connect_what_all_pairs_connect(spark, max_bits, crowded):
     prints = _made_up_prints()
     links = near_links(spark.createDataFrame([(p,) for p in prints], "fp long"), max_bits, crowded)
-    assert all((r.src ^ r.dst).bit_count() <= max_bits for r in links.collect())
+    assert all(((r.src ^ r.dst) % 2**64).bit_count() <= max_bits for r in links.collect())
     nodes = spark.createDataFrame([(p,) for p in prints], "node long")
     got = {r.node: r.component for r in connected_components(nodes, links).collect()}
     assert got == _groups(prints, max_bits)
