@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import packing, quality, simhash
+from eventlens.llm import contamination, licenses, packing, quality, simhash, warc
+from eventlens.sources.storage import job_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -40,3 +41,31 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repetition metrics and the verdict for every document."""
     return quality.score_quality(_table(spark, base_dir, "documents"))
+
+
+def license_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License names and notices in every document, with the likeness of the best one."""
+    marks = licenses.find_licenses(_table(spark, base_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return marks.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min("names.start_word").alias("first_word"), F.array_max("names.start_word").alias("last_word"),
+        joined(F.col("names.label")).alias("base_labels"),
+        joined(F.concat("names.label", "notices.label")).alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(F.coalesce(F.array_max("notices.likeness"), F.lit(0.0))).alias("score"),
+        "notices",
+    )
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC archives in the shared folder and read the captures back."""
+    path = job_dir(spark, "warc")
+    warc.write_archives(_table(spark, base_dir, "pages"), path)
+    return warc.read_captures(spark, path).select(
+        "metadata.page_id", "response.payload_bytes", "response.payload_digest", F.col("response.kind").alias("record_type"), "metadata.refers_to"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item."""
+    return contamination.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

@@ -126,7 +126,8 @@ def group_near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int =
     linked = connected_components(links.select(F.col("src").alias("node")), links).withColumnRenamed("node", "fp")
     smallest = linked.join(prints, "fp").groupBy("component").agg(F.min("first").alias("least"))
     named = linked.join(smallest, "component").select("fp", "least")
-    groups = prints.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
+    # Written first: a fingerprint that many documents share can then be split over tasks in the last join.
+    groups = prints.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id")).checkpoint()
     return marked.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
