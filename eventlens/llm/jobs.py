@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import contamination, licenses, packing, quality, simhash, warc
+from eventlens.llm import contamination, licenses, lm, packing, pii, quality, repeats, simhash, warc
 from eventlens.sources.storage import job_dir
 
 
@@ -69,3 +69,28 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every place where a document holds a benchmark item."""
     return contamination.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that several documents share."""
+    return repeats.find_repeats(_table(spark, base_dir, "documents"))
+
+
+def likeness_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's likeness to those labelled good and not toxic."""
+    good = _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")
+    return lm.score_likeness(_table(spark, base_dir, "documents"), good)
+
+
+def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts of valid finds, and all finds with their places."""
+    found = pii.find_personal_data(_table(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    valid = F.filter("spans", lambda s: s["valid"])
+    kinds = [k for k in pii.PATTERNS if k != "secret"]
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s, k=k: s["valid"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in kinds),
+        F.sha2(listed(valid), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

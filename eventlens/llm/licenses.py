@@ -37,17 +37,16 @@ _TO_WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 @cache
 def _patterns():
-    """For each notice: label, length, allowed edits, its pieces with their places, and its matcher."""
+    """For each notice: label, length, allowed edits, pieces with their places, finer pieces, and its matcher."""
     import regex
 
     out = []
     for notice, label in NOTICES.items():
         text = notice.encode()
         edits = len(text) // CHARS_PER_EDIT
-        cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
-        pieces = [(text[a:b], a) for a, b in zip(cuts, cuts[1:])]
+        cut = lambda n: [(text[len(text) * i // n : len(text) * (i + 1) // n], len(text) * i // n) for i in range(n)]
         matcher = regex.compile(b"(?be)(?:" + regex.escape(text, literal_spaces=True) + b"){e<=%d}" % edits)
-        out.append((label, len(text), edits, pieces, matcher))
+        out.append((label, len(text), edits, cut(edits + 1), [piece for piece, _ in cut(2 * edits + 2)], matcher))
     return out
 
 
@@ -71,13 +70,16 @@ def scan(text: str | None) -> tuple[int, list, list]:
         names.append((label, before))
 
     notices = []
-    for label, length, edits, pieces, matcher in _patterns():
+    for label, length, edits, pieces, finer, matcher in _patterns():
         starts = sorted(at - offset for piece, offset in pieces for at in _places(line, piece))
         done = -1
         for start in starts:
             low, high = max(0, start - edits, done), min(len(line), start + length + edits)
             if start + edits < done or high - low < length - edits:
                 continue
+            around = line[low:high]
+            if sum(piece in around for piece in finer) < edits + 2:  # so many of twice the pieces stay unchanged
+                continue
             if match := matcher.search(line, low, high):
                 first, last = line.count(b" ", 0, match.start() + 1) - 1, line.count(b" ", 0, match.end() - 1)
                 wrong = sum(match.fuzzy_counts)
