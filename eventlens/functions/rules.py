@@ -77,11 +77,10 @@ def audit_findings(text: Column) -> Column:
 
     The six keyword rules share one pass over the text: every whole-word occurrence is
     extracted and upper-cased (``ınsert`` becomes ``INSERT``, as case-insensitive
-    matching has it), then de-duplicated.
+    matching has it), and only the rules' own names are kept, each once.
     """
-    words = F.array_distinct(
-        F.transform(F.regexp_extract_all(text, F.lit(WRITE_WORDS_PATTERN), F.lit(1)), lambda w: F.upper(w))
-    )
+    found = F.transform(F.regexp_extract_all(text, F.lit(WRITE_WORDS_PATTERN), F.lit(1)), lambda w: F.upper(F.replace(w, F.lit("İ"), F.lit("I"))))
+    words = F.array_intersect(found, F.array(*map(F.lit, WRITE_WORDS)))
     partition = F.array_compact(F.array(F.when(unpruned_scan(text), F.lit(PARTITION_RULE))))
     return F.coalesce(F.concat(words, partition), F.array().cast("array<string>"))
 

@@ -221,11 +221,11 @@ def merge_activity_batch(
     previous = spark.conf.get(conf)
     spark.conf.set(conf, "dynamic")
     try:
-        # Hash-partitioning by bucket also clusters every (bucket, visitor, ...) group, so
-        # each aggregation below runs without another shuffle and writes one file per bucket.
-        rows = batch.withColumn("bucket", visitor_bucket(ecid(), buckets)).repartition(buckets, "bucket")
+        # Events are summed up per visitor and day before their buckets are dealt out, so a
+        # visitor with a tenth of all events is one row per task by then.
+        rows = batch.withColumn("bucket", visitor_bucket(ecid(), buckets))
         partials = (
-            visitor_activity_partials(rows, keys=("bucket",))
+            visitor_activity_partials(rows, keys=("bucket",)).repartition(buckets, "bucket")
             .withColumn("batch_id", F.lit(batch_id))
             .withColumn("batch", F.lit(batch_id))
         )

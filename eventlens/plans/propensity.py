@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.sources.storage import ensure_checkpoint_dir
 from eventlens.plans.churn import churn_training_set
 
 # Cutoffs of the training rows and of the rows to score.
@@ -67,7 +68,9 @@ def churn_propensity(
 ) -> DataFrame:
     """Train on the visitors of ``train_cutoff``, save the model, score the visitors of
     ``score_cutoff`` and write the scores.  Returns the written scores."""
-    train_rows = churn_training_set(events, train_cutoff)
+    # Training passes over its rows many times; written once, the events are read once.
+    ensure_checkpoint_dir(events.sparkSession)
+    train_rows = churn_training_set(events, train_cutoff).checkpoint()
     model = train_propensity(train_rows)
     model.write().overwrite().save(model_path)
     scores = score_propensity(PipelineModel.load(model_path), churn_training_set(events, score_cutoff))

@@ -30,23 +30,20 @@ FROM r WHERE acp_year IS NULL OR event_year IS NULL OR acp_year <> event_year GR
 """
 
 
-def comparable_event_row(events: DataFrame):
-    """All columns of an event as one comparable struct (the map as its entry list, in stored order)."""
-    return F.struct(*[
-        F.map_entries(F.col(c)).alias(c) if c == "identityMap" else F.col(c) for c in events.columns
-    ])
+def event_fingerprint(events: DataFrame):
+    """A digest of all columns of an event; the map counts as its entry list, in stored order."""
+    exact = {"identityMap": F.map_entries("identityMap"), "timestamp": F.unix_micros("timestamp")}
+    return F.md5(F.to_json(F.struct(*[exact.get(c, F.col(c)).alias(c) for c in events.columns])))
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, distinct versions, first and last time.
 
-    ``versions = 1`` is an exact re-delivery.  Ids seen more than once are found first
-    from the id column alone (counted map-side); only their rows - a few percent - are
-    then grouped by (id, whole row), so identical copies collapse, and then per id.
+    ``versions = 1`` is an exact re-delivery.  Only id, time and a digest of the rest are
+    shuffled; identical copies collapse before they are, then each id is summed up.
     """
-    repeated = events.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_id")
-    candidates = events.join(repeated, "_id", "left_semi")
-    per_version = candidates.groupBy(F.col("_id"), comparable_event_row(candidates).alias("_row")).agg(
+    slim = events.select("_id", "timestamp", event_fingerprint(events).alias("version"))
+    per_version = slim.groupBy("_id", "version").agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")
     )
     return (
