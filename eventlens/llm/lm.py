@@ -21,7 +21,7 @@ from eventlens.llm.words import mixed
 ORDER = 5
 SLOTS = 1 << 20
 #: Weight of the next shorter n-gram's probability, in observations.
-BACKOFF = 4.0
+BACKOFF = np.float32(4)
 
 
 def _grams(text: str | None) -> list[np.ndarray]:
@@ -56,13 +56,13 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 def _loss(grams: list[np.ndarray], counts: np.ndarray) -> float:
     """Mean bits per character."""
-    p, context = np.full(len(grams[0]), 1 / 256), counts[SLOTS]
+    p, context = np.float32(1 / 256), counts[SLOTS]
     for gram in grams:
-        p = (counts[gram] + BACKOFF * p) / (context + BACKOFF)
-        # The next order's context is this gram without its last byte: the gram that ended one byte before.
-        context = np.concatenate((counts[SLOTS:], counts[gram][:-1]))
-        p = np.minimum(p, 1.0)
-    return float(-np.log2(p).mean())
+        seen = counts[gram]
+        p = np.minimum((seen + BACKOFF * p) / (context + BACKOFF), np.float32(1))  # colliding slots may exceed one
+        # The next order's context is this n-gram, one byte earlier.
+        context = np.concatenate((counts[SLOTS:], seen[:-1]))
+    return float(-np.log2(p).mean(dtype=np.float64))
 
 
 def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -71,12 +71,12 @@ def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     ``target_ids`` has the ``doc_id`` of the good documents.  Higher scores read more like
     them.  Empty and NULL texts have no losses and no score.  Every row is scored and
     counted, repeated or not; other columns are ignored.  At most ``SLOTS`` + 1 counts of each
-    model, 16 MB in all, pass through Spark's driver.
+    model, 24 MB in all, pass through Spark's driver.
     """
     texts = docs.select("doc_id", "text")
     known = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
     table = count_ngrams(texts.join(known, "doc_id", "left")).toPandas()
-    model = np.zeros((2, SLOTS + 1))
+    model = np.zeros((2, SLOTS + 1), np.float32)
     model[:, table["slot"]] = table[["corpus", "target"]].to_numpy().T
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
