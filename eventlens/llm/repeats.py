@@ -133,7 +133,8 @@ def find_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     suffixes = _with_sides(docs.join(places, "doc_id"), opening, side).checkpoint()
     # Ids and places come last in the order, so that one passage in many documents spreads over tasks.
     matches = _neighbours(suffixes.orderBy("key", "before", "after", "doc_id", "at"), opening, side, min_words).checkpoint()
-    edges = matches.where("edge").coalesce(1).sortWithinPartitions("key", "before", "after", "doc_id", "at")
+    # Two rows a task, put in one partition so that the neighbours across tasks meet too.
+    edges = matches.where("edge").repartition(1).sortWithinPartitions("key", "before", "after", "doc_id", "at")
     spans = matches.where("not edge").unionByName(_neighbours(edges, opening, side, min_words).where("not edge"))
     spans = spans.where("doc_id <> other").groupBy("doc_id", "start", "stop").agg(F.min("other").alias("other"))
     before = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
