@@ -16,23 +16,35 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.words import window_hashes, word_hashes
-from eventlens.sources.storage import ensure_checkpoint_dir
+from eventlens.llm.words import texts_in_chunks, window_hashes
+from eventlens.sources.storage import job_dir
 
 #: Words whose hash ranks a position, and positions of which the smallest is kept.
 RANKED, AMONG = 8, 16
 
 
-def _selected(words: np.ndarray) -> np.ndarray:
-    """The positions whose opening has the smallest hash of some ``AMONG`` consecutive ones."""
-    ranks = window_hashes(words, RANKED)
-    if len(ranks) < AMONG:
-        return np.zeros(0, np.int64)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(ranks, AMONG).argmin(axis=1) + np.arange(len(ranks) - AMONG + 1))
+def _within(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (least or greatest) over every window of ``n`` values, n a power of two."""
+    step = 1
+    while step < n:
+        values = pick(values[:-step], values[step:])
+        step *= 2
+    return values
 
 
-def _words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").encode("utf-8", "surrogatepass"))[2]
+def _selected(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The places whose opening has the smallest hash of some ``AMONG`` consecutive ones of its text.
+
+    ``firsts`` are the places of the texts' first words, and the end.
+    """
+    if len(words) < RANKED + AMONG - 1:
+        return np.zeros(0, np.int64)
+    ranks = window_hashes(words, RANKED) | np.uint64(1)
+    # Openings that reach into the next text rank as zero, which rules out all windows around them.
+    across = (firsts[1:-1, None] - np.arange(1, RANKED)).ravel()
+    ranks[across[(across >= 0) & (across < len(ranks))]] = 0
+    least = np.pad(_within(ranks, AMONG, np.minimum), AMONG - 1)
+    return np.flatnonzero((_within(least, AMONG, np.maximum) == ranks) & (ranks > 0))
 
 
 def _openings(docs: DataFrame, opening: int) -> DataFrame:
@@ -40,12 +52,15 @@ def _openings(docs: DataFrame, opening: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = _words(text)
-                at = _selected(words)
-                at = at[at + opening <= len(words)]
-                if len(at):
-                    yield pd.DataFrame({"doc_id": doc_id, "key": window_hashes(words, opening)[at].view(np.int64), "at": at})
+            for part, words, firsts in texts_in_chunks(batch["text"].tolist()):
+                at = _selected(words, firsts)
+                text = np.searchsorted(firsts, at, "right") - 1
+                whole = at + opening <= firsts[text + 1]
+                at, text = at[whole], text[whole]
+                yield pd.DataFrame({
+                    "doc_id": batch["doc_id"].to_numpy()[part][text], "key": window_hashes(words, opening, at).view(np.int64),
+                    "at": at - firsts[text],
+                })
 
     return docs.mapInPandas(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, at long")
 
@@ -53,21 +68,26 @@ def _openings(docs: DataFrame, opening: int) -> DataFrame:
 def _with_sides(docs: DataFrame, opening: int, side: int) -> DataFrame:
     """The suffixes at ``places`` with the ``side`` words before (nearest first) and after their opening."""
 
+    def rows(table: np.ndarray) -> list[bytes]:
+        data, width = table.tobytes(), 4 * side
+        return [data[i : i + width] for i in range(0, len(data), width)]
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-                words = _words(text)
-                at = np.sort(places)
-                at = at[at + opening <= len(words)]
-                if not len(at):
-                    continue
-                # Zero stands for no word; it never equals anything.
-                short = np.pad((words >> np.uint64(32)).astype("<u4") | np.uint32(1), side)
-                before = np.lib.stride_tricks.sliding_window_view(short, side)[at][:, ::-1]
-                after = np.lib.stride_tricks.sliding_window_view(short, side)[at + opening + side]
+            for part, words, firsts in texts_in_chunks(batch["text"].tolist()):
+                places = batch["places"].tolist()[part]
+                text = np.repeat(np.arange(len(places)), [len(x) for x in places])
+                at = np.concatenate(places).astype(np.int64) + firsts[text]
+                whole = at + opening <= firsts[text + 1]  # rows that share an id may differ in length
+                at, text = at[whole], text[whole]
+                # Zeros around each text stand for no word; they never equal anything.
+                shift = side * np.repeat(np.arange(1, len(firsts)), np.diff(firsts))
+                short = np.zeros(len(words) + side * len(firsts), "<u4")
+                short[np.arange(len(words)) + shift] = (words >> np.uint64(32)).astype("<u4") | np.uint32(1)
+                sides, inside = np.lib.stride_tricks.sliding_window_view(short, side), at + side * (text + 1)
                 yield pd.DataFrame({
-                    "doc_id": doc_id, "key": window_hashes(words, opening)[at].view(np.int64), "at": at,
-                    "before": [x.tobytes() for x in before], "after": [x.tobytes() for x in after],
+                    "doc_id": batch["doc_id"].to_numpy()[part][text], "key": window_hashes(words, opening, at).view(np.int64),
+                    "at": at - firsts[text], "before": rows(sides[inside - side][:, ::-1]), "after": rows(sides[inside + opening]),
                 })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -121,18 +141,24 @@ def find_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     NULL, empty or shorter have no passages; rows without an id are left out; rows with
     the same id count as one document; columns besides the two are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = job_dir(docs.sparkSession, "repeats")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
     side = AMONG - 1
     opening = min_words - side
     if opening < RANKED:
         raise ValueError(f"min_words must be at least {RANKED + side}")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    kept = _openings(docs, opening).checkpoint()
-    shared = kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    kept = written(_openings(docs, opening), "openings")
+    # Written before the join, which can then split a key that many documents share.
+    shared = written(kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared")
     places = kept.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    suffixes = _with_sides(docs.join(places, "doc_id"), opening, side).checkpoint()
+    suffixes = written(_with_sides(docs.join(places, "doc_id"), opening, side), "suffixes")
     # Ids and places come last in the order, so that one passage in many documents spreads over tasks.
-    matches = _neighbours(suffixes.orderBy("key", "before", "after", "doc_id", "at"), opening, side, min_words).checkpoint()
+    matches = written(_neighbours(suffixes.orderBy("key", "before", "after", "doc_id", "at"), opening, side, min_words), "matches")
     # Two rows a task, put in one partition so that the neighbours across tasks meet too.
     edges = matches.where("edge").repartition(1).sortWithinPartitions("key", "before", "after", "doc_id", "at")
     spans = matches.where("not edge").unionByName(_neighbours(edges, opening, side, min_words).where("not edge"))

@@ -6,6 +6,8 @@ every window of n words, takes time in proportion to the text whatever n is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 #: True for the bytes between words: ASCII white space.
@@ -50,12 +52,28 @@ def word_hashes(data: bytes, between: np.ndarray = SPACES) -> tuple[np.ndarray,
     return starts, ends, _stretches(raw + np.uint64(1), starts, ends)
 
 
-def window_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """The hash of every window of ``n`` consecutive words."""
-    if len(words) < n:
-        return np.zeros(0, np.uint64)
-    first = np.arange(len(words) - n + 1)
-    return _stretches(words, first, first + n)
+def window_hashes(words: np.ndarray, n: int, at: np.ndarray | None = None) -> np.ndarray:
+    """The hash of every window of ``n`` consecutive words, or of those that start ``at`` some places."""
+    if at is None:
+        at = np.arange(max(0, len(words) - n + 1))
+    return _stretches(words, at, at + n)
+
+
+def texts_in_chunks(texts: list[str | None], size: int = 1_000_000) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The word hashes of many short texts at once, in chunks of about ``size`` bytes.
+
+    Yields which texts a chunk holds, all their words in a row, and the place of each
+    text's first word, with the number of words at the end.
+    """
+    first, chunk, length = 0, [], 0
+    for i, text in enumerate(texts, 1):
+        chunk.append((text or "").encode("utf-8", "surrogatepass"))
+        length += len(chunk[-1])
+        if length >= size or i == len(texts):
+            begins, _, words = word_hashes(b"\n".join(chunk))
+            offsets = np.cumsum([0] + [len(t) + 1 for t in chunk])
+            yield slice(first, i), words, np.searchsorted(begins, offsets)
+            first, chunk, length = i, [], 0
 
 
 def repeated(values: np.ndarray) -> np.ndarray:
