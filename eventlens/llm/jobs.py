@@ -90,7 +90,7 @@ def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     kinds = [k for k in pii.PATTERNS if k != "secret"]
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=k: s["valid"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in kinds),
+        *(F.expr(f"size(filter(spans, s -> s.valid and s.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in kinds),
         F.sha2(listed(valid), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
