@@ -75,7 +75,8 @@ def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     known = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
-    table = count_ngrams(texts.join(known, "doc_id", "left")).toPandas()
+    # The ids grow with the corpus, so they are never sent whole to every task.
+    table = count_ngrams(texts.join(known.hint("merge"), "doc_id", "left")).toPandas()
     model = np.zeros((2, SLOTS + 1), np.float32)
     model[:, table["slot"]] = table[["corpus", "target"]].to_numpy().T
     shared = docs.sparkSession.sparkContext.broadcast(model)
