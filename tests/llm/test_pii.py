@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from eventlens.llm.jobs import personal_data_report
 from eventlens.llm.pii import find_personal_data, mask_personal_data
 
 
@@ -51,3 +52,11 @@ def test_empty_tables_and_plans_without_python(spark):
     assert find_personal_data(docs).count() == mask_personal_data(docs).count() == 0
     plan = mask_personal_data(docs.withColumn("n", F.lit(1)))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_report_counts_valid_finds_by_kind(spark, tmp_path):
+    # Made-up contact data.
+    rows = [(1, "a@b.example c@d.example 10.0.0.1 300.0.0.1 +1 (555) 010-9999"), (2, "card 4111 1111 1111 1111"), (3, None), (4, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data_report(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 1, 0, 1), 2: (0, 0, 1, 0), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0)}
