@@ -372,6 +372,11 @@ def sandbox_template_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sandbox_promotion_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift of each template between its development, stage and production copies."""
+    return templates.sandbox_promotion_diff(read_remote_templates(spark, base_dir))
+
+
 # Streaming jobs, run over the files available now
 def _event_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.read_table_stream(spark, base_dir, "experience_events")

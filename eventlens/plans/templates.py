@@ -234,3 +234,32 @@ req AS (SELECT UNNEST(['name', 'description', 'category', 'owner']) AS missing_f
 SELECT file_path, sandbox, "name", missing_field FROM f, req
 WHERE NOT COALESCE(regexp_matches(s, '(?m)^--[\\t\\x0B\\f\\r\\x1C-\\x1F \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]*' || missing_field || ':'), FALSE)
 """
+
+
+def sandbox_promotion_diff(remote: DataFrame) -> DataFrame:
+    """How far each template's text differs between an organisation's development, stage and production copies.
+
+    Of several copies in one environment the last updated counts.  Comments and blank lines
+    ahead of the query are left out; a difference is the number of lines that only one text has.
+    """
+    stages = ("dev", "stage", "prod")
+    text = F.regexp_replace(F.regexp_replace(F.coalesce("sql", F.lit("")), r"^﻿", ""), "\r\n", "\n")
+    body = F.regexp_replace(F.regexp_replace(text, r"[ \t\r\n]++\z", ""), r"\A(?:(?:--[^\n]*+|[ \t]*+)(?:\n|\z))++", "")
+    stage = F.regexp_extract("sandbox", r"(?s)-(dev|stage|prod)\z", 1)
+    copies = (
+        remote.withColumn("stage", stage).where("stage <> ''")
+        .select(F.expr("left(sandbox, length(sandbox) - length(stage) - 1)").alias("org"), "name", "stage", F.struct("updated_at", "template_id", body.alias("body")).alias("copy"))
+        .groupBy("org", "name").agg(*(F.max(F.when(F.col("stage") == s, F.col("copy"))).alias(s) for s in stages))
+    )
+    lines = [
+        copies.where(f"{s}.body <> ''").select("org", "name", F.explode(F.split(f"{s}.body", "\n")).alias("line"), *(F.lit(int(s == t)).alias(t) for t in stages))
+        for s in stages
+    ]
+    counts = lines[0].unionByName(lines[1]).unionByName(lines[2]).groupBy("org", "name", "line").agg(*(F.sum(s).alias(s) for s in stages))
+    pairs = [("dev", "stage"), ("stage", "prod"), ("dev", "prod")]
+    apart = counts.groupBy("org", "name").agg(*(F.sum(F.abs(F.col(a) - F.col(b))).alias(f"{a}_{b}") for a, b in pairs))
+    return copies.join(apart, ["org", "name"], "left").select(
+        "org", "name", *(F.col(f"{s}.template_id").alias(f"{s}_id") for s in stages),
+        *(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.coalesce(f"{a}_{b}", F.lit(0))).cast("long").alias(f"{a}_{b}_lines") for a, b in pairs),
+        F.coalesce(F.expr("dev.body = stage.body and stage.body = prod.body"), F.lit(False)).alias("in_sync"),
+    )
