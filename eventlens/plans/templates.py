@@ -243,7 +243,7 @@ def sandbox_promotion_diff(remote: DataFrame) -> DataFrame:
     ahead of the query are left out; a difference is the number of lines that only one text has.
     """
     stages = ("dev", "stage", "prod")
-    text = F.regexp_replace(F.regexp_replace(F.coalesce("sql", F.lit("")), r"^﻿", ""), "\r\n", "\n")
+    text = F.regexp_replace(F.regexp_replace(F.coalesce("sql", F.lit("")), r"^\uFEFF", ""), "\r\n", "\n")
     body = F.regexp_replace(F.regexp_replace(text, r"[ \t\r\n]++\z", ""), r"\A(?:(?:--[^\n]*+|[ \t]*+)(?:\n|\z))++", "")
     stage = F.regexp_extract("sandbox", r"(?s)-(dev|stage|prod)\z", 1)
     copies = (

@@ -10,7 +10,7 @@ from eventlens.sources.tables import read_remote_templates
 
 
 def _body(sql):
-    lines = (sql or "").removeprefix("﻿").replace("\r\n", "\n").rstrip(" \t\r\n").split("\n")
+    lines = (sql or "").removeprefix("\uFEFF").replace("\r\n", "\n").rstrip(" \t\r\n").split("\n")
     while lines and re.fullmatch(r"--.*|[ \t]*", lines[0], re.S):
         lines.pop(0)
     return lines
