@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.plans import activity, audit, churn, identity, ingest, propensity, quality, registrations, templates
+from eventlens.plans import activity, audit, churn, identity, ingest, journeys, propensity, quality, registrations, templates
 from eventlens.sources import job_dir, read_events, read_local_templates, read_profiles, read_query_log
-from eventlens.sources import read_remote_templates, table_path
+from eventlens.sources import read_remote_templates, read_table, table_path
 from eventlens.sources.storage import ensure_checkpoint_dir
 from eventlens.streaming import streams
 
@@ -58,6 +58,27 @@ def campaign_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     return registrations.campaign_registrations(read_events(spark, base_dir))
 
 
+# Visitor journeys
+def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, cut after 30 idle minutes, with length, entry and exit page and channel."""
+    return journeys.visitor_sessions(read_events(spark, base_dir))
+
+
+def campaign_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-touch, last-touch and equal credit per campaign seen in the 30 days before registering."""
+    return journeys.campaign_touch_attribution(read_events(spark, base_dir))
+
+
+def registration_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each weekly registration cohort that is active in the weeks after."""
+    return journeys.registration_cohort_retention(read_events(spark, base_dir))
+
+
+def registration_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visitors who viewed, started and completed the registration form, per day and channel."""
+    return journeys.registration_funnel(read_table(spark, base_dir, "form_interactions"), read_events(spark, base_dir))
+
+
 # Activity reports
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct identified visitors and events per day, device type and channel over 30 days."""
@@ -155,6 +176,11 @@ def identity_activity_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.identity_activity(read_profiles(spark, base_dir), read_events(spark, base_dir), dedupe_links=True)
 
 
+def customer_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One merged profile per customer of the snapshot."""
+    return identity.customer_profiles(read_profiles(spark, base_dir))
+
+
 def registered_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recent registrations of visitors already linked to a customer."""
     return identity.registered_customers(read_profiles(spark, base_dir), read_events(spark, base_dir))
@@ -304,6 +330,11 @@ def query_table_references(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.query_table_references(read_query_log(spark, base_dir), read_local_templates(spark, base_dir))
 
 
+def template_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad-hoc queries run again with only the values changed, and the templates that cover them."""
+    return audit.template_candidates(read_query_log(spark, base_dir), read_remote_templates(spark, base_dir))
+
+
 # Template catalogs
 def template_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which templates exist in both catalogs, only locally or only remotely."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import rules
 from eventlens.functions.clock import utc_date
+from eventlens.functions.querytext import query_shape, statements, whole_word
 
 
 def findings(df: DataFrame, id_col: str, text_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -169,64 +170,51 @@ SELECT t.template_id, t.sandbox, t."name", COALESCE(u.runs, 0) AS runs, COALESCE
 FROM remote_templates t LEFT JOIN u ON t.template_id = u.template_id
 """
 
-# SQL keywords that read from or write to the table named after them.
-READ_KEYWORDS = ("FROM", "JOIN")
-WRITE_KEYWORDS = ("INSERT INTO", "INSERT OVERWRITE TABLE", "INSERT OVERWRITE", "CREATE TABLE",
-                  "CREATE OR REPLACE TABLE", "CREATE TABLE IF NOT EXISTS", "DROP TABLE", "DROP TABLE IF EXISTS",
-                  "ALTER TABLE", "TRUNCATE TABLE", "DELETE FROM", "UPDATE", "MERGE INTO")
-
-_IDENT = r"([A-Za-z_][A-Za-z0-9_]*(?:\.[A-Za-z_][A-Za-z0-9_]*)*)"
-
-
-def _keyword_regex(keywords) -> str:
-    alts = "|".join(k.replace(" ", r"\s+") for k in sorted(keywords, key=len, reverse=True))
-    return rf"(?i)(?<![A-Za-z0-9_])(?:{alts})\s+{_IDENT}"
+# A table name, with or without quotes and schema, that is no function call.
+_PART = r"(?:`[^`]++`|\"[^\"]++\"|[\p{L}_][\p{L}\p{N}_$]*+)"
+_TABLE = rf"{_PART}(?:\.{_PART})*+(?!\s*\()"
+# Tables in a row; a word after a table is its alias only if a comma follows.
+_TABLES = rf"{_TABLE}(?:(?:\s+(?:AS\s+)?{_PART})?\s*,\s*{_TABLE})*+"
+# FROM that names no table to read: inside a function call, in a comparison, or after DELETE.
+_OTHER_FROM = r"(?i)\b(?:EXTRACT|TRIM|SUBSTRING|OVERLAY)\s*\([^()]*?\bFROM\b|\bDISTINCT\s+FROM\b|\bDELETE\s+FROM\b"
+_READ = rf"(?i)\b(?:FROM|JOIN|USING)\s+(?!(?:SELECT|LATERAL|VALUES)\b)({_TABLES})"
+_WRITE = (
+    r"(?i)(?:(?:\A|\))\s*UPDATE|\b(?:INSERT\s+(?:INTO|OVERWRITE)(?:\s+TABLE)?+|MERGE\s+INTO|DELETE\s+FROM|TRUNCATE(?:\s+TABLE)?+"
+    r"|(?:CREATE|DROP|ALTER)(?:\s+(?:OR\s+REPLACE|GLOBAL|TEMP|TEMPORARY|EXTERNAL|MATERIALIZED))*+\s+(?:TABLE|VIEW)))"
+    rf"(?:\s+IF\s+(?:NOT\s+)?EXISTS)?+\s+({_TABLE}|{_PART}(?:\.{_PART})*+)"
+)
+_WITH_NAME = rf"(?i)(?:\bWITH(?:\s+RECURSIVE)?+|,)\s*({_PART})(?:\s*\([^()]*\))?\s+AS\s*(?:(?:NOT\s+)?MATERIALIZED\s*)?\("
 
 
-def strip_comments_and_literals(text):
-    """Remove ``--`` and ``/* */`` comments and quoted string literals from SQL text."""
-    no_block = F.regexp_replace(text, r"/\*[^*]*+(?:\*(?!/)[^*]*+)*+\*/", " ")
-    no_line = F.regexp_replace(no_block, r"--[^\n]*+", " ")
-    return F.regexp_replace(no_line, r"'[^']*+(?:''[^']*+)*+'", "''")
+def _names(text, pattern: str):
+    return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda t: F.lower(F.regexp_replace(t, "[`\"]", "")))
 
 
 def table_references(df: DataFrame, id_col: str, text_col: str, source: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tables each text reads and writes: ``source, ref_id, table_name, access, partition_filtered``.
 
-    Comments and string literals are removed first, so a commented-out ``DROP`` or a
-    literal ``'from x'`` is not a reference; names defined by ``WITH`` are not tables.
-    ``partition_filtered`` tells, for reads of the event table, whether the statement
-    text names the year-partition column outside comments and literals.
+    Comments and literals are no references, nor are names that the statement defines by
+    ``WITH``.  ``partition_filtered`` is set for reads of the event table: whether every
+    statement that reads it names the year-partition column.  Tables listed after a
+    subquery (``FROM (...) x, t``) are not found.
     """
-    clean = strip_comments_and_literals(F.col(text_col))
-    base = df.select(F.col(id_col).cast("string").alias("ref_id"), *carry, clean.alias("_sql"))
-
-    def found(pattern: str, access: str):
-        names = F.regexp_extract_all(F.col("_sql"), F.lit(pattern), F.lit(1))
-        return F.transform(names, lambda t: F.struct(F.lower(t).alias("table_name"), F.lit(access).alias("access")))
-
-    ctes = F.transform(
-        F.regexp_extract_all(F.col("_sql"), F.lit(r"(?i)(?:\bWITH|,)\s*([A-Za-z_][A-Za-z0-9_]*)\s+AS\s*\("), F.lit(1)),
-        lambda x: F.lower(x),
+    each = df.select(F.col(id_col).cast("string").alias("ref_id"), *carry, F.explode(statements(F.col(text_col))).alias("sql"))
+    lists = F.regexp_extract_all(F.regexp_replace("sql", _OTHER_FROM, " "), F.lit(_READ), F.lit(1))
+    read = F.flatten(F.transform(lists, lambda l: _names(l, rf"(?:\A|,)\s*({_TABLE})")))
+    tagged = lambda names, access: F.transform(names, lambda t: F.struct(t.alias("table_name"), F.lit(access).alias("access")))
+    # Everything per statement is computed in this projection, before rows fan out per reference.
+    found = each.select(
+        "ref_id", *carry, F.col("sql").rlike("(?i)_acp_year").alias("filtered"),
+        F.array_union(
+            tagged(F.array_except(read, _names(F.col("sql"), _WITH_NAME)), "read"), tagged(_names(F.col("sql"), _WRITE), "write")
+        ).alias("refs"),
     )
-    # Everything per text is computed in this projection, before rows fan out per reference.
-    per_text = base.select(
-        "ref_id", *carry,
-        F.array_union(found(_keyword_regex(READ_KEYWORDS), "read"), found(_keyword_regex(WRITE_KEYWORDS), "write")).alias(
-            "_refs"
-        ),
-        ctes.alias("_ctes"),
-        F.col("_sql").rlike(r"(?i)_acp_year").alias("_filtered"),
-    )
-    tables = per_text.select(
-        "ref_id", *carry, "_filtered",
-        F.explode(F.filter("_refs", lambda r: ~F.array_contains(F.col("_ctes"), r.getField("table_name")))).alias("ref"),
+    scan = (F.col("access") == "read") & (F.substring_index("table_name", ".", -1) == "experience_events")
+    return (
+        found.select("ref_id", *carry, "filtered", F.inline("refs"))
+        .groupBy("ref_id", *carry, "table_name", "access").agg(F.min(F.when(scan, F.col("filtered"))).alias("partition_filtered"))
+        .select(F.lit(source).alias("source"), "ref_id", *carry, "table_name", "access", "partition_filtered")
     )
-    return tables.select(
-        F.lit(source).alias("source"), "ref_id", *carry,
-        F.col("ref.table_name").alias("table_name"), F.col("ref.access").alias("access"),
-        F.when(F.col("ref.table_name") == "experience_events", F.col("_filtered")).alias("partition_filtered"),
-    ).distinct()
 
 
 def query_table_references(query_log: DataFrame, local_templates: DataFrame) -> DataFrame:
@@ -234,3 +222,26 @@ def query_table_references(query_log: DataFrame, local_templates: DataFrame) ->
     logged = table_references(query_log, "query_id", "sql_text", "query_log", ("sandbox",))
     files = table_references(local_templates, "file_path", "sql", "local_templates", ("sandbox",))
     return logged.unionByName(files)
+
+
+def template_candidates(query_log: DataFrame, remote_templates: DataFrame) -> DataFrame:
+    """Ad-hoc reading queries run more than once with only the values changed.
+
+    One row per query shape, with its runs, submitters, total run time and last run, and
+    how many service templates have the same shape already.
+    """
+    reads = F.col("shape").rlike(r"\A" + whole_word("select|with")) & ~F.col("shape").rlike(whole_word("|".join(rules.WRITE_WORDS).lower()))
+    runs = _distinct_queries(
+        query_log.where("template_id is null"), "submitted_by", "submitted_at", "duration_ms",
+        query_shape(F.col("sql_text")).alias("shape"),
+    ).where(reads)
+    # Runs are summed per submitter first, which also spreads a shape that a scheduler repeats.
+    per_submitter = runs.groupBy("shape", "submitted_by").agg(
+        F.count(F.lit(1)).alias("queries"), F.sum("duration_ms").alias("total_ms"), F.max("submitted_at").alias("last_at")
+    )
+    repeated = per_submitter.groupBy("shape").agg(
+        F.sum("queries").alias("queries"), F.count("submitted_by").alias("submitters"),
+        F.coalesce(F.sum("total_ms"), F.lit(0)).alias("total_ms"), F.max("last_at").alias("last_at"),
+    ).where("queries > 1")
+    saved = remote_templates.groupBy(query_shape(F.col("sql")).alias("shape")).agg(F.count(F.lit(1)).alias("templates"))
+    return repeated.join(saved, "shape", "left").withColumn("templates", F.coalesce("templates", F.lit(0)).cast("long"))

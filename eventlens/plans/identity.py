@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import clock
 from eventlens.functions.clock import utc_date
-from eventlens.functions.identity import STITCHED_NAMESPACES, crmid, ecid, email_hash, first_identity
+from eventlens.functions.identity import EMAIL, STITCHED_NAMESPACES, VISITOR, crmid, ecid, email_hash, first_identity
 from eventlens.operators.components import connected_components
 from eventlens.operators.relational import join_identity, sort_desc
 from eventlens.plans.common import registrations
@@ -301,3 +301,34 @@ SELECT ev.event_date, COUNT(DISTINCT ev.ecid) AS active_visitors, COUNT(DISTINCT
 FROM ev LEFT JOIN persons p ON p.namespace = 'ECID' AND p.id = ev.ecid
 WHERE ev.ecid IS NOT NULL GROUP BY ev.event_date
 """
+
+
+def customer_profiles(profiles: DataFrame) -> DataFrame:
+    """One profile per customer id: latest name and country, all visitor ids and email hashes.
+
+    "Latest" goes by modification time, a missing one being the oldest; ties take the
+    greatest value.  Lists are distinct and sorted, empty if nothing is known.
+    """
+    name, changed = F.col("person.name"), F.col("_repo.modifyDate").alias("changed")
+    named = name.getField("firstName").isNotNull() | name.getField("lastName").isNotNull()
+    country = F.col("homeAddress.countryCode")
+
+    def ids(namespace: str):
+        found = F.transform(F.col("identityMap").getItem(namespace), lambda i: i.getField("id"))
+        return F.collect_set(F.array_compact(found))
+
+    def merged(sets: str):
+        return F.array_sort(F.array_distinct(F.flatten(sets)))
+
+    return (
+        profiles.withColumn("crmid", crmid()).where("crmid is not null").groupBy("crmid").agg(
+            F.max(F.when(named, F.struct(changed, name.getField("firstName").alias("first"), name.getField("lastName").alias("last")))).alias("name"),
+            F.max(F.when(country.isNotNull(), F.struct(changed, country.alias("code")))).alias("country"),
+            ids(VISITOR).alias("visitors"), ids(EMAIL).alias("emails"),
+            F.min("_repo.createDate").alias("created_at"), F.max("_repo.modifyDate").alias("modified_at"),
+        ).select(
+            "crmid", F.col("name.first").alias("first_name"), F.col("name.last").alias("last_name"),
+            F.col("country.code").alias("country_code"), merged("visitors").alias("ecids"),
+            merged("emails").alias("email_hashes"), "created_at", "modified_at",
+        )
+    )

@@ -58,6 +58,17 @@ PROFILE_SNAPSHOT = T.StructType([
     ])),
 ])
 
+FORM_INTERACTIONS = T.StructType([
+    T.StructField("interaction_id", T.LongType()),
+    T.StructField("occurred_at", T.TimestampType()),
+    T.StructField("ecid", T.StringType()),
+    T.StructField("form_name", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("referrer_url", T.StringType()),
+    T.StructField("utm_medium", T.StringType()),
+    T.StructField("device_type", T.StringType()),
+])
+
 QUERY_LOG = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("submitted_at", T.TimestampType()),
@@ -90,6 +101,7 @@ LOCAL_TEMPLATES = T.StructType([
 
 TABLES = {
     "experience_events": EXPERIENCE_EVENTS,
+    "form_interactions": FORM_INTERACTIONS,
     "profile_snapshot_export": PROFILE_SNAPSHOT,
     "query_log": QUERY_LOG,
     "remote_templates": REMOTE_TEMPLATES,
