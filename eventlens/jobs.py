@@ -273,30 +273,20 @@ def query_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.query_log_ingest(spark, export, path)
 
 
-# Days merged one batch at a time at the end of the history; earlier days form one backfill batch.
-DAILY_MERGE_DAYS = 3
-
-
 def visitor_last_activity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill the activity table and fold it into a snapshot, merge the last days one
-    daily batch at a time, then rerun the last batch (which changes nothing)."""
-    from eventlens.functions import clock
+    """Build the activity table day by day, then run the last day again (which changes nothing).
 
+    Two folders take turns, so there are never more than two versions of the table.
+    """
     root = job_dir(spark, "visitor_last_activity_merge")
     events = read_events(spark, base_dir)
-    as_of = clock.instant(None)
-    days = ingest.daily_batches(events, as_of)
-    daily, backfill = days[-DAILY_MERGE_DAYS:], days[:-DAILY_MERGE_DAYS]
-    if backfill:
-        upto = dt.datetime.combine(backfill[-1] + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        batch = events.where(F.col("timestamp") < F.lit(upto))
-        ingest.merge_activity_batch(spark, batch, f"through-{backfill[-1].isoformat()}", root)
-        ingest.compact_activity(spark, root)
-    for day in daily:
-        ingest.merge_activity_batch(spark, ingest.batch_of(events, day, as_of), f"day-{day.isoformat()}", root)
-    if daily:
-        ingest.merge_activity_batch(spark, ingest.batch_of(events, daily[-1], as_of), f"day-{daily[-1].isoformat()}", root)
-    return ingest.read_activity_table(spark, root)
+    days = list(enumerate(ingest.daily_batches(events, None)))
+    for i, day in days + days[-1:]:
+        before = f"{root}/{(i - 1) % 2}" if i else None
+        ingest.merge_activity_batch(spark, ingest.batch_of(events, day, None), before, f"{root}/{i % 2}")
+    if not days:
+        ingest.merge_activity_batch(spark, events.where("false"), None, f"{root}/1")
+    return ingest.read_activity_table(spark, f"{root}/{(len(days) - 1) % 2}")
 
 
 # Query history
@@ -448,7 +438,6 @@ def visitor_last_seen_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     streams.run_to_completion(
         streams.visitor_last_seen_stream(spark, _event_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint")
     )
-    streams.snapshot_visitor_last_seen(spark, f"{out}/table")
     return streams.read_visitor_last_seen(spark, f"{out}/table")
 
 

@@ -176,6 +176,25 @@ def visitor_activity_from_partials(partials: DataFrame, keys=(), *, one_row_per_
     )
 
 
+def visitor_activity_rows(events: DataFrame) -> DataFrame:
+    """Identified events in the shape of activity rows, for ``fold_visitor_activity``."""
+    value = {"page_latest": "web.webPageDetails.name", "channel_latest": "channel.typeAtSource", "device_latest": "device.type"}
+    return events.select(
+        ecid().alias("ecid"), F.col("timestamp").alias("first_event_ts"), F.col("timestamp").alias("last_event_ts"),
+        F.lit(1).cast("long").alias("events"), F.array(utc_date(F.col("timestamp"))).alias("dates"),
+        *(latest_struct(F.col(path)).alias(name) for name, path in value.items()),
+    ).where("ecid is not null and first_event_ts is not null")
+
+
+def fold_visitor_activity(rows: DataFrame) -> DataFrame:
+    """One activity row per visitor, from events and earlier activity rows alike."""
+    return rows.groupBy("ecid").agg(
+        F.min("first_event_ts").alias("first_event_ts"), F.max("last_event_ts").alias("last_event_ts"),
+        F.sum("events").alias("events"), F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
+        *(F.max(c).alias(c) for c in ("page_latest", "channel_latest", "device_latest")),
+    )
+
+
 def visitor_last_activity(events: DataFrame, as_of=None) -> DataFrame:
     """Per-visitor first and last event, event count, active days and last known page,
     channel and device, over events up to the clock."""

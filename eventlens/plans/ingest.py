@@ -8,11 +8,7 @@ no partial output behind, and each is written to be rerun safely:
 * ``query_log_ingest`` appends only query ids the table lacks; the table is partitioned
   by submission date and the anti-join matches on that date too, so dynamic partition
   pruning reads only the dates an export touches.
-* ``merge_activity_batch`` stores per-(visitor, day) partials partitioned by (bucket,
-  batch) and rebuilds only the buckets a batch touches, overwriting them by partition -
-  rerunning a batch rewrites the same partitions with the same rows.
-  ``compact_activity`` folds everything so far into a snapshot, one row per visitor,
-  so later merges read that plus newer batches only.
+* ``merge_activity_batch`` writes the activity table anew from the one before the batch.
 """
 
 from __future__ import annotations
@@ -24,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
+from eventlens.functions import clock
 from eventlens.functions.clock import utc_date
-from eventlens.functions.identity import ecid
-from eventlens.plans.activity import visitor_activity_from_partials, visitor_activity_partials
+from eventlens.plans.activity import fold_visitor_activity, visitor_activity_rows
 
 EVENT_COLUMNS = [f.name for f in schemas.EXPERIENCE_EVENTS.fields]
 
@@ -140,147 +136,26 @@ def read_query_log_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*QUERY_LOG_COLUMNS)
 
 
-# Number of hash buckets of the per-visitor activity table; one writer task per bucket,
-# so size it to the visitor count (hundreds to thousands on a cluster).
-ACTIVITY_BUCKETS = 64
+def merge_activity_batch(spark: SparkSession, batch: DataFrame, before: str | None, after: str) -> None:
+    """Upsert a batch of events into the per-visitor activity table.
 
-
-def visitor_bucket(col, buckets: int = ACTIVITY_BUCKETS):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def _visitor_rows(partials: DataFrame) -> DataFrame:
-    """Per-day partials in the shape of folded visitor rows (a one-date set)."""
-    return partials.select(
-        "bucket", "ecid", "first_event_ts", "last_event_ts", "events",
-        F.array("activity_date").alias("dates"), "page_latest", "channel_latest", "device_latest",
-    )
-
-
-def _fold_visitors(rows: DataFrame) -> DataFrame:
-    """One row per (bucket, visitor): the set of active dates is bounded by calendar days."""
-    return rows.groupBy("bucket", "ecid").agg(
-        F.min("first_event_ts").alias("first_event_ts"),
-        F.max("last_event_ts").alias("last_event_ts"),
-        F.sum("events").cast("bigint").alias("events"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
-        F.max("page_latest").alias("page_latest"),
-        F.max("channel_latest").alias("channel_latest"),
-        F.max("device_latest").alias("device_latest"),
-    )
-
-
-def _latest_snapshot(spark: SparkSession, root: str):
-    """(version, batch ids it covers) of the newest snapshot, or (None, [])."""
-    if not table_exists(spark, f"{root}/snapshot_batches"):
-        return None, []
-    manifest = spark.read.parquet(f"{root}/snapshot_batches")
-    version = manifest.agg(F.max("version")).first()[0]
-    covered = [r.batch_id for r in manifest.where(F.col("version") == version).select("batch_id").collect()]
-    return version, covered
-
-
-def _unfolded_rows(spark: SparkSession, root: str, buckets: list[int] | None = None):
-    """Visitor-shaped rows still to fold: newest snapshot plus partials of later batches.
-
-    With ``buckets`` only those buckets' folders are listed and read.
+    Reads the table as it was ``before`` the batch (None for the first one) and writes it as
+    it is ``after``.  So a batch that is run again writes the same table again and counts
+    nothing twice.  Events are summed up ahead of the only shuffle, whoever they belong to.
+    Active days are kept as dates, so late rows of an earlier day count that day once.
     """
-    version, covered = _latest_snapshot(spark, root)
-    if buckets is None:
-        partials = spark.read.parquet(f"{root}/partials")
-    else:
-        partials = spark.read.option("basePath", f"{root}/partials").parquet(
-            *[f"{root}/partials/bucket={b}" for b in buckets]
-        )
-    if covered:
-        partials = partials.where(~F.col("batch_id").isin(covered))
-    rows = _visitor_rows(partials)
-    if version is not None:
-        snapshot = spark.read.option("basePath", f"{root}/snapshots").parquet(f"{root}/snapshots/version={version}")
-        if buckets is not None:
-            snapshot = snapshot.where(F.col("bucket").isin(buckets))
-        rows = snapshot.select(*rows.columns).unionByName(rows)
-    return rows, partials, version, covered
-
-
-def merge_activity_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: str, root: str, *, buckets: int = ACTIVITY_BUCKETS
-) -> None:
-    """Upsert one batch of events into the per-visitor activity table under ``root``.
-
-    ``root/partials`` keeps one summary row per (visitor, day, batch), partitioned by
-    visitor bucket and batch; ``root/activity`` keeps one row per visitor, partitioned by
-    bucket.  The batch's partials replace that batch's partitions (late rows of an old
-    day arriving in a later batch are that later batch's partials); then every bucket
-    the batch touches is rebuilt from the newest snapshot (``compact_activity``) and the
-    partials of batches after it.  Rerunning a batch rewrites identical partitions, and
-    a batch a snapshot already covers is not read again, so a rerun changes nothing.
-    ``batch_id`` names a folder: use letters, digits, dashes and underscores.
-    """
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        # Events are summed up per visitor and day before their buckets are dealt out, so a
-        # visitor with a tenth of all events is one row per task by then.
-        rows = batch.withColumn("bucket", visitor_bucket(ecid(), buckets))
-        partials = (
-            visitor_activity_partials(rows, keys=("bucket",)).repartition(buckets, "bucket")
-            .withColumn("batch_id", F.lit(batch_id))
-            .withColumn("batch", F.lit(batch_id))
-        )
-        write_table(partials, f"{root}/partials", partition_by=["bucket", "batch"])
-        # The buckets this batch wrote (at most ``buckets`` small ints) bound what is read.
-        written = f"{root}/partials/bucket=*/batch={batch_id}"
-        if not table_exists(spark, written):
-            return
-        touched = sorted(
-            r.bucket for r in spark.read.option("basePath", f"{root}/partials")
-            .parquet(written).select("bucket").distinct().collect()
-        )
-        mine = _unfolded_rows(spark, root, touched)[0].repartition(buckets, "bucket")
-        folded = _fold_visitors(mine)
-        rebuilt = folded.select(
-            "bucket", "ecid", "first_event_ts", "last_event_ts", "events",
-            F.size("dates").cast("int").alias("active_days"),
-            F.col("page_latest").getField("v").alias("last_page"),
-            F.col("channel_latest").getField("v").alias("last_channel"),
-            F.col("device_latest").getField("v").alias("last_device"),
-        )
-        write_table(rebuilt, f"{root}/activity", partition_by=["bucket"])
-    finally:
-        spark.conf.set(conf, previous)
-
-
-def compact_activity(spark: SparkSession, root: str, *, buckets: int = ACTIVITY_BUCKETS) -> int:
-    """Fold the newest snapshot and all later batches into a new snapshot version.
-
-    Later merges then read one row per visitor plus the partials of newer batches, so
-    their cost no longer grows with the number of past batches.  The snapshot is
-    written before its list of covered batches, and readers take the newest list, so a
-    stop between the two leaves the previous snapshot in force.  Nothing is deleted.
-    Returns the new version.
-    """
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        rows, pending, version, covered = _unfolded_rows(spark, root)
-        new_version = (version or 0) + 1
-        newly = [r.batch_id for r in pending.select("batch_id").distinct().collect()]
-        folded = _fold_visitors(rows.repartition(buckets, "bucket")).withColumn("version", F.lit(new_version))
-        write_table(folded, f"{root}/snapshots", partition_by=["version"])
-        manifest = spark.createDataFrame([(b,) for b in sorted(set(covered) | set(newly))], "batch_id string")
-        write_table(manifest.withColumn("version", F.lit(new_version)), f"{root}/snapshot_batches",
-                    partition_by=["version"])
-        return new_version
-    finally:
-        spark.conf.set(conf, previous)
-
-
-def read_activity_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/activity").select(
-        "ecid", "first_event_ts", "last_event_ts", "events", "active_days", "last_page", "last_channel", "last_device"
+    rows = visitor_activity_rows(batch)
+    if before is not None:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(before))
+    write_table(fold_visitor_activity(rows), after)
+
+
+def read_activity_table(spark: SparkSession, path: str) -> DataFrame:
+    """The activity table with one row per visitor."""
+    return spark.read.parquet(path).select(
+        "ecid", "first_event_ts", "last_event_ts", "events", F.size("dates").alias("active_days"),
+        F.col("page_latest.v").alias("last_page"), F.col("channel_latest.v").alias("last_channel"),
+        F.col("device_latest.v").alias("last_device"),
     )
 
 
@@ -289,8 +164,6 @@ def daily_batches(events: DataFrame, as_of) -> list:
 
     Only the list of dates reaches the driver, never the rows.
     """
-    from eventlens.functions import clock
-
     now = clock.instant(as_of)
     dates = (
         events.where(F.col("timestamp") <= F.lit(now))
@@ -301,8 +174,6 @@ def daily_batches(events: DataFrame, as_of) -> list:
 
 def batch_of(events: DataFrame, day: dt.date, as_of) -> DataFrame:
     """Events of one UTC day up to ``as_of``."""
-    from eventlens.functions import clock
-
     lo = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     hi = min(lo + dt.timedelta(days=1), clock.instant(as_of) + dt.timedelta(microseconds=1))
     return events.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))

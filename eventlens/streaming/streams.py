@@ -27,7 +27,7 @@ from eventlens.functions.clock import utc_date
 from eventlens.functions.identity import ecid
 from eventlens.operators.latest import latest_struct
 from eventlens.plans.common import registration_columns, registrations
-from eventlens.plans.ingest import EVENT_COLUMNS, event_validity, table_exists, visitor_bucket
+from eventlens.plans.ingest import EVENT_COLUMNS, event_validity, table_exists
 from eventlens.sources import table_path
 
 
@@ -135,7 +135,8 @@ DAU_KEYS = ["event_date", "device_type", "channel"]
 
 
 def daily_active_users_stream(
-    spark: SparkSession, events: DataFrame, root: str, checkpoint: str, *, available_now: bool = True
+    spark: SparkSession, events: DataFrame, root: str, checkpoint: str, *, files_per_day: int = 4,
+    available_now: bool = True,
 ):
     """Keep daily active visitors and events per day, device type and channel up to date.
 
@@ -157,7 +158,9 @@ def daily_active_users_stream(
             "batch", F.lit(batch_id)
         ).persist()
         try:
-            _dynamic_overwrite(partial, f"{root}/partials", ["event_date", "batch"])
+            # A day's rows meet in a few files, however many tasks the batch has.
+            part = F.pmod(F.xxhash64("ecid"), F.lit(files_per_day))
+            _dynamic_overwrite(partial.repartition("event_date", part), f"{root}/partials", ["event_date", "batch"])
             # Only the days this batch touched are listed and read (a handful of dates).
             touched = [r.event_date for r in partial.select("event_date").distinct().collect()]
         finally:
@@ -188,12 +191,11 @@ def visitor_last_seen_stream(
 ):
     """Maintain per-visitor last activity and last known page and channel.
 
-    A streaming aggregation keeps one state row per visitor; every micro-batch emits the
-    visitors it changed (update mode), and ``foreachBatch`` writes them into
-    ``root/changes`` under the batch id.  ``read_visitor_last_seen`` returns the newest
-    version per visitor, so a late row never overrides a later one (the aggregate
-    orders by event time, not arrival); ``snapshot_visitor_last_seen`` folds the changes
-    so far, bounding what later reads fold.
+    A streaming aggregation keeps one state row per visitor, ordered by event time, so a late
+    row never overrides a later one.  Every micro-batch emits the visitors it changed and
+    upserts them into the table at ``root``, which always holds one row per visitor.  Only the
+    buckets of changed visitors are rewritten: use more ``buckets`` for more visitors.  A
+    batch that is run again replaces its own rows.
     """
     rows = events.select(
         ecid().alias("ecid"), "timestamp", "_id",
@@ -202,19 +204,22 @@ def visitor_last_seen_stream(
     state = rows.groupBy("ecid").agg(
         F.max("timestamp").alias("last_event_ts"),
         F.count(F.lit(1)).alias("events"),
-        F.max(latest_struct(F.col("page"))).alias("page_latest"),
-        F.max(latest_struct(F.col("chan"))).alias("channel_latest"),
+        F.max(latest_struct(F.col("page"))).getField("v").alias("last_page"),
+        F.max(latest_struct(F.col("chan"))).getField("v").alias("last_channel"),
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            "ecid", "last_event_ts", "events",
-            F.col("page_latest").getField("v").alias("last_page"),
-            F.col("channel_latest").getField("v").alias("last_channel"),
-            visitor_bucket(F.col("ecid"), buckets).alias("bucket"),
-            F.lit(batch_id).alias("batch"),
-        )
-        _dynamic_overwrite(changed, f"{root}/changes", ["bucket", "batch"])
+        changed = batch.withColumn("bucket", F.pmod(F.xxhash64("ecid"), F.lit(buckets)).cast("int")).persist()
+        try:
+            touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+            merged = changed
+            if touched and table_exists(spark, root):
+                current = spark.read.parquet(root).where(F.col("bucket").isin(touched))
+                merged = changed.unionByName(current.join(changed, "ecid", "left_anti"))
+            if touched:
+                _dynamic_overwrite(merged.repartition("bucket"), root, ["bucket"])
+        finally:
+            changed.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
@@ -223,42 +228,9 @@ def visitor_last_seen_stream(
     )
 
 
-_LAST_SEEN_COLUMNS = ["ecid", "last_event_ts", "events", "last_page", "last_channel"]
-
-
-def _newest_per_visitor(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("ecid").agg(F.max(F.struct("batch", *_LAST_SEEN_COLUMNS[1:])).alias("r"))
-    return newest.select("ecid", F.col("r.batch").alias("batch"), *[F.col(f"r.{c}").alias(c) for c in _LAST_SEEN_COLUMNS[1:]])
-
-
-def _last_seen_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Change rows still to fold: the newest snapshot plus the batches written after it."""
-    changes = spark.read.parquet(f"{root}/changes").select("batch", *_LAST_SEEN_COLUMNS)
-    if not table_exists(spark, f"{root}/snapshots"):
-        return changes
-    snapshots = spark.read.parquet(f"{root}/snapshots")
-    through = snapshots.agg(F.max("through")).first()[0]
-    snap = snapshots.where(F.col("through") == through).select("batch", *_LAST_SEEN_COLUMNS)
-    return snap.unionByName(changes.where(F.col("batch") > through))
-
-
 def read_visitor_last_seen(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-visitor table: the newest version of each visitor's row."""
-    return _newest_per_visitor(_last_seen_rows(spark, root)).select(*_LAST_SEEN_COLUMNS)
-
-
-def snapshot_visitor_last_seen(spark: SparkSession, root: str) -> int:
-    """Fold every change so far into a new snapshot; later reads start from it.
-
-    The snapshot is written as a new ``through=<batch>`` partition, so nothing is
-    deleted and a reader running during the write keeps its own consistent view.
-    Returns the batch id the snapshot covers.
-    """
-    rows = _last_seen_rows(spark, root)
-    through = rows.agg(F.max("batch")).first()[0]
-    folded = _newest_per_visitor(rows).withColumn("through", F.lit(through))
-    _dynamic_overwrite(folded, f"{root}/snapshots", ["through"])
-    return through
+    """Current per-visitor table."""
+    return spark.read.parquet(root).select("ecid", "last_event_ts", "events", "last_page", "last_channel")
 
 
 DAILY_ACTIVE_USERS_STREAM_SQL = """

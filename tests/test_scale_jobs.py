@@ -102,25 +102,22 @@ def test_query_log_merge_is_order_independent_and_idempotent(spark, sf001):
     assert len(ta) == log.select("query_id").distinct().count()
 
 
-def test_activity_merge_reruns_change_nothing(spark, sf001):
-    ev = read_events(spark, sf001)
+def test_activity_merge_counts_each_batch_once(spark, sf0001):
+    ev = read_events(spark, sf0001)
     root = job_dir(spark, "test-merge")
-    days = ingest.daily_batches(ev, AS_OF)
-    cut = days[-5]
-    import datetime as dt
-    upto = dt.datetime.combine(cut, dt.time(), dt.timezone.utc)
-    ingest.merge_activity_batch(spark, ev.where(F.col("timestamp") < F.lit(upto)), "backfill", root)
-    ingest.compact_activity(spark, root)
-    ingest.merge_activity_batch(spark, ev.where(F.col("timestamp") < F.lit(upto)), "backfill", root)
-    for d in days[-5:]:
-        ingest.merge_activity_batch(spark, ingest.batch_of(ev, d, AS_OF), f"day-{d}", root)
-    first = rows_of(ingest.read_activity_table(spark, root).collect())
-    ingest.compact_activity(spark, root)
-    ingest.merge_activity_batch(spark, ingest.batch_of(ev, days[-3], AS_OF), f"day-{days[-3]}", root)
-    again = rows_of(ingest.read_activity_table(spark, root).collect())
-    expected = rows_of(activity.visitor_last_activity(ev, AS_OF).collect())
-    assert multiset_diff(first, again) == ([], [])
-    assert multiset_diff(first, expected) == ([], [])
+    # The second batch brings late rows of the first one's days; the third is empty.
+    late = F.pmod(F.xxhash64("_id"), F.lit(3)) == 0
+    batches = [ev.where(~late), ev.where(late), ev.where("false")]
+    for i in (0, 1, 1, 2, 1, 2):
+        ingest.merge_activity_batch(spark, batches[i], f"{root}/{i - 1}" if i else None, f"{root}/{i}")
+    merged = rows_of(ingest.read_activity_table(spark, f"{root}/2").collect())
+    assert multiset_diff(merged, rows_of(activity.visitor_last_activity(ev, "2100-01-01").collect())) == ([], [])
+
+
+def test_activity_merge_sums_up_before_its_shuffle(spark, sf0001, capsys):
+    activity.fold_visitor_activity(activity.visitor_activity_rows(read_events(spark, sf0001))).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "partial_sum" in plan.split("Exchange")[1]
 
 
 def _copy_in_parts(src_file, folder, parts):
@@ -169,20 +166,9 @@ def test_streams_survive_restart_without_loss_or_doubling(spark, sf0001):
     assert multiset_diff(dau, rows_of(exact.collect())) == ([], [])
     seen = streams.read_visitor_last_seen(spark, f"{out}/seen")
     assert seen.count() == seen.select("ecid").distinct().count()
-    before = rows_of(seen.collect())
-    streams.snapshot_visitor_last_seen(spark, f"{out}/seen")
-    assert multiset_diff(before, rows_of(streams.read_visitor_last_seen(spark, f"{out}/seen").collect())) == ([], [])
+    assert len(spark.read.parquet(f"{out}/seen").inputFiles()) <= 16
     assert seen.agg(F.sum("events")).first()[0] == full.where(
         F.col("timestamp").isNotNull() & ecid().isNotNull()
     ).count()
     from eventlens.plans.common import registrations
     assert spark.read.parquet(f"{out}/reg").count() == registrations(full).count()
-
-
-def test_activity_merge_of_an_empty_batch_changes_nothing(spark, sf0001):
-    ev = read_events(spark, sf0001)
-    root = job_dir(spark, "test-merge-empty")
-    ingest.merge_activity_batch(spark, ev, "all", root)
-    before = rows_of(ingest.read_activity_table(spark, root).collect())
-    ingest.merge_activity_batch(spark, ev.where(F.lit(False)), "empty", root)
-    assert multiset_diff(before, rows_of(ingest.read_activity_table(spark, root).collect())) == ([], [])
