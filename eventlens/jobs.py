@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventlens.plans import activity, audit, churn, identity, ingest, journeys, propensity, quality, registrations, templates
 from eventlens.sources import job_dir, read_events, read_local_templates, read_profiles, read_query_log
 from eventlens.sources import read_remote_templates, read_table, table_path
-from eventlens.sources.storage import ensure_checkpoint_dir
+from eventlens.sources.storage import ensure_checkpoint_dir, write_files
 from eventlens.streaming import streams
 
 # Clocks of the replay reports.
@@ -209,14 +209,18 @@ def identity_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
     return _persons(spark, base_dir)
 
 
-def stitched_person_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recent events, visitors and customer ids per stitched person."""
-    return identity.stitched_person_activity(_persons(spark, base_dir), read_events(spark, base_dir))
+def stitched_person_activity(spark: SparkSession, base_dir: str, persons: DataFrame | None = None) -> DataFrame:
+    """Recent events, visitors and customer ids per stitched person.
 
+    Pass the ``persons`` that ``identity_stitching`` returned to spare stitching them again."""
+    return identity.stitched_person_activity(_persons(spark, base_dir) if persons is None else persons, read_events(spark, base_dir))
 
-def daily_active_people(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily active visitors beside daily active stitched persons over 30 days."""
-    return identity.daily_active_people(_persons(spark, base_dir), read_events(spark, base_dir))
+
+def daily_active_people(spark: SparkSession, base_dir: str, persons: DataFrame | None = None) -> DataFrame:
+    """Daily active visitors beside daily active stitched persons over 30 days.
+
+    Pass the ``persons`` that ``identity_stitching`` returned to spare stitching them again."""
+    return identity.daily_active_people(_persons(spark, base_dir) if persons is None else persons, read_events(spark, base_dir))
 
 
 # Data quality
@@ -343,14 +347,15 @@ def template_push(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def template_pull(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pull into the repository catalog, written partitioned by sandbox (each sandbox's
-    folder holds its files, pulled ones under ``templates/shared``)."""
+    """Pull service templates: writes a file per pulled template under ``files``, at its path in
+    the repositories, and the new repository catalog and registry as tables."""
     out = job_dir(spark, "template_pull")
     local, remote = read_local_templates(spark, base_dir), read_remote_templates(spark, base_dir)
-    pulled = templates.template_pull(remote, local)
-    ingest.write_table(pulled, f"{out}/repository", partition_by=["sandbox"])
+    ingest.write_table(templates.template_pull(remote, local), f"{out}/catalog")
+    catalog = spark.read.parquet(f"{out}/catalog")
+    write_files(catalog.where("action is not null"), f"{out}/files")
     ingest.write_table(templates.pull_registry(remote), f"{out}/registry")
-    return spark.read.parquet(f"{out}/repository").select(*pulled.columns)
+    return catalog
 
 
 def template_content_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,22 +380,14 @@ def template_header_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return templates.template_header_check(read_local_templates(spark, base_dir))
 
 
-def _sandbox_with_suffix(remote: DataFrame, suffix: str) -> str:
-    """The catalog's sandbox whose name ends with ``suffix`` (the few sandbox names are
-    the only values that reach the driver)."""
-    names = sorted(r.sandbox for r in remote.select("sandbox").distinct().collect())
-    matches = [n for n in names if n.endswith(suffix)]
-    if not matches:
-        raise ValueError(f"no sandbox ends with {suffix!r}")
-    return matches[0]
-
-
 def sandbox_template_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Development sandbox against production."""
+    """Development against production, for the first organisation that has both sandboxes."""
     remote = read_remote_templates(spark, base_dir)
-    return templates.sandbox_template_diff(
-        remote, _sandbox_with_suffix(remote, "-dev"), _sandbox_with_suffix(remote, "-prod")
-    )
+    names = {r.sandbox for r in remote.select("sandbox").distinct().collect()}
+    both = sorted(n.removesuffix("-dev") for n in names if n.endswith("-dev") and n.removesuffix("-dev") + "-prod" in names)
+    if not both:
+        raise ValueError("no organisation has both a -dev and a -prod sandbox")
+    return templates.sandbox_template_diff(remote, f"{both[0]}-dev", f"{both[0]}-prod")
 
 
 def sandbox_promotion_diff(spark: SparkSession, base_dir: str) -> DataFrame:

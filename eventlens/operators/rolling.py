@@ -38,23 +38,17 @@ def rolling_distinct(
     days = active.select("visitor", "activity_date").distinct()
     w = Window.partitionBy("visitor").orderBy("activity_date")
     nxt = days.withColumn("next_date", F.lead("activity_date").over(w))
-    deltas = []
+    step = lambda name, day, delta: F.struct(F.lit(name).alias("span"), day.alias("d"), F.lit(delta).alias("delta"))
+    steps = []
     for name, span in spans.items():
         hi = F.date_add(F.col("activity_date"), span - 1)
         hi = F.least(hi, F.coalesce(F.date_sub(F.col("next_date"), 1), hi), F.lit(last))
         lo = F.greatest(F.col("activity_date"), F.lit(first))
-        iv = nxt.select(lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi"))
-        deltas.append(
-            iv.select(F.lit(name).alias("span"), F.col("lo").alias("d"), F.lit(1).alias("delta"))
-            .unionByName(iv.select(F.lit(name).alias("span"), F.date_add("hi", 1).alias("d"), F.lit(-1).alias("delta")))
-        )
-    cal = report_dates(spark, first, last)
+        steps += [F.when(lo <= hi, step(name, day, delta)) for day, delta in ((lo, 1), (F.date_add(hi, 1), -1))]
+    deltas = nxt.select(F.inline(F.array_compact(F.array(*steps))))
     # A zero delta on every report date gives each date its own running-total row.
-    for name in spans:
-        deltas.append(cal.select(F.lit(name).alias("span"), F.col("activity_date").alias("d"), F.lit(0).alias("delta")))
-    alld = deltas[0]
-    for d in deltas[1:]:
-        alld = alld.unionByName(d)
+    cal = report_dates(spark, first, last)
+    alld = deltas.unionByName(cal.select(F.inline(F.array(*(step(name, F.col("activity_date"), 0) for name in spans)))))
     per_date = alld.groupBy("span", "d").agg(F.sum("delta").alias("delta"))
     running = per_date.withColumn(
         "n", F.sum("delta").over(Window.partitionBy("span").orderBy("d").rowsBetween(Window.unboundedPreceding, 0))

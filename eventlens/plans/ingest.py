@@ -5,9 +5,8 @@ Each job writes with Spark's file commit protocol, so a job that stops part-way
 no partial output behind, and each is written to be rerun safely:
 
 * ``event_ingest`` and ``profile_snapshot_ingest`` overwrite their tables.
-* ``query_log_ingest`` appends only query ids the table lacks; the table is partitioned
-  by submission date and the anti-join matches on that date too, so dynamic partition
-  pruning reads only the dates an export touches.
+* ``query_log_ingest`` appends only query ids the table lacks; of the table, which is
+  partitioned by submission date, it reads only the dates an export touches.
 * ``merge_activity_batch`` writes the activity table anew from the one before the batch.
 """
 
@@ -124,7 +123,9 @@ def query_log_ingest(spark: SparkSession, export: DataFrame, table_path: str) ->
         .dropDuplicates(["query_id"])
     )
     if table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).select("submitted_date", "query_id")
+        # An export covers few dates; as literals they limit which folders of the log are read.
+        dates = [r[0] for r in export.select(utc_date(F.col("submitted_at"))).distinct().collect()]
+        current = spark.read.parquet(table_path).select("submitted_date", "query_id").where(F.col("submitted_date").isin(dates))
         rows = rows.join(current, ["submitted_date", "query_id"], "left_anti")
         write_table(rows, table_path, partition_by=["submitted_date"], mode="append")
     else:

@@ -185,11 +185,11 @@ def sandbox_template_diff(remote: DataFrame, source_sandbox: str, target_sandbox
 
 
 SANDBOX_TEMPLATE_DIFF_SQL = """
-WITH s AS (SELECT DISTINCT "name" FROM remote_templates WHERE sandbox = 'wlmv00-dev' AND "name" IS NOT NULL),
-t AS (SELECT DISTINCT "name" FROM remote_templates WHERE sandbox = 'wlmv00-prod' AND "name" IS NOT NULL),
+WITH s AS (SELECT DISTINCT "name" FROM remote_templates WHERE sandbox = (SELECT MIN(sandbox) FROM remote_templates WHERE sandbox LIKE '%-dev') AND "name" IS NOT NULL),
+t AS (SELECT DISTINCT "name" FROM remote_templates WHERE sandbox = (SELECT MIN(sandbox) FROM remote_templates WHERE sandbox LIKE '%-prod') AND "name" IS NOT NULL),
 same AS (
   SELECT DISTINCT a."name" FROM remote_templates a JOIN remote_templates b ON a."name" = b."name" AND a.sql = b.sql
-  WHERE a.sandbox = 'wlmv00-dev' AND b.sandbox = 'wlmv00-prod'
+  WHERE a.sandbox = (SELECT MIN(sandbox) FROM remote_templates WHERE sandbox LIKE '%-dev') AND b.sandbox = (SELECT MIN(sandbox) FROM remote_templates WHERE sandbox LIKE '%-prod')
 )
 SELECT COALESCE(s."name", t."name") AS "name",
        CASE WHEN s."name" IS NOT NULL AND t."name" IS NOT NULL THEN 'MATCH' WHEN t."name" IS NULL THEN 'NEW' ELSE 'MISSING' END AS status,

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +38,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return root
+
+
+def write_files(rows: DataFrame, root: str) -> None:
+    """Write each row's ``sql`` as a UTF-8 file at its ``file_path`` under ``root``.
+
+    The tasks write the files, so their number is not limited, and a repeated task writes the
+    same ones again.  Path steps of dots alone are written as ``%2E``, so none leads out of ``root``.
+    """
+
+    def write(part: Iterable[Row]) -> None:
+        from pyarrow import fs
+
+        storage, base = fs.FileSystem.from_uri(root)
+        for row in part:
+            steps = [s.replace(".", "%2E") if s in (".", "..") else s for s in row.file_path.split("/")]
+            path = "/".join([base, *steps])
+            storage.create_dir(path.rpartition("/")[0], recursive=True)
+            with storage.open_output_stream(path) as out:
+                out.write(row.sql.encode("utf-8"))
+
+    rows.select("file_path", "sql").where("file_path is not null").foreachPartition(write)
