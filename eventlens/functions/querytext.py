@@ -18,8 +18,7 @@ _PIECES = "|".join([
     r"/\*(?:[^*]++|\*(?!/))*+(?:\*/)?+",
     r"'(?:[^'\\]++|\\[\s\S]?+)*+'?+",
     r'"(?:[^"\\]++|\\[\s\S]?+)*+"?+',
-    rf"[{_NAME}.]++",
-    rf"[^'\"/{_NAME}.-]++",
+    r"[^'\"/-]++",
     r"[\s\S]",
 ])
 
@@ -42,7 +41,8 @@ def query_shape(text: Column) -> Column:
     Literals in single or double quotes and numbers become ``?``; comments, letter case
     (A-Z), white space and semicolons at the ends make no difference.
     """
-    plain = _rewritten(text, lambda p: F.when(p.rlike("^['\"0-9]"), "?").otherwise(p))
+    no_literals = _rewritten(text, lambda p: F.when(p.startswith("'") | p.startswith('"'), "?").otherwise(p))
+    plain = F.regexp_replace(no_literals, rf"(?<![{_NAME}.])[0-9][{_NAME}.]*+", "?")
     lower = F.translate(plain, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return F.regexp_replace(F.regexp_replace(lower, r"[ \t\r\n]++", " "), r"\A[ ;]++|[ ;]++\z", "")
 

@@ -127,9 +127,8 @@ def query_log_ingest(spark: SparkSession, export: DataFrame, table_path: str) ->
         dates = [r[0] for r in export.select(utc_date(F.col("submitted_at"))).distinct().collect()]
         current = spark.read.parquet(table_path).select("submitted_date", "query_id").where(F.col("submitted_date").isin(dates))
         rows = rows.join(current, ["submitted_date", "query_id"], "left_anti")
-        write_table(rows, table_path, partition_by=["submitted_date"], mode="append")
-    else:
-        write_table(rows, table_path, partition_by=["submitted_date"])
+    # A date's rows meet in one task, or a few if they are many, so dates get few files.
+    write_table(rows.hint("rebalance", "submitted_date"), table_path, partition_by=["submitted_date"], mode="append")
     return read_query_log_table(spark, table_path)
 
 

@@ -175,7 +175,7 @@ def daily_active_users_stream(
         result = per_visitor.groupBy(*DAU_KEYS).agg(
             F.count(F.lit(1)).alias("unique_users"), F.sum("n").cast("bigint").alias("total_events")
         )
-        _dynamic_overwrite(result, f"{root}/daily", ["event_date"])
+        _dynamic_overwrite(result.repartition("event_date"), f"{root}/daily", ["event_date"])
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(**trigger).start()
