@@ -23,8 +23,3 @@ def latest_struct(value: Column, ts: Column | str = "timestamp", tiebreak: Colum
 def latest_non_null(value: Column, ts: Column | str = "timestamp", tiebreak: Column | str = "_id") -> Column:
     """Aggregate: last known ``value`` ordered by time, then greater tiebreak, then greater value."""
     return F.max(latest_struct(value, ts, tiebreak)).getField("v")
-
-
-def merge_latest(partial: Column) -> Column:
-    """Aggregate that folds per-group ``max(latest_struct(...))`` partials."""
-    return F.max(partial)
