@@ -1,11 +1,8 @@
 """Find benchmark items in documents, word edits included.
 
-A random walk over the words of a text turns edits into plain mismatches: at each step it
-notes the current word, and a random bit of that word and step decides whether it moves
-on.  Two texts a few edits apart soon walk in step again, so most of their notes agree.
-The walk starts at every word of a document and follows as many words as an item has.
-Each round compares a few sampled notes; several rounds with walks of their own reach the
-wanted recall.  Every candidate is then decided by its exact edit distance.
+An item that may have n edited words is cut into n + 1 pieces.  However the edits lie, one
+piece at least stays whole, so every place that can hold the item has a piece of it.  Each
+such place is then decided by its exact edit distance.
 """
 
 from __future__ import annotations
@@ -19,10 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from eventlens.llm.words import NON_WORD, mixed, word_hashes
-
-#: Items longer than this are recognised by the walk over their first words.
-LONGEST_WALK = 48
+from eventlens.llm.words import NON_WORD, window_hashes, word_hashes
 
 
 def fitting_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -36,88 +30,67 @@ def fitting_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(costs[end]), end
 
 
-class Walk:
-    """One random walk, and the steps whose notes are compared, for items of similar length."""
-
-    def __init__(self, rng: np.random.Generator, steps: int, samples: int):
-        self.coins = rng.integers(1 << 63, size=steps, dtype=np.uint64) | np.uint64(1)
-        self.noted = np.sort(rng.choice(steps, min(samples, steps), replace=False))
-
-    def __call__(self, words: np.ndarray, at: np.ndarray, seen: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The starts that remain and the hash of their notes.
-
-        ``words`` must go on for as long as the walk.  ``seen`` has, for each noted step,
-        a table of the low word bits that any item has there; starts that meet another
-        word are given up at once.
-        """
-        start, key, n = at, np.zeros(len(at), np.uint64), 0
-        for step, coin in enumerate(self.coins[: self.noted[-1] + 1]):
-            here = words[at]
-            if step == self.noted[n]:
-                key = mixed(key * np.uint64(31) + here)
-                if seen is not None:
-                    stay = np.flatnonzero(seen[n][here & np.uint64(0xFFFF)])
-                    start, at, key, here = start[stay], at[stay], key[stay], here[stay]
-                n += 1
-            at = at + ((here * coin) >> np.uint64(63)).astype(np.int64)
-        return start, key
-
-
 class ItemFinder:
     """Finds a set of items in any number of texts."""
 
-    def __init__(self, items: list[str | None], max_edited: float, rounds: int, samples: int):
+    def __init__(self, items: list[str | None], max_edited: float):
         self.items = [word_hashes((t or "").encode("utf-8", "surrogatepass").lower(), NON_WORD)[2] for t in items]
-        self.edits = [int(max_edited * len(x)) for x in self.items]
+        self.edits = [max(0, min(int(max_edited * len(x)), len(x) - 1)) for x in self.items]
         self.members = [set(x.tolist()) for x in self.items]
-        classes = defaultdict(list)
+        pieces = defaultdict(list)
         for i, words in enumerate(self.items):
-            if len(words):
-                classes[min(32, 1 << (len(words).bit_length() - 1))].append(i)
-        rng, self.walks = np.random.default_rng(7), []
-        for shortest, members in sorted(classes.items()):
-            for r in range(rounds):
-                # A walk moves at every other step on average.  The first never leaves an item, so exact copies always agree.
-                steps = shortest if r == 0 or shortest < 8 else min(LONGEST_WALK, shortest * 3 // 2)
-                walk, owners = Walk(rng, steps, samples), defaultdict(list)
-                seen = [np.zeros(1 << 16, bool) for _ in walk.noted]
-                for i in members:
-                    padded = np.concatenate((self.items[i], np.zeros(steps, np.uint64)))
-                    owners[int(walk(padded, np.zeros(1, np.int64))[1][0])].append(i)
-                    at = np.zeros(1, np.int64)
-                    for step, coin in enumerate(walk.coins):
-                        for n in np.flatnonzero(walk.noted == step):
-                            seen[n][padded[at] & np.uint64(0xFFFF)] = True
-                        at = at + ((padded[at] * coin) >> np.uint64(63)).astype(np.int64)
-                self.walks.append((walk, seen, owners, np.array(sorted(owners), np.uint64)))
+            cuts = np.arange(self.edits[i] + 2) * len(words) // (self.edits[i] + 1)
+            for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                if end > first:
+                    pieces[end - first].append((int(window_hashes(words[first:end], end - first)[0]), i, first))
+        self.pieces = []
+        for n, rows in sorted(pieces.items()):
+            keys, item, first = (np.array(x, kind) for x, kind in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64)))
+            known = np.zeros(1 << 20, bool)
+            known[keys & np.uint64(len(known) - 1)] = True
+            self.pieces.append((n, known, keys, item, first))
+
+    def _places(self, words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place and presumed start of the item for every piece in the texts, by item and place."""
+        found = [np.zeros((3, 0), np.int64)]
+        for n, known, keys, item, first in self.pieces:
+            hashes = window_hashes(words, n)
+            at = np.flatnonzero(known[hashes & np.uint64(len(known) - 1)])
+            low, high = (np.searchsorted(keys, hashes[at], side) for side in ("left", "right"))
+            whole = (high > low) & (np.searchsorted(firsts, at, "right") == np.searchsorted(firsts, at + n - 1, "right"))
+            at, low, owners = at[whole], low[whole], (high - low)[whole]
+            at = np.repeat(at, owners)
+            k = np.repeat(low - np.cumsum(owners) + owners, owners) + np.arange(len(at))
+            found.append(np.stack((item[k], at, at - first[k])))
+        item, at, start = np.concatenate(found, axis=1)
+        order = np.lexsort((at, item))
+        return item[order], at[order], start[order]
 
     def find(self, words: np.ndarray, firsts: np.ndarray) -> dict[int, list[tuple[int, int, int, int]]]:
         """By text: (item, start word, end word, edits).  ``firsts`` are the texts' first words and the end."""
-        # Room after each text, as after each item, keeps walks out of the next one.
-        shift = LONGEST_WALK * np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-        places = np.arange(len(words)) + shift
-        padded = np.zeros(len(words) + LONGEST_WALK * len(firsts), np.uint64)
-        padded[places] = words
-        near = set()
-        for walk, seen, owners, keys in self.walks:
-            start, key = walk(padded, places, seen)
-            for k in np.flatnonzero(np.isin(key, keys)):
-                near.update((i, int(np.searchsorted(places, start[k]))) for i in owners[int(key[k])])
-        found, done = defaultdict(list), {}
-        for i, start in sorted(near):
-            text = int(np.searchsorted(firsts, start, "right")) - 1
-            item, edits = self.items[i], self.edits[i]
-            if start < done.get((i, text), 0):
-                continue
-            low, high = max(firsts[text], start - edits), min(firsts[text + 1], start + len(item) + edits)
-            stretch = words[low:high]
-            if len(self.members[i].intersection(stretch.tolist())) < len(self.members[i]) - edits:
-                continue
-            distance, end = fitting_distance(item, stretch)
-            if distance <= edits:
+        found = defaultdict(list)
+        items, places, starts = self._places(words, firsts)
+        for i in np.unique(items).tolist():
+            item, edits, members = self.items[i], self.edits[i], self.members[i]
+            mine = slice(*np.searchsorted(items, [i, i + 1]))
+            at, start = places[mine], starts[mine]
+            text = np.searchsorted(firsts, at, "right") - 1
+            low, high = np.maximum(firsts[text], start - edits), np.minimum(firsts[text + 1], start + len(item) + edits)
+            done, failed = 0, None
+            for k in range(len(at)):
+                begin, end = max(done, int(low[k])), int(high[k])
+                if at[k] < done or (begin, end) == failed:
+                    continue
+                stretch = words[begin:end]
+                if len(members.intersection(stretch.tolist())) < len(members) - edits:
+                    continue
+                distance, end = fitting_distance(item, stretch)
+                if distance > edits:
+                    failed = begin, int(high[k])
+                    continue
                 back = fitting_distance(item[::-1], stretch[:end][::-1])[1]
-                found[text].append((i, int(low + end - back - firsts[text]), int(low + end - firsts[text]), distance))
-                done[i, text] = low + end
+                done = begin + end
+                found[int(text[k])].append((i, int(done - back - firsts[text[k]]), int(done - firsts[text[k]]), distance))
         return found
 
 
@@ -128,11 +101,11 @@ def _item_blocks(items: DataFrame, size: int) -> Iterator[list]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
 
 
-def found_items(text: Column, items: list, item_type, *, max_edited: float, rounds: int, samples: int) -> Column:
+def found_items(text: Column, items: list, item_type, *, max_edited: float) -> Column:
     """An array of (item_id, start_word, end_word, edits) for every text."""
     place = StructType([StructField("item_id", item_type), *(StructField(n, LongType()) for n in ("start_word", "end_word", "edits"))])
     ids = [r.item_id for r in items]
-    finder = ItemFinder([r.text for r in items], max_edited, rounds, samples)
+    finder = ItemFinder([r.text for r in items], max_edited)
 
     @F.pandas_udf(ArrayType(place))
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -152,7 +125,7 @@ def found_items(text: Column, items: list, item_type, *, max_edited: float, roun
     return search(text)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, rounds: int = 10, samples: int = 3, block: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, block: int = 20_000) -> DataFrame:
     """Where documents (``doc_id``, ``text``) hold benchmark items (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``start_word``, ``end_word`` (exclusive) and
@@ -160,9 +133,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, ro
     count.  Empty and NULL texts, of documents or items, match nothing; repeated rows and
     rows without an id are searched like any others; other columns are ignored.
     """
-    settings = {"max_edited": max_edited, "rounds": rounds, "samples": samples}
     parts = [
-        docs.select("doc_id", F.inline(found_items(F.col("text"), part, items.schema["item_id"].dataType, **settings)))
+        docs.select("doc_id", F.inline(found_items(F.col("text"), part, items.schema["item_id"].dataType, max_edited=max_edited)))
         for part in _item_blocks(items, block)
     ]
     out = parts[0]
@@ -171,9 +143,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, ro
     return out
 
 
-def drop_leaking(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, rounds: int = 10, samples: int = 3, block: int = 20_000) -> DataFrame:
+def drop_leaking(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, block: int = 20_000) -> DataFrame:
     """The rows of ``docs`` that hold none of the items, columns unchanged."""
-    settings = {"max_edited": max_edited, "rounds": rounds, "samples": samples}
     for part in _item_blocks(items, block):
-        docs = docs.where(F.size(found_items(docs["text"], part, items.schema["item_id"].dataType, **settings)) == 0)
+        docs = docs.where(F.size(found_items(docs["text"], part, items.schema["item_id"].dataType, max_edited=max_edited)) == 0)
     return docs

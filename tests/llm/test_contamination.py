@@ -61,6 +61,25 @@ def test_edited_copies_are_found_and_other_texts_are_not(spark):
     assert {r.doc_id for r in drop_leaking(table, benchmark).collect()} == set(texts) - {d for d, _ in found}
 
 
+def test_items_are_found_wherever_their_edits_lie(spark):
+    rng = random.Random(8)
+    docs = []
+    items = [(i, [rng.choice(WORDS) for _ in range(n)]) for i, n in enumerate([5, 16, 30, 31, 55, 100, 200, 400] * 3)]
+    for i, words in items:
+        edits = len(words) // 5
+        other, around = ([rng.choice(WORDS) for _ in range(n)] for n in (edits, 40))
+        spread = [f"new{k}" if k % 5 == 4 else w for k, w in enumerate(words)]
+        for copy in (words[edits:], other + words[edits:], words[:-edits], words[:-edits] + other, spread):
+            docs.append((i * 10 + len(docs) % 5, " ".join(around + copy + around)))
+        docs.append((i * 10 + 5, " ".join(copy * 2)))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    rows = [(r.doc_id, r.item_id) for r in find_leaks(table, benchmark).collect()]
+    assert {(d, d // 10) for d, _ in docs} <= set(rows)
+    assert all(rows.count((i * 10 + 5, i)) == 2 for i, _ in items)
+    assert drop_leaking(table, benchmark).count() == 0
+
+
 def test_odd_rows(spark):
     words = " ".join(WORDS)
     long = " ".join(WORDS[::-1] * 3000) + " " + words
