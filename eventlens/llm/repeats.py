@@ -1,10 +1,10 @@
-"""Find passages that documents share, with a suffix array of selected suffixes.
+"""Find passages that documents share, by windows of words grouped at selected places.
 
-A full suffix array sorts one suffix per word.  Here a suffix is kept only where the hash of
-its first words is the smallest among its neighbours.  That choice depends on the words
-alone, so equal passages keep the same suffixes.  Suffixes whose openings occur once are
-dropped; the rest are sorted across the cluster, and each is compared with the next one
-and extended to both sides.  Spans of the same document that touch are then joined.
+Every window of words belongs to the place in it whose next words have the smallest hash.
+That choice depends on the window alone, so equal windows have equal places.  Places whose
+openings stand in one document only are dropped.  If all texts agree around a place, its
+windows are shared as one; otherwise each of them is looked up by its own hash.  Spans of
+the same document that touch are then joined.
 """
 
 from __future__ import annotations
@@ -13,133 +13,88 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.words import texts_in_chunks, window_hashes
+from eventlens.llm.words import mixed, stretch_hashes, texts_in_chunks, window_hashes
 from eventlens.sources.storage import job_dir
 
-#: Words whose hash ranks a position, and positions of which the smallest is kept.
+#: Words whose hash ranks a position, and positions of which the smallest is a window's place.
 RANKED, AMONG = 8, 16
 
 
-def _within(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` (least or greatest) over every window of ``n`` values, n a power of two."""
-    step = 1
-    while step < n:
-        values = pick(values[:-step], values[step:])
-        step *= 2
-    return values
-
-
-def _selected(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The places whose opening has the smallest hash of some ``AMONG`` consecutive ones of its text.
+def _places(words: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each place with the starts of its first and last window of ``n`` words.
 
     ``firsts`` are the places of the texts' first words, and the end.
     """
-    if len(words) < RANKED + AMONG - 1:
-        return np.zeros(0, np.int64)
-    ranks = window_hashes(words, RANKED) | np.uint64(1)
-    # Openings that reach into the next text rank as zero, which rules out all windows around them.
-    across = (firsts[1:-1, None] - np.arange(1, RANKED)).ravel()
-    ranks[across[(across >= 0) & (across < len(ranks))]] = 0
-    least = np.pad(_within(ranks, AMONG, np.minimum), AMONG - 1)
-    return np.flatnonzero((_within(least, AMONG, np.maximum) == ranks) & (ranks > 0))
+    start = np.arange(max(0, len(words) - n + 1))
+    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    start = start[text[start] == text[start + n - 1]]
+    if not len(start):
+        return start, start, start
+    ranks = window_hashes(words, RANKED)
+    place, step = np.arange(len(ranks)), 1
+    while step < AMONG:
+        place = np.where(ranks[step:] < ranks[:-step], place[step:], place[:-step])
+        ranks = np.minimum(ranks[step:], ranks[:-step])
+        step *= 2
+    place = place[start]
+    new = np.flatnonzero(np.diff(place)) + 1
+    return place[np.append(0, new)], start[np.append(0, new)], start[np.append(new - 1, -1)]
 
 
-def _openings(docs: DataFrame, opening: int) -> DataFrame:
-    """(doc_id, key, at) for every kept suffix; ``key`` is the hash of its first ``opening`` words."""
+def _openings(docs: DataFrame, opening: int, n: int) -> DataFrame:
+    """(doc_id, key, around, start, more) for every place.
+
+    ``key`` is the hash of its first ``opening`` words and ``around`` that of all words in its
+    windows, of which the first begins at ``start`` and ``more`` follow.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, words, firsts in texts_in_chunks(batch["text"].tolist()):
-                at = _selected(words, firsts)
-                text = np.searchsorted(firsts, at, "right") - 1
-                whole = at + opening <= firsts[text + 1]
-                at, text = at[whole], text[whole]
+                place, start, last = _places(words, firsts, n)
+                text = np.searchsorted(firsts, start, "right") - 1
+                around = mixed(stretch_hashes(words, start, last + n) + (place - start).astype(np.uint64))
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].to_numpy()[part][text], "key": window_hashes(words, opening, at).view(np.int64),
-                    "at": at - firsts[text],
+                    "doc_id": batch["doc_id"].to_numpy()[part][text], "key": window_hashes(words, opening, place).view(np.int64),
+                    "around": around.view(np.int64), "start": start - firsts[text], "more": last - start,
                 })
 
-    return docs.mapInPandas(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, at long")
-
+    return docs.mapInPandas(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, around long, start long, more long")
 
-def _with_sides(docs: DataFrame, opening: int, side: int) -> DataFrame:
-    """The suffixes at ``places`` with the ``side`` words before (nearest first) and after their opening."""
 
-    def rows(table: np.ndarray) -> list[bytes]:
-        data, width = table.tobytes(), 4 * side
-        return [data[i : i + width] for i in range(0, len(data), width)]
+def _windows(docs: DataFrame, n: int) -> DataFrame:
+    """(doc_id, key, start) for the windows in ``runs``, each ``AMONG`` times its first start plus the number that follow."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, words, firsts in texts_in_chunks(batch["text"].tolist()):
-                places = batch["places"].tolist()[part]
-                text = np.repeat(np.arange(len(places)), [len(x) for x in places])
-                at = np.concatenate(places).astype(np.int64) + firsts[text]
-                whole = at + opening <= firsts[text + 1]  # rows that share an id may differ in length
-                at, text = at[whole], text[whole]
-                # Zeros around each text stand for no word; they never equal anything.
-                shift = side * np.repeat(np.arange(1, len(firsts)), np.diff(firsts))
-                short = np.zeros(len(words) + side * len(firsts), "<u4")
-                short[np.arange(len(words)) + shift] = (words >> np.uint64(32)).astype("<u4") | np.uint32(1)
-                sides, inside = np.lib.stride_tricks.sliding_window_view(short, side), at + side * (text + 1)
+                runs = batch["runs"].tolist()[part]
+                text = np.repeat(np.arange(len(runs)), [len(x) for x in runs])
+                start, more = np.divmod(np.concatenate(runs).astype(np.int64), AMONG)
+                text, start = np.repeat(text, more + 1), np.repeat(start - np.cumsum(more + 1) + more + 1, more + 1)
+                start += np.arange(len(start))
+                whole = start + firsts[text] + n <= firsts[text + 1]  # rows that share an id may differ in length
+                text, start = text[whole], start[whole]
                 yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].to_numpy()[part][text], "key": window_hashes(words, opening, at).view(np.int64),
-                    "at": at - firsts[text], "before": rows(sides[inside - side][:, ::-1]), "after": rows(sides[inside + opening]),
+                    "doc_id": batch["doc_id"].to_numpy()[part][text],
+                    "key": window_hashes(words, n, start + firsts[text]).view(np.int64), "start": start,
                 })
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(cut, f"doc_id {kind}, key long, at long, before binary, after binary")
-
-
-def _neighbours(suffixes: DataFrame, opening: int, side: int, min_words: int) -> DataFrame:
-    """Matches of each suffix with the next one of its partition, and the partition's first
-    and last suffix (``edge``), whose neighbours lie in others."""
-    kind = suffixes.schema["doc_id"].dataType.simpleString()
-    columns = ["doc_id", "key", "at", "before", "after"]
-
-    def reach(values: list[bytes]) -> np.ndarray:
-        """How many words each row shares with the next from the start on."""
-        table = np.frombuffer(b"".join(values), "<u4").reshape(-1, side)
-        return np.cumprod((table[1:] == table[:-1]) & (table[1:] != 0), axis=1).sum(axis=1)
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            batch = batch[columns]
-            if not len(batch):
-                continue
-            if last is None:
-                yield batch.iloc[:1].assign(edge=True)
-            rows = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            left, right = reach(list(rows["before"])), reach(list(rows["after"]))
-            key = rows["key"].to_numpy()
-            same = np.flatnonzero((key[1:] == key[:-1]) & (left + right + opening >= min_words))
-            for one, other in ((same, same + 1), (same + 1, same)):
-                at = rows["at"].to_numpy()[one]
-                yield pd.DataFrame({
-                    "doc_id": rows["doc_id"].to_numpy()[one], "start": at - left[same], "stop": at + opening + right[same],
-                    "other": rows["doc_id"].to_numpy()[other], "edge": False,
-                })
-            last = rows.iloc[-1:]
-        if last is not None:
-            yield last.assign(edge=True)
-
-    schema = f"doc_id {kind}, key long, at long, before binary, after binary, start long, stop long, other {kind}, edge boolean"
-    names = [part.split()[0] for part in schema.split(", ")]
-    return suffixes.select(columns).mapInPandas(lambda b: (x.reindex(columns=names) for x in compare(b)), schema)
+    return docs.mapInPandas(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, start long")
 
 
 def find_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that also stand in another document.
 
     Returns ``doc_id``, ``start_word``, ``end_word`` (exclusive) and ``first_doc_id``, the
-    smallest id met with the passage, which may be the document's own: that copy is the
-    one to keep.  Words are parted by white space and compared exactly.  Texts that are
-    NULL, empty or shorter have no passages; rows without an id are left out; rows with
-    the same id count as one document; columns besides the two are ignored.
+    smallest id of all documents that share ``min_words`` words or more of the passage, which
+    may be the document's own: that copy is the one to keep.  Passages that touch are one row,
+    with the smallest id of all of them.  Words are parted by white space and compared exactly.
+    Texts that are NULL, empty or shorter have no passages; rows without an id are left out;
+    rows with the same id count as one document; columns besides the two are ignored.
     """
     folder = job_dir(docs.sparkSession, "repeats")
 
@@ -147,28 +102,29 @@ def find_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return docs.sparkSession.read.parquet(f"{folder}/{name}")
 
-    side = AMONG - 1
-    opening = min_words - side
+    def shared(rows: DataFrame, name: str, *more: Column) -> DataFrame:
+        """The keys that several documents have.  Written before a join, which can then split a key that many share."""
+        keys = rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *more)
+        return written(keys.where("first <> last").drop("last"), name)
+
+    opening = min_words - AMONG + 1
     if opening < RANKED:
-        raise ValueError(f"min_words must be at least {RANKED + side}")
+        raise ValueError(f"min_words must be at least {RANKED + AMONG - 1}")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    kept = written(_openings(docs, opening), "openings")
-    # Written before the join, which can then split a key that many documents share.
-    shared = written(kept.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared")
-    places = kept.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    suffixes = written(_with_sides(docs.join(places, "doc_id"), opening, side), "suffixes")
-    # Ids and places come last in the order, so that one passage in many documents spreads over tasks.
-    matches = written(_neighbours(suffixes.orderBy("key", "before", "after", "doc_id", "at"), opening, side, min_words), "matches")
-    # Two rows a task, put in one partition so that the neighbours across tasks meet too.
-    edges = matches.where("edge").repartition(1).sortWithinPartitions("key", "before", "after", "doc_id", "at")
-    spans = matches.where("not edge").unionByName(_neighbours(edges, opening, side, min_words).where("not edge"))
-    spans = spans.where("doc_id <> other").groupBy("doc_id", "start", "stop").agg(F.min("other").alias("other"))
+    openings = written(_openings(docs, opening, min_words), "openings")
+    alike = (F.min("around") == F.max("around")).alias("alike")
+    places = written(openings.join(shared(openings, "shared_openings", alike), "key").drop("key", "around"), "places")
+    runs = places.where("not alike").groupBy("doc_id").agg(F.collect_set(F.col("start") * AMONG + F.col("more")).alias("runs"))
+    windows = written(_windows(docs.join(runs, "doc_id"), min_words), "windows")
+    spans = places.where("alike").select("doc_id", "start", (F.col("start") + F.col("more") + min_words).alias("stop"), "first").unionByName(
+        windows.join(shared(windows, "shared_windows"), "key").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), "first")
+    )
     before = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     apart = F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int")
     upto = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, 0)
     return (
         spans.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(upto))
         .groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start_word"), F.max("stop").alias("end_word"), F.least(F.min("other"), F.col("doc_id")).alias("first_doc_id"))
+        .agg(F.min("start").alias("start_word"), F.max("stop").alias("end_word"), F.min("first").alias("first_doc_id"))
         .drop("passage")
     )

@@ -35,7 +35,8 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _stretches(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of every stretch of ``values`` from a start to its end (exclusive)."""
     up, down = _power_tables(len(values))
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=total[1:])
@@ -49,14 +50,14 @@ def word_hashes(data: bytes, between: np.ndarray = SPACES) -> tuple[np.ndarray,
     inside[1:-1] = ~between[raw]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    return starts, ends, _stretches(raw + np.uint64(1), starts, ends)
+    return starts, ends, stretch_hashes(raw + np.uint64(1), starts, ends)
 
 
 def window_hashes(words: np.ndarray, n: int, at: np.ndarray | None = None) -> np.ndarray:
     """The hash of every window of ``n`` consecutive words, or of those that start ``at`` some places."""
     if at is None:
         at = np.arange(max(0, len(words) - n + 1))
-    return _stretches(words, at, at + n)
+    return stretch_hashes(words, at, at + n)
 
 
 def texts_in_chunks(texts: list[str | None], size: int = 1_000_000) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

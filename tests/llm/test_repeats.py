@@ -37,6 +37,26 @@ def test_passages_equal_those_of_all_windows(spark):
     assert {d: sorted(got[d]) for d, _ in docs} == _by_windows(docs, 50)
 
 
+def _covered(rows):
+    got = defaultdict(set)
+    for r in rows:
+        got[r.doc_id].update(range(r.start_word, r.end_word))
+    return {d: sorted(x) for d, x in got.items()}
+
+
+def test_a_passage_that_stands_several_times_in_a_document(spark):
+    rng = random.Random(3)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for i in range(0, 60, 3):
+        passage, paragraph = some(200), some(120)
+        copied = paragraph + some(130) + paragraph + some(150) + paragraph + some(120)
+        docs += [(i, some(30) + passage + some(40) + passage + some(20)), (i + 1, some(25) + passage + some(9) + copied), (i + 2, copied)]
+    docs = [(d, " ".join(words)) for d, words in docs]
+    got = _covered(find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert {d: got.get(d, []) for d, _ in docs} == _by_windows(docs, 50)
+
+
 def test_a_passage_in_every_document_and_odd_rows(spark):
     passage = " ".join(f"p{i}" for i in range(70))
     long = " ".join(f"x{i}" for i in range(50_000))
