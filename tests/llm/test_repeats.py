@@ -57,6 +57,17 @@ def test_a_passage_that_stands_several_times_in_a_document(spark):
     assert {d: got.get(d, []) for d, _ in docs} == _by_windows(docs, 50)
 
 
+def test_the_first_document_is_that_of_all_with_the_passage(spark):
+    rng = random.Random(5)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for group, n in enumerate((50, 51, 55, 60, 70, 90)):
+        passage = some(n)
+        docs += [(group * 1000 + i, " ".join(some(30) + passage + some(30))) for i in range(100)]
+    rows = find_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(5)).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in rows) == [(d, d // 1000 * 1000) for d, _ in docs]
+
+
 def test_a_passage_in_every_document_and_odd_rows(spark):
     passage = " ".join(f"p{i}" for i in range(70))
     long = " ".join(f"x{i}" for i in range(50_000))
