@@ -68,6 +68,18 @@ def test_the_first_document_is_that_of_all_with_the_passage(spark):
     assert sorted((r.doc_id, r.first_doc_id) for r in rows) == [(d, d // 1000 * 1000) for d, _ in docs]
 
 
+def test_partly_equal_passages_hide_no_whole_one(spark):
+    rng = random.Random(6)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    docs = []
+    for n in (50, 52, 55, 60, 64) * 6:
+        passage = some(n)
+        for part in [passage] * 3 + [passage[: rng.randrange(35, 50)] for _ in range(20)] + [passage[-rng.randrange(35, 50) :] for _ in range(20)]:
+            docs.append((len(docs), " ".join(some(20) + part + some(20))))
+    got = _covered(find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert {d: got.get(d, []) for d, _ in docs} == _by_windows(docs, 50)
+
+
 def test_a_passage_in_every_document_and_odd_rows(spark):
     passage = " ".join(f"p{i}" for i in range(70))
     long = " ".join(f"x{i}" for i in range(50_000))
