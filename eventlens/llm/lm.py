@@ -3,8 +3,8 @@
 Two character n-gram models of the same order, smoothing and vocabulary are counted: one
 over the target documents, one over the whole corpus.  A document's score is the mean, over
 its characters, of the loss under the corpus model less the loss under the target model.
-N-grams share a fixed number of hashed slots, which bounds the models however large the
-corpus is; each task sums its own counts before they are shuffled.
+Every n-gram has an exact count of its own, so the models grow with the corpus's distinct
+n-grams.  Only the longest ones are counted: they hold the shorter ones, and decide the loss.
 """
 
 from __future__ import annotations
@@ -16,53 +16,57 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.words import mixed
-
 ORDER = 5
-SLOTS = 1 << 20
 #: Weight of the next shorter n-gram's probability, in observations.
-BACKOFF = np.float32(4)
+BACKOFF = 4
+#: Stands before every text; UTF-8 never has this byte.
+START = b"\xff" * (ORDER - 1)
+
 
+def _grams(texts: list[str | None], size: int = 4_000_000) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The n-gram that ends at each byte of the lower-cased texts, as a number, in chunks of about ``size`` bytes.
 
-def _grams(text: str | None) -> list[np.ndarray]:
-    """For n from 1 to ``ORDER``, the slot of the n-gram that ends at each byte of the lower-cased text."""
-    raw = np.frombuffer((text or "").lower().encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint64)
-    code, out = np.zeros(len(raw), np.uint64), []
-    for n in range(ORDER):
-        # Earlier bytes join from the left; a text begins after a run of zeros.
-        code = code + (np.concatenate((np.zeros(min(n, len(raw)), np.uint64), raw[: max(0, len(raw) - n)])) + np.uint64(1)) * np.uint64(257**n)
-        out.append((mixed(code * np.uint64(2 * n + 3)) & np.uint64(SLOTS - 1)).astype(np.int64))
-    return out
+    Yields which texts a chunk holds, their n-grams in a row, and how many each text has.
+    """
+    first, chunk, length = 0, [], 0
+    for i, text in enumerate(texts, 1):
+        chunk.append((text or "").lower().encode("utf-8", "surrogatepass"))
+        length += len(chunk[-1])
+        if length >= size or i == len(texts):
+            raw = np.frombuffer(START + START.join(chunk), np.uint8)
+            code = np.zeros(len(raw) - len(START), np.int64)
+            for n in range(ORDER):
+                code = (code << 8) | raw[n : n + len(code)]
+            yield slice(first, i), code[raw[len(START) :] != START[0]], np.array([len(t) for t in chunk])
+            first, chunk, length = i, [], 0
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``slot``, ``corpus`` and ``target``: how often its n-grams occur in all texts and in those with ``is_target``."""
+    """``gram``, ``corpus`` and ``target``: how often it occurs in all texts and in those with ``is_target``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        corpus, target = np.zeros(SLOTS + 1, np.int64), np.zeros(SLOTS + 1, np.int64)
         for batch in batches:
-            for text, good in zip(batch["text"], batch["is_target"]):
-                grams = _grams(text)
-                seen = np.concatenate(grams)
-                for counts in (corpus, target) if good else (corpus,):
-                    np.add.at(counts, seen, 1)
-                    counts[SLOTS] += len(grams[0])  # all characters, in a slot of their own
-        slots = np.flatnonzero(corpus)
-        yield pd.DataFrame({"slot": slots, "corpus": corpus[slots], "target": target[slots]})
-
-    parts = docs.select("text", "is_target").mapInPandas(count, "slot long, corpus long, target long")
-    return parts.groupBy("slot").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
-
-
-def _loss(grams: list[np.ndarray], counts: np.ndarray) -> float:
-    """Mean bits per character."""
-    p, context = np.float32(1 / 256), counts[SLOTS]
-    for gram in grams:
-        seen = counts[gram]
-        p = np.minimum((seen + BACKOFF * p) / (context + BACKOFF), np.float32(1))  # colliding slots may exceed one
-        # The next order's context is this n-gram, one byte earlier.
-        context = np.concatenate((counts[SLOTS:], seen[:-1]))
-    return float(-np.log2(p).mean(dtype=np.float64))
+            good = batch["is_target"].eq(True).to_numpy(bool)
+            for part, grams, lengths in _grams(batch["text"].tolist()):
+                seen, n = np.unique(grams << 1 | np.repeat(good[part], lengths), return_counts=True)
+                yield pd.DataFrame({"gram": seen >> 1, "corpus": n, "target": n * (seen & 1)})
+
+    parts = docs.select("text", "is_target").mapInPandas(count, "gram long, corpus long, target long")
+    return parts.groupBy("gram").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+
+
+def _losses(grams: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
+    """Bits that the last byte of each n-gram takes under each model, given as the n-grams' counts."""
+
+    def alike(keys: np.ndarray) -> list[np.ndarray]:
+        group = np.unique(keys, return_inverse=True)[1]
+        return [np.bincount(group, counts)[group] for counts in models]
+
+    p = [1 / 256] * len(models)
+    for n in range(1, ORDER + 1):
+        ending = grams & ((1 << 8 * n) - 1)
+        p = [(seen + BACKOFF * q) / (among + BACKOFF) for q, seen, among in zip(p, alike(ending), alike(ending >> 8))]
+    return -np.log2(np.stack(p, axis=1)).astype(np.float32)
 
 
 def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -70,27 +74,27 @@ def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     ``target_ids`` has the ``doc_id`` of the good documents.  Higher scores read more like
     them.  Empty and NULL texts have no losses and no score.  Every row is scored and
-    counted, repeated or not; other columns are ignored.  At most ``SLOTS`` + 1 counts of each
-    model, 24 MB in all, pass through Spark's driver.
+    counted, repeated or not; other columns are ignored.  The counts of all distinct n-grams,
+    24 bytes each, pass through Spark's driver, and every task reads their losses, 16 bytes each.
     """
     texts = docs.select("doc_id", "text")
     known = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
     # The ids grow with the corpus, so they are never sent whole to every task.
-    table = count_ngrams(texts.join(known.hint("merge"), "doc_id", "left")).toPandas()
-    model = np.zeros((2, SLOTS + 1), np.float32)
-    model[:, table["slot"]] = table[["corpus", "target"]].to_numpy().T
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    table = count_ngrams(texts.join(known.hint("merge"), "doc_id", "left")).toArrow()
+    grams, *models = (table[c].to_numpy() for c in ("gram", "corpus", "target"))
+    order = np.argsort(grams)
+    shared = docs.sparkSession.sparkContext.broadcast((grams[order], _losses(grams, models)[order]))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        corpus, target = shared.value
+        known, losses = shared.value
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                grams = _grams(text)
-                losses = [_loss(grams, m) for m in (corpus, target)] if len(grams[0]) else [None, None]
-                rows.append((doc_id, len(grams[0]), *losses))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "corpus_loss", "target_loss"])
+            for part, grams, lengths in _grams(batch["text"].tolist()):
+                total = np.zeros((len(grams) + 1, 2))
+                np.cumsum(losses[np.searchsorted(known, grams)], axis=0, dtype=np.float64, out=total[1:])
+                ends = np.cumsum(lengths)
+                mean = (total[ends] - total[ends - lengths]) / np.where(lengths, lengths, np.nan)[:, None]
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part], "n_bytes": lengths, "corpus_loss": mean[:, 0], "target_loss": mean[:, 1]})
 
     scored = texts.mapInPandas(score, f"doc_id {kind}, n_bytes long, corpus_loss double, target_loss double")
     return scored.withColumn("score", F.col("corpus_loss") - F.col("target_loss"))
