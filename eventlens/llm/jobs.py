@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import contamination, licenses, lm, packing, pii, quality, repeats, simhash, warc
+from eventlens.llm import contamination, licenses, lm, packing, pii, quality, repeats, simhash, substrings, warc
 from eventlens.sources.storage import job_dir
 
 
@@ -76,6 +76,12 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeats.find_repeats(_table(spark, base_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document keeps without passages of 20 words that stand earlier, as a digest."""
+    kept = substrings.remove_repeated(_table(spark, base_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def likeness_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's likeness to those labelled good and not toxic."""
     good = _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0")

@@ -60,18 +60,22 @@ def window_hashes(words: np.ndarray, n: int, at: np.ndarray | None = None) -> np
     return stretch_hashes(words, at, at + n)
 
 
-def texts_in_chunks(texts: list[str | None], size: int = 1_000_000) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def texts_in_chunks(
+    texts: list[str | None], size: int = 1_000_000, *, between: np.ndarray = SPACES, lower: bool = False
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The word hashes of many short texts at once, in chunks of about ``size`` bytes.
 
     Yields which texts a chunk holds, all their words in a row, and the place of each
-    text's first word, with the number of words at the end.
+    text's first word, with the number of words at the end.  ``between`` marks separator
+    bytes, a line feed among them; ``lower`` makes A-Z small letters.
     """
     first, chunk, length = 0, [], 0
     for i, text in enumerate(texts, 1):
         chunk.append((text or "").encode("utf-8", "surrogatepass"))
         length += len(chunk[-1])
         if length >= size or i == len(texts):
-            begins, _, words = word_hashes(b"\n".join(chunk))
+            data = b"\n".join(chunk)
+            begins, _, words = word_hashes(data.lower() if lower else data, between)
             offsets = np.cumsum([0] + [len(t) + 1 for t in chunk])
             yield slice(first, i), words, np.searchsorted(begins, offsets)
             first, chunk, length = i, [], 0
