@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import contamination, licenses, lm, packing, pii, quality, repeats, simhash, substrings, warc
+from eventlens.llm import contamination, licenses, lm, packing, pii, quality, repeats, search, simhash, substrings, warc
 from eventlens.sources.storage import job_dir
 
 
@@ -76,6 +76,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeats.find_repeats(_table(spark, base_dir, "documents"))
 
 
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents whose words fit each benchmark item best."""
+    return search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"), top=20)
+
+
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document keeps without passages of 20 words that stand earlier, as a digest."""
     kept = substrings.remove_repeated(_table(spark, base_dir, "documents"), window=20)
