@@ -89,20 +89,39 @@ def _counters(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("text").mapInPandas(sketch, "slot int, times byte")
 
 
+def _first(text: np.ndarray, *hashes: np.ndarray) -> np.ndarray:
+    """True for the first of the equal hashes in each text."""
+    order = np.lexsort((*hashes, text))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for column in (text, *hashes):
+        new[1:] |= np.diff(column[order]) != 0
+    first = np.zeros(len(order), bool)
+    first[order] = new
+    return first
+
+
+def _owned(ids: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """A hash of words in a certain document."""
+    return mixed(pd.util.hash_array(ids) ^ around.view(np.uint64))
+
+
 def _rows(docs: DataFrame, columns: str, cut: Callable[..., dict], window: int) -> DataFrame:
     """What ``cut`` makes of the places in each chunk of texts, with the ``doc_id`` and words counted from the text's first.
 
-    ``cut`` takes all words, and the places' hashes, words, first and last windows; it returns columns,
-    of which ``start`` is a word that belongs to the text.
+    ``cut`` takes all words, the ``doc_id`` and text of each place, and what ``_places`` returns.  Of
+    the columns that it returns, ``start`` is a word that belongs to the text.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, words, firsts in texts_in_chunks(batch["text"].tolist()):
-                rows = cut(words, *_places(words, firsts, window))
-                text = np.searchsorted(firsts, rows["start"], "right") - 1
-                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[part][text], **rows, "start": rows["start"] - firsts[text]})
+                keys, place, first, last = _places(words, firsts, window)
+                ids, text_of = batch["doc_id"].to_numpy()[part], lambda start: np.searchsorted(firsts, start, "right") - 1
+                rows = cut(words, ids, text_of, keys, place, first, last)
+                text = text_of(rows["start"])
+                yield pd.DataFrame({"doc_id": ids[text], **rows, "start": rows["start"] - firsts[text]})
 
     return docs.mapInPandas(run, f"doc_id {kind}, start int, {columns}")
 
@@ -142,37 +161,47 @@ def remove_repeated(docs: DataFrame, *, window: int = 20) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     def later(rows: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, DataFrame]:
-        """The groups of equal rows, and the rows that are not the first of theirs."""
-        at = F.struct("doc_id", "start")
-        groups = written(rows.groupBy(*keys).agg(F.min(at).alias("first"), F.count("*").alias("times")), name)
-        return groups, rows.join(groups.where("times > 1"), keys).where(at > F.col("first"))
+        """The groups of equal rows with their smallest document, and the rows of all others."""
+        groups = rows.where("first").groupBy(*keys).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+        groups = written(groups, name)
+        copies = rows.where("first").join(groups.where("owner < last"), keys).where(F.col("doc_id") > F.col("owner"))
+        return groups, copies.select(rows.columns).unionByName(rows.where("not first"))
 
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     often = _counters(docs, window).groupBy("slot").agg(F.sum("times").alias("times")).where("times > 1")
     repeated = spark.sparkContext.broadcast(bit_array(often, COUNTER_BITS + 1))
 
-    def places(words: np.ndarray, keys: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> dict:
+    def places(words, ids, text_of, keys, place, first, last) -> dict:
         keep = _seen(repeated.value, keys)
         keys, place, first, last = keys[keep], place[keep], first[keep], last[keep]
         around = mixed(stretch_hashes(words, first, last + window) + (place - first).astype(np.uint64))
-        return {"start": first, "more": last - first, "key": keys.view(np.int64), "around": around.view(np.int64)}
+        return {
+            "start": first, "more": last - first, "key": keys.view(np.int64), "around": around.view(np.int64),
+            "first": _first(text_of(first), around),
+        }
 
-    found = written(_rows(docs, "more int, key long, around long", places, window), "places")
+    found = written(_rows(docs, "more int, key long, around long, first boolean", places, window), "places")
     groups, copies = later(found, ["key", "around"], "surroundings")
     spans = copies.select("doc_id", "start", (F.col("start") + F.col("more") + window).alias("stop"))
 
-    unlike = groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    # The same slot as that of a key in the first row of the sketch.
-    differing = spark.sparkContext.broadcast(bit_array(unlike.select(F.shiftrightunsigned("key", 64 - COUNTER_BITS).alias("slot")), COUNTER_BITS))
+    # Where the words around a place differ, those of one document each are compared window by window.
+    unlike = groups.join(groups.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key").select("owner", "around")
+    owned = unlike.mapInPandas(
+        lambda batches: (pd.DataFrame({"slot": slot(_owned(b["owner"].to_numpy(), b["around"].to_numpy()), COUNTER_BITS)}) for b in batches), "slot long"
+    )
+    differing = spark.sparkContext.broadcast(bit_array(owned, COUNTER_BITS))
 
-    def windows(words: np.ndarray, keys: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> dict:
-        keep = is_set(differing.value, slot(keys, COUNTER_BITS))
+    def windows(words, ids, text_of, keys, place, first, last) -> dict:
+        around = mixed(stretch_hashes(words, first, last + window) + (place - first).astype(np.uint64))
+        keep = np.flatnonzero(is_set(differing.value, slot(_owned(ids[text_of(first)], around), COUNTER_BITS)))
+        keep = keep[_first(text_of(first[keep]), around[keep])]
         first, n = first[keep], (last - first)[keep] + 1
         start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return {"start": start, "key": np.repeat(keys[keep], n).view(np.int64), "words": window_hashes(words, window, start).view(np.int64)}
+        hashes = window_hashes(words, window, start)
+        return {"start": start, "words": hashes.view(np.int64), "first": _first(text_of(start), hashes)}
 
-    single = written(_rows(docs, "key long, words long", windows, window), "windows")
-    spans = spans.unionByName(later(single, ["key", "words"], "firsts")[1].select("doc_id", "start", (F.col("start") + window).alias("stop")))
+    single = written(_rows(docs, "words long, first boolean", windows, window), "windows")
+    spans = spans.unionByName(later(single, ["words"], "firsts")[1].select("doc_id", "start", (F.col("start") + window).alias("stop")))
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.join(spans, "doc_id", "left").mapInPandas(_without, f"doc_id {kind}, text string, n_words long, n_removed long")
