@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens import schemas
 from eventlens.plans import activity, audit, churn, identity, ingest, journeys, propensity, quality, registrations, templates
 from eventlens.sources import job_dir, read_events, read_local_templates, read_profiles, read_query_log
 from eventlens.sources import read_remote_templates, read_table, table_path
-from eventlens.sources.storage import ensure_checkpoint_dir, write_files
+from eventlens.sources.storage import ensure_checkpoint_dir, read_written, write_files
 from eventlens.streaming import streams
 
 # Clocks of the replay reports.
@@ -278,19 +279,13 @@ def query_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def visitor_last_activity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the activity table day by day, then run the last day again (which changes nothing).
-
-    Two folders take turns, so there are never more than two versions of the table.
-    """
+    """Build the activity table day by day, then run the first and the last day again (which changes nothing)."""
     root = job_dir(spark, "visitor_last_activity_merge")
     events = read_events(spark, base_dir)
-    days = list(enumerate(ingest.daily_batches(events, None)))
-    for i, day in days + days[-1:]:
-        before = f"{root}/{(i - 1) % 2}" if i else None
-        ingest.merge_activity_batch(spark, ingest.batch_of(events, day, None), before, f"{root}/{i % 2}")
-    if not days:
-        ingest.merge_activity_batch(spark, events.where("false"), None, f"{root}/1")
-    return ingest.read_activity_table(spark, f"{root}/{(len(days) - 1) % 2}")
+    days = ingest.daily_batches(events, None)
+    for day in [*days, *days[:1], *days[-1:]]:
+        ingest.merge_activity_batch(ingest.batch_of(events, day, None), day.isoformat(), root)
+    return ingest.read_activity_table(spark, root)
 
 
 # Query history
@@ -407,7 +402,7 @@ def event_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         spark, _event_stream(spark, base_dir), f"{out}/events", f"{out}/quarantine", f"{out}/checkpoint"
     ):
         streams.run_to_completion(q)
-    return spark.read.parquet(f"{out}/events").select(*ingest.EVENT_COLUMNS)
+    return read_written(spark, f"{out}/events", schemas.EXPERIENCE_EVENTS).select(*ingest.EVENT_COLUMNS)
 
 
 def daily_active_users_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -186,11 +186,15 @@ def visitor_activity_rows(events: DataFrame) -> DataFrame:
     ).where("ecid is not null and first_event_ts is not null")
 
 
-def fold_visitor_activity(rows: DataFrame) -> DataFrame:
-    """One activity row per visitor, from events and earlier activity rows alike."""
+def fold_visitor_activity(rows: DataFrame, counts: str = "events") -> DataFrame:
+    """One activity row per visitor, from events and earlier activity rows alike.
+
+    ``counts`` names the column that says how many events a row stands for: a number, which is
+    added up, or a list of numbers by batch, which is joined."""
+    total = F.sum(counts) if counts == "events" else F.flatten(F.collect_list(counts))
     return rows.groupBy("ecid").agg(
         F.min("first_event_ts").alias("first_event_ts"), F.max("last_event_ts").alias("last_event_ts"),
-        F.sum("events").alias("events"), F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
+        total.alias(counts), F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
         *(F.max(c).alias(c) for c in ("page_latest", "channel_latest", "device_latest")),
     )
 

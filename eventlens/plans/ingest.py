@@ -6,8 +6,8 @@ no partial output behind, and each is written to be rerun safely:
 
 * ``event_ingest`` and ``profile_snapshot_ingest`` overwrite their tables.
 * ``query_log_ingest`` appends only query ids the table lacks; of the table, which is
-  partitioned by submission date, it reads only the dates an export touches.
-* ``merge_activity_batch`` writes the activity table anew from the one before the batch.
+  partitioned by month of submission, it reads only the months an export touches.
+* ``merge_activity_batch`` replaces what the same batch has counted before.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from eventlens import schemas
 from eventlens.functions import clock
 from eventlens.functions.clock import utc_date
 from eventlens.plans.activity import fold_visitor_activity, visitor_activity_rows
+from eventlens.sources.keyed import read_keyed, upsert
 
 EVENT_COLUMNS = [f.name for f in schemas.EXPERIENCE_EVENTS.fields]
 
@@ -117,18 +118,18 @@ def query_log_ingest(spark: SparkSession, export: DataFrame, table_path: str) ->
     Rows sharing a query id are copies, so the merge only inserts ids the table lacks.
     Merging the same export again, or exports in another order, gives the same table.
     """
-    rows = (
-        export.select(*QUERY_LOG_COLUMNS)
-        .withColumn("submitted_date", utc_date(F.col("submitted_at")))
-        .dropDuplicates(["query_id"])
-    )
+    month = F.trunc(utc_date(F.col("submitted_at")), "month")
+    rows = export.select(*QUERY_LOG_COLUMNS).withColumn("submitted_month", month).dropDuplicates(["query_id"])
     if table_exists(spark, table_path):
-        # An export covers few dates; as literals they limit which folders of the log are read.
-        dates = [r[0] for r in export.select(utc_date(F.col("submitted_at"))).distinct().collect()]
-        current = spark.read.parquet(table_path).select("submitted_date", "query_id").where(F.col("submitted_date").isin(dates))
-        rows = rows.join(current, ["submitted_date", "query_id"], "left_anti")
-    # A date's rows meet in one task, or a few if they are many, so dates get few files.
-    write_table(rows.hint("rebalance", "submitted_date"), table_path, partition_by=["submitted_date"], mode="append")
+        # An export covers few months; as literals they limit which folders of the log are read.
+        months = [r[0] for r in export.select(month).distinct().collect()]
+        touched = F.col("submitted_month").isin([m for m in months if m])
+        if None in months:
+            touched |= F.col("submitted_month").isNull()
+        rows = rows.join(spark.read.parquet(table_path).where(touched).select("query_id"), "query_id", "left_anti")
+    # A month's rows meet in one task, or a few if they are many, so months get few files.
+    rows = rows.hint("rebalance", "submitted_month").sortWithinPartitions("submitted_month", "submitted_at")
+    write_table(rows, table_path, partition_by=["submitted_month"], mode="append")
     return read_query_log_table(spark, table_path)
 
 
@@ -136,26 +137,36 @@ def read_query_log_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*QUERY_LOG_COLUMNS)
 
 
-def merge_activity_batch(spark: SparkSession, batch: DataFrame, before: str | None, after: str) -> None:
-    """Upsert a batch of events into the per-visitor activity table.
+def merge_activity_batch(events: DataFrame, batch: str, root: str, *, buckets: int = 4) -> None:
+    """Upsert a batch of events into the per-visitor activity table at ``root``.
 
-    Reads the table as it was ``before`` the batch (None for the first one) and writes it as
-    it is ``after``.  So a batch that is run again writes the same table again and counts
-    nothing twice.  Events are summed up ahead of the only shuffle, whoever they belong to.
-    Active days are kept as dates, so late rows of an earlier day count that day once.
+    Each visitor's row keeps its number of events by ``batch``, so any batch that is run again
+    replaces what it counted before.  Active days are kept as dates, so late rows of an
+    earlier day count that day once.  Events are summed up ahead of the shuffle, whoever they
+    belong to, and only the buckets of the batch's visitors are rewritten.
     """
-    rows = visitor_activity_rows(batch)
-    if before is not None:
-        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(before))
-    write_table(fold_visitor_activity(rows), after)
+    count = F.array(F.struct(F.lit(batch).alias("batch"), F.col("events")))
+    changed = fold_visitor_activity(visitor_activity_rows(events)).withColumn("counts", count).drop("events")
+
+    def merge(current: DataFrame, changed: DataFrame) -> DataFrame:
+        others = F.filter("counts", lambda c: c["batch"] != batch)
+        return fold_visitor_activity(changed.unionByName(current.withColumn("counts", others)), "counts")
 
+    upsert(changed, root, "ecid", merge, buckets)
 
-def read_activity_table(spark: SparkSession, path: str) -> DataFrame:
+
+def read_activity_table(spark: SparkSession, root: str) -> DataFrame:
     """The activity table with one row per visitor."""
-    return spark.read.parquet(path).select(
-        "ecid", "first_event_ts", "last_event_ts", "events", F.size("dates").alias("active_days"),
-        F.col("page_latest.v").alias("last_page"), F.col("channel_latest.v").alias("last_channel"),
-        F.col("device_latest.v").alias("last_device"),
+    latest = "struct<t: timestamp, i: string, v: string>"
+    rows = read_keyed(
+        spark, root, "ecid string, first_event_ts timestamp, last_event_ts timestamp, dates array<date>, "
+        f"page_latest {latest}, channel_latest {latest}, device_latest {latest}, counts array<struct<batch: string, events: bigint>>",
+    )
+    return rows.select(
+        "ecid", "first_event_ts", "last_event_ts",
+        F.aggregate("counts.events", F.lit(0).cast("long"), lambda total, n: total + n).alias("events"),
+        F.size("dates").alias("active_days"), F.col("page_latest.v").alias("last_page"),
+        F.col("channel_latest.v").alias("last_channel"), F.col("device_latest.v").alias("last_device"),
     )
 
 

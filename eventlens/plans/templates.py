@@ -121,7 +121,8 @@ def pull_registry(remote: DataFrame) -> DataFrame:
 
 
 def template_content_diff(local: DataFrame, remote: DataFrame) -> DataFrame:
-    """(file, service template) pairs of one key whose normalised texts differ."""
+    """(file, service template) pairs of one key whose normalised texts differ; a service
+    template without a text always does."""
     l = local.select("sandbox", "name", "file_path", normalise_sql(F.col("sql")).alias("l_sql"))
     r = remote.select(
         F.col("sandbox").alias("r_sandbox"), F.col("name").alias("r_name"), "template_id",
@@ -129,7 +130,7 @@ def template_content_diff(local: DataFrame, remote: DataFrame) -> DataFrame:
     )
     on = l.sandbox.eqNullSafe(r.r_sandbox) & l.name.eqNullSafe(r.r_name)
     pairs = l.join(r, on)
-    return pairs.where(~F.col("l_sql").eqNullSafe(F.col("r_sql"))).select(
+    return pairs.where(F.col("r_sql").isNull() | ~F.col("l_sql").eqNullSafe(F.col("r_sql"))).select(
         "sandbox", "name", "file_path", "template_id",
         F.length("l_sql").alias("local_chars"), F.length("r_sql").alias("remote_chars"),
     )
@@ -213,7 +214,7 @@ r AS (SELECT sandbox, "name", template_id, {_normalised('sql')} AS t FROM remote
 SELECT l.sandbox, l."name", l.file_path, r.template_id, CAST(length(l.t) AS INTEGER) AS local_chars,
        CAST(length(r.t) AS INTEGER) AS remote_chars
 FROM l JOIN r ON l.sandbox IS NOT DISTINCT FROM r.sandbox AND l."name" IS NOT DISTINCT FROM r."name"
-WHERE l.t IS DISTINCT FROM r.t
+WHERE r.t IS NULL OR l.t IS DISTINCT FROM r.t
 """
 
 DUPLICATE_TEMPLATE_NAMES_SQL = f"""
@@ -257,8 +258,9 @@ def sandbox_promotion_diff(remote: DataFrame) -> DataFrame:
     ]
     counts = lines[0].unionByName(lines[1]).unionByName(lines[2]).groupBy("org", "name", "line").agg(*(F.sum(s).alias(s) for s in stages))
     pairs = [("dev", "stage"), ("stage", "prod"), ("dev", "prod")]
-    apart = counts.groupBy("org", "name").agg(*(F.sum(F.abs(F.col(a) - F.col(b))).alias(f"{a}_{b}") for a, b in pairs))
-    return copies.join(apart, ["org", "name"], "left").select(
+    apart = counts.groupBy(F.col("org").alias("of_org"), F.col("name").alias("of_name")).agg(*(F.sum(F.abs(F.col(a) - F.col(b))).alias(f"{a}_{b}") for a, b in pairs))
+    same = (F.col("org") == F.col("of_org")) & F.col("name").eqNullSafe(F.col("of_name"))
+    return copies.join(apart, same, "left").select(
         "org", "name", *(F.col(f"{s}.template_id").alias(f"{s}_id") for s in stages),
         *(F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.coalesce(f"{a}_{b}", F.lit(0))).cast("long").alias(f"{a}_{b}_lines") for a, b in pairs),
         F.coalesce(F.expr("dev.body = stage.body and stage.body = prod.body"), F.lit(False)).alias("in_sync"),

@@ -12,7 +12,9 @@ import uuid
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,6 +42,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def write_partitions(rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write a table by partitions, replacing exactly those that ``rows`` has rows for."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job has written; no rows if it had none to write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def write_files(rows: DataFrame, root: str) -> None:
     """Write each row's ``sql`` as a UTF-8 file at its ``file_path`` under ``root``.
 

@@ -27,8 +27,10 @@ from eventlens.functions.clock import utc_date
 from eventlens.functions.identity import ecid
 from eventlens.operators.latest import latest_struct
 from eventlens.plans.common import registration_columns, registrations
-from eventlens.plans.ingest import EVENT_COLUMNS, event_validity, table_exists
+from eventlens.plans.ingest import EVENT_COLUMNS, event_validity
 from eventlens.sources import table_path
+from eventlens.sources.keyed import read_keyed, upsert
+from eventlens.sources.storage import read_written, write_partitions
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
@@ -126,11 +128,6 @@ def query_log_audit_stream(
     )
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_by) -> None:
-    """Replace exactly the partitions ``df`` holds rows for."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
 DAU_KEYS = ["event_date", "device_type", "channel"]
 
 
@@ -160,7 +157,7 @@ def daily_active_users_stream(
         try:
             # A day's rows meet in a few files, however many tasks the batch has.
             part = F.pmod(F.xxhash64("ecid"), F.lit(files_per_day))
-            _dynamic_overwrite(partial.repartition("event_date", part), f"{root}/partials", ["event_date", "batch"])
+            write_partitions(partial.repartition("event_date", part), f"{root}/partials", ["event_date", "batch"])
             # Only the days this batch touched are listed and read (a handful of dates).
             touched = [r.event_date for r in partial.select("event_date").distinct().collect()]
         finally:
@@ -175,14 +172,20 @@ def daily_active_users_stream(
         result = per_visitor.groupBy(*DAU_KEYS).agg(
             F.count(F.lit(1)).alias("unique_users"), F.sum("n").cast("bigint").alias("total_events")
         )
-        _dynamic_overwrite(result.repartition("event_date"), f"{root}/daily", ["event_date"])
+        write_partitions(result.repartition("event_date"), f"{root}/daily", ["event_date"])
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def read_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/daily").select(*DAU_KEYS, "unique_users", "total_events")
+    schema = "event_date date, device_type string, channel string, unique_users long, total_events long"
+    return read_written(spark, f"{root}/daily", schema).select(*DAU_KEYS, "unique_users", "total_events")
+
+
+def replace_rows(key: str):
+    """A merge in which the rows of a batch take the place of those with the same ``key``."""
+    return lambda current, changed: changed.unionByName(current.join(changed.select(key).distinct(), key, "left_anti"))
 
 
 def visitor_last_seen_stream(
@@ -194,8 +197,8 @@ def visitor_last_seen_stream(
     A streaming aggregation keeps one state row per visitor, ordered by event time, so a late
     row never overrides a later one.  Every micro-batch emits the visitors it changed and
     upserts them into the table at ``root``, which always holds one row per visitor.  Only the
-    buckets of changed visitors are rewritten: use more ``buckets`` for more visitors.  A
-    batch that is run again replaces its own rows.
+    buckets of changed visitors are rewritten, and a stop midway leaves the table as it was
+    before the batch, which is then run again.
     """
     rows = events.select(
         ecid().alias("ecid"), "timestamp", "_id",
@@ -207,30 +210,16 @@ def visitor_last_seen_stream(
         F.max(latest_struct(F.col("page"))).getField("v").alias("last_page"),
         F.max(latest_struct(F.col("chan"))).getField("v").alias("last_channel"),
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", F.pmod(F.xxhash64("ecid"), F.lit(buckets)).cast("int")).persist()
-        try:
-            touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
-            merged = changed
-            if touched and table_exists(spark, root):
-                current = spark.read.parquet(root).where(F.col("bucket").isin(touched))
-                merged = changed.unionByName(current.join(changed, "ecid", "left_anti"))
-            if touched:
-                _dynamic_overwrite(merged.repartition("bucket"), root, ["bucket"])
-        finally:
-            changed.unpersist()
-
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
-        state.writeStream.outputMode("update").foreachBatch(upsert)
+        state.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert(batch, root, "ecid", replace_rows("ecid"), buckets))
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
 
 def read_visitor_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """Current per-visitor table."""
-    return spark.read.parquet(root).select("ecid", "last_event_ts", "events", "last_page", "last_channel")
+    return read_keyed(spark, root, "ecid string, last_event_ts timestamp, events long, last_page string, last_channel string")
 
 
 DAILY_ACTIVE_USERS_STREAM_SQL = """

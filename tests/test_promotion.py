@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from eventlens.plans.templates import sandbox_promotion_diff
+from eventlens.plans.templates import sandbox_promotion_diff, template_content_diff
 from eventlens.sources.tables import read_remote_templates
 
 
@@ -41,3 +41,15 @@ def test_headers_blank_texts_and_order(spark):
     assert {tuple(r) for r in sandbox_promotion_diff(remote).collect()} == {
         ("o", "t", "1", "2", "3", 0, 0, 0, False), ("o", "u", "4", None, None, None, None, None, False)
     }
+
+
+def test_names_that_are_null_are_one_name(spark):
+    rows = [("o-dev", None, "1", "a\nb"), ("o-stage", None, "2", "a\nc"), ("o-prod", None, "3", "a\nc")]
+    remote = spark.createDataFrame(rows, "sandbox string, name string, template_id string, sql string").selectExpr("*", "cast(null as timestamp) updated_at")
+    assert [tuple(r) for r in sandbox_promotion_diff(remote).collect()] == [("o", None, "1", "2", "3", 2, 0, 2, False)]
+
+
+def test_a_service_template_without_text_always_differs(spark):
+    local = spark.createDataFrame([("s", "a", "f1", None), ("s", "b", "f2", "x"), ("s", "c", "f3", "x")], "sandbox string, name string, file_path string, sql string")
+    remote = spark.createDataFrame([("s", "a", "1", None), ("s", "b", "2", None), ("s", "c", "3", "x ")], "sandbox string, name string, template_id string, sql string")
+    assert sorted(r.name for r in template_content_diff(local, remote).collect()) == ["a", "b"]

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from eventlens import jobs
 from eventlens.functions.identity import ecid
 from eventlens.plans import activity, audit, churn, ingest, propensity
 from eventlens.sources import read_events, read_query_log, table_path
@@ -102,15 +103,32 @@ def test_query_log_merge_is_order_independent_and_idempotent(spark, sf001):
     assert len(ta) == log.select("query_id").distinct().count()
 
 
+def test_a_logged_query_without_a_time_is_kept_once(spark, sf0001):
+    log = read_query_log(spark, sf0001).limit(20)
+    log = log.withColumn("submitted_at", F.when(F.col("state") != "SUCCESS", F.col("submitted_at")))
+    path = job_dir(spark, "test-qlog-null")
+    for part in (log.limit(5), log, log):
+        ingest.query_log_ingest(spark, part, path)
+    assert ingest.read_query_log_table(spark, path).count() == log.select("query_id").distinct().count()
+
+
+def test_streams_without_a_row_give_empty_tables(spark, sf0001):
+    empty = job_dir(spark, "test-empty")
+    read_events(spark, sf0001).where("false").write.parquet(f"{empty}/experience_events")
+    for job in (jobs.event_ingest_stream, jobs.daily_active_users_stream, jobs.visitor_last_seen_stream, jobs.registration_attribution_stream):
+        assert job(spark, empty).count() == 0
+
+
 def test_activity_merge_counts_each_batch_once(spark, sf0001):
     ev = read_events(spark, sf0001)
     root = job_dir(spark, "test-merge")
+    assert ingest.read_activity_table(spark, root).count() == 0
     # The second batch brings late rows of the first one's days; the third is empty.
     late = F.pmod(F.xxhash64("_id"), F.lit(3)) == 0
     batches = [ev.where(~late), ev.where(late), ev.where("false")]
-    for i in (0, 1, 1, 2, 1, 2):
-        ingest.merge_activity_batch(spark, batches[i], f"{root}/{i - 1}" if i else None, f"{root}/{i}")
-    merged = rows_of(ingest.read_activity_table(spark, f"{root}/2").collect())
+    for i in (0, 1, 1, 2, 0, 1, 0):
+        ingest.merge_activity_batch(batches[i], f"batch {i}", root)
+    merged = rows_of(ingest.read_activity_table(spark, root).collect())
     assert multiset_diff(merged, rows_of(activity.visitor_last_activity(ev, "2100-01-01").collect())) == ([], [])
 
 
@@ -166,7 +184,7 @@ def test_streams_survive_restart_without_loss_or_doubling(spark, sf0001):
     assert multiset_diff(dau, rows_of(exact.collect())) == ([], [])
     seen = streams.read_visitor_last_seen(spark, f"{out}/seen")
     assert seen.count() == seen.select("ecid").distinct().count()
-    assert len(spark.read.parquet(f"{out}/seen").inputFiles()) <= 16
+    assert len(seen.inputFiles()) <= 16
     assert seen.agg(F.sum("events")).first()[0] == full.where(
         F.col("timestamp").isNotNull() & ecid().isNotNull()
     ).count()
