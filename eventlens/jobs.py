@@ -19,7 +19,7 @@ from eventlens.plans import activity, audit, churn, identity, ingest, journeys,
 from eventlens.sources import job_dir, read_events, read_local_templates, read_profiles, read_query_log
 from eventlens.sources import read_remote_templates, read_table, table_path
 from eventlens.sources.storage import ensure_checkpoint_dir, read_written, write_files
-from eventlens.streaming import streams
+from eventlens.streaming import reminders, streams
 
 # Clocks of the replay reports.
 REGISTRATION_REPLAY_AS_OF = dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc)
@@ -59,6 +59,16 @@ def campaign_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     return registrations.campaign_registrations(read_events(spark, base_dir))
 
 
+def registrations_with_profile_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each registration with the customer profile in force at that moment."""
+    return registrations.registrations_with_profile_as_of(read_events(spark, base_dir), read_profiles(spark, base_dir))
+
+
+def registration_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations and registrants by channel, country and device, with all subtotals."""
+    return registrations.registration_cube(read_events(spark, base_dir))
+
+
 # Visitor journeys
 def visitor_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits, cut after 30 idle minutes, with length, entry and exit page and channel."""
@@ -70,6 +80,11 @@ def campaign_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return journeys.campaign_touch_attribution(read_events(spark, base_dir))
 
 
+def markov_campaign_credit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations that would be lost without each campaign."""
+    return journeys.markov_campaign_credit(read_events(spark, base_dir))
+
+
 def registration_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each weekly registration cohort that is active in the weeks after."""
     return journeys.registration_cohort_retention(read_events(spark, base_dir))
@@ -159,6 +174,11 @@ def churn_propensity(spark: SparkSession, base_dir: str) -> DataFrame:
     return propensity.churn_propensity(read_events(spark, base_dir), f"{out}/model", f"{out}/scores")
 
 
+def visitor_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of visitors still active n weeks after their first event."""
+    return churn.visitor_survival(read_events(spark, base_dir))
+
+
 # Identity reports
 def identity_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the distinct visitor-to-customer link table of the profile snapshot."""
@@ -245,6 +265,11 @@ def identity_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.identity_coverage(read_events(spark, base_dir))
 
 
+def volume_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose events per channel depart from what is usual for the weekday."""
+    return quality.volume_anomalies(read_events(spark, base_dir))
+
+
 def flatten_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write and return the wide flat event table, partitioned by year."""
     path = f"{job_dir(spark, 'flatten_events')}/flat"
@@ -309,6 +334,18 @@ def scan_cost_by_partition_filter(spark: SparkSession, base_dir: str) -> DataFra
     return audit.scan_cost_by_partition_filter(read_query_log(spark, base_dir))
 
 
+def query_time_sketches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write a run-time summary per sandbox and day, and answer the last 7, 30 and 90 days from these."""
+    path = f"{job_dir(spark, 'query_time_sketches')}/summaries"
+    ingest.write_table(audit.run_time_summaries(read_query_log(spark, base_dir)), path)
+    return audit.run_time_percentiles(spark.read.parquet(path))
+
+
+def template_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs, failures and median run time of templates before and after their last update."""
+    return audit.template_change_impact(read_query_log(spark, base_dir), read_remote_templates(spark, base_dir))
+
+
 def template_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs, failures, last run and submitters per service template."""
     return audit.template_usage(read_remote_templates(spark, base_dir), read_query_log(spark, base_dir))
@@ -433,6 +470,16 @@ def visitor_last_seen_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.read_visitor_last_seen(spark, f"{out}/table")
 
 
+def abandoned_registrations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find registrations that were started and not completed within 30 minutes, from two streams."""
+    out = job_dir(spark, "abandoned_registrations_stream")
+    forms = streams.read_table_stream(spark, base_dir, "form_interactions")
+    streams.run_to_completion(
+        reminders.abandoned_registrations_stream(forms, _event_stream(spark, base_dir), f"{out}/table", f"{out}/checkpoint")
+    )
+    return reminders.read_abandoned_registrations(spark, f"{out}/table")
+
+
 def query_log_audit_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append audit findings of arriving query-log rows, once per query and rule."""
     out = job_dir(spark, "query_log_audit_stream")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions import rules
+from eventlens.functions import clock, rules
 from eventlens.functions.clock import utc_date
 from eventlens.functions.querytext import query_shape, statements, whole_word
 
@@ -245,3 +245,62 @@ def template_candidates(query_log: DataFrame, remote_templates: DataFrame) -> Da
     ).where("queries > 1")
     saved = remote_templates.groupBy(query_shape(F.col("sql")).alias("shape")).agg(F.count(F.lit(1)).alias("templates"))
     return repeated.join(saved, "shape", "left").withColumn("templates", F.coalesce("templates", F.lit(0)).cast("long"))
+
+
+def run_time_summaries(query_log: DataFrame) -> DataFrame:
+    """One row per sandbox and UTC day: the number of queries with a run time, and a sketch of these times.
+
+    Sketches have a fixed size and can be merged, so any range of days has its percentiles
+    without the log.
+    """
+    runs = _distinct_queries(query_log, "sandbox", "submitted_at", "duration_ms").where("duration_ms is not null")
+    return runs.groupBy("sandbox", utc_date(F.col("submitted_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("queries"), F.kll_sketch_agg_bigint("duration_ms").alias("sketch")
+    )
+
+
+def run_time_percentiles(summaries: DataFrame, as_of=None, ranges: tuple[int, ...] = (7, 30, 90)) -> DataFrame:
+    """Queries and approximate median and 95th percentile of their run time per sandbox, for the last days of each range."""
+    today = F.lit(clock.instant(as_of).date())
+    age = F.datediff(today, F.col("day"))
+    days = F.explode(F.filter(F.array(*map(F.lit, ranges)), lambda n: n >= age)).alias("days")
+    merged = summaries.where(age > 0).select("*", days).groupBy("sandbox", "days").agg(
+        F.sum("queries").alias("queries"), F.kll_merge_agg_bigint("sketch").alias("sketch")
+    )
+    return merged.select(
+        "sandbox", "days", "queries",
+        *(F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).alias(name) for name, q in (("p50_ms", 0.5), ("p95_ms", 0.95))),
+    )
+
+
+def template_change_impact(query_log: DataFrame, remote_templates: DataFrame) -> DataFrame:
+    """Runs, failures and median run time of each template before and after its last update.
+
+    Only templates with runs on both sides are listed.  The median is that of successful runs.
+    Equal run times are counted before the shuffle, so a template that a scheduler runs all day
+    sends few rows.
+    """
+    catalog = remote_templates.where("updated_at is not null").select("template_id", F.col("sandbox").alias("of_sandbox"), "name", "updated_at")
+    runs = _distinct_queries(query_log, "template_id", "submitted_at", "state", "duration_ms").join(catalog, "template_id")
+    before = F.coalesce(F.col("submitted_at") < F.col("updated_at"), F.lit(False))
+    sides = {"before": before, "after": ~before}
+    failed, time = F.col("state") == "FAILED", F.when(F.col("state") == "SUCCESS", F.col("duration_ms"))
+    return runs.groupBy("template_id", F.col("of_sandbox").alias("sandbox"), "name", "updated_at").agg(
+        *(F.count_if(side).alias(f"runs_{name}") for name, side in sides.items()),
+        *(F.count_if(side & failed).alias(f"failed_{name}") for name, side in sides.items()),
+        *(F.percentile(F.when(side, time), 0.5).alias(f"median_ms_{name}") for name, side in sides.items()),
+    ).where("runs_before > 0 and runs_after > 0")
+
+
+TEMPLATE_CHANGE_IMPACT_SQL = """
+WITH q AS (SELECT DISTINCT query_id, template_id, submitted_at, state, duration_ms FROM query_log),
+r AS (
+  SELECT t.template_id, t.sandbox, t."name", t.updated_at, state, duration_ms, COALESCE(submitted_at < updated_at, FALSE) AS early
+  FROM q JOIN remote_templates t ON q.template_id = t.template_id WHERE updated_at IS NOT NULL
+)
+SELECT template_id, sandbox, "name", updated_at, COUNT(*) FILTER (WHERE early) AS runs_before, COUNT(*) FILTER (WHERE NOT early) AS runs_after,
+       COUNT(*) FILTER (WHERE early AND state = 'FAILED') AS failed_before, COUNT(*) FILTER (WHERE NOT early AND state = 'FAILED') AS failed_after,
+       median(duration_ms) FILTER (WHERE early AND state = 'SUCCESS') AS median_ms_before,
+       median(duration_ms) FILTER (WHERE NOT early AND state = 'SUCCESS') AS median_ms_after
+FROM r GROUP BY ALL HAVING runs_before > 0 AND runs_after > 0
+"""

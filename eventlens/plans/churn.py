@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import clock
@@ -221,3 +221,49 @@ SELECT f.*, CASE WHEN EXISTS (SELECT 1 FROM k WHERE k.ecid = f.ecid AND k.ts >=
                  THEN 1 ELSE 0 END AS returned
 FROM f
 """
+
+
+def visitor_survival(events: DataFrame, as_of=None, inactive_days: int = 60) -> DataFrame:
+    """Share of visitors still active n weeks after their first event (a Kaplan-Meier estimate).
+
+    A visitor has lapsed if its last event is more than ``inactive_days`` old.  One that has not
+    may grow older, so it counts among those at risk up to its age, but never as lost.
+    """
+    now = clock.instant(as_of)
+    seen = F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))
+    visitors = (
+        events.where(F.col("timestamp") <= F.lit(now)).groupBy(ecid().alias("ecid")).agg(
+            F.floor(seen / (7 * 86_400_000_000)).cast("int").alias("week"),
+            (F.max("timestamp") < F.lit(clock.minus_days(now, inactive_days))).alias("lapsed"),
+        ).where("ecid is not null")
+    )
+    ages = visitors.groupBy("week").agg(F.count_if("lapsed").alias("lapsed"), F.count_if(~F.col("lapsed")).alias("still_active"))
+    weeks = ages.agg(F.explode(F.sequence(F.lit(0), F.max("week"))).alias("week")).join(ages, "week", "left").na.fill(0)
+    # From here on there is one row a week, so a single task is enough.
+    from_here, until_here = (Window.partitionBy(F.lit(0)).orderBy("week").rowsBetween(*r) for r in ((0, Window.unboundedFollowing), (Window.unboundedPreceding, 0)))
+    weeks = weeks.withColumn("at_risk", F.sum(F.col("lapsed") + F.col("still_active")).over(from_here))
+    shares = F.collect_list(1 - F.col("lapsed") / F.col("at_risk")).over(until_here)
+    return weeks.select(
+        "week", "at_risk", "lapsed", "still_active", F.aggregate(shares, F.lit(1.0), lambda total, share: total * share).alias("survival")
+    )
+
+
+VISITOR_SURVIVAL_SQL = """
+WITH v AS (
+  SELECT identityMap['ECID'][1].id AS ecid, epoch_us(MIN("timestamp")) AS a, epoch_us(MAX("timestamp")) AS b
+  FROM experience_events WHERE "timestamp" <= TIMESTAMPTZ '2024-01-31 00:00:00+00' GROUP BY 1
+), k AS (
+  SELECT CAST((b - a) // (7 * 86400000000) AS INTEGER) AS week,
+         b < epoch_us(TIMESTAMPTZ '2024-01-31 00:00:00+00' - INTERVAL 60 DAY) AS gone
+  FROM v WHERE ecid IS NOT NULL
+), w AS (SELECT CAST(UNNEST(range((SELECT MAX(week) + 1 FROM k))) AS INTEGER) AS week),
+c AS (
+  SELECT w.week, (SELECT COUNT(*) FROM k WHERE k.week >= w.week) AS at_risk,
+         (SELECT COUNT(*) FROM k WHERE k.week = w.week AND gone) AS lapsed,
+         (SELECT COUNT(*) FROM k WHERE k.week = w.week AND NOT gone) AS still_active
+  FROM w
+)
+SELECT week, at_risk, lapsed, still_active,
+       (SELECT product(1 - d.lapsed / d.at_risk) FROM c d WHERE d.week <= c.week) AS survival
+FROM c
+"""

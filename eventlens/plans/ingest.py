@@ -152,7 +152,7 @@ def merge_activity_batch(events: DataFrame, batch: str, root: str, *, buckets: i
         others = F.filter("counts", lambda c: c["batch"] != batch)
         return fold_visitor_activity(changed.unionByName(current.withColumn("counts", others)), "counts")
 
-    upsert(changed, root, "ecid", merge, buckets)
+    upsert(changed, root, ["ecid"], merge, buckets)
 
 
 def read_activity_table(spark: SparkSession, root: str) -> DataFrame:

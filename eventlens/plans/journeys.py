@@ -7,6 +7,10 @@ only these sums, whose number is bounded by the calendar, are put in order per v
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -145,3 +149,58 @@ def registration_funnel(interactions: DataFrame, events: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("viewed"), F.count("started_at").alias("started"),
         F.count_if(F.col("completed_at") >= F.col("started_at")).alias("completed"),
     )
+
+
+def _lost_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per campaign, the number of journeys that register only by way of it.
+
+    ``batches`` hold the steps' counts: from a campaign (NULL: the start) to another, or to the
+    end (NULL), ``registered`` or not.
+    """
+    steps = pd.concat(batches)
+    names = pd.Index(steps["step_to"].dropna().unique())
+    if not len(names):
+        return
+    # The start comes after the campaigns.
+    origin = np.where(steps["step_from"].isna(), len(names), names.get_indexer(steps["step_from"]))
+    inner = steps["step_to"].notna().to_numpy()
+    counts, done = np.zeros((len(names) + 1,) * 2), np.zeros(len(names) + 1)
+    np.add.at(counts, (origin[inner], names.get_indexer(steps["step_to"][inner])), steps["n"][inner])
+    np.add.at(done, origin[~inner], (steps["n"] * steps["registered"])[~inner])
+    total = np.bincount(origin, steps["n"], len(names) + 1)
+    # Expected visits to each place from each other one, until the journey ends.
+    visits = np.linalg.inv(np.eye(len(total)) - counts / total[:, None])
+    reached = visits[-1, :-1] / np.diag(visits)[:-1]
+    # Every journey makes one step from the start.
+    yield pd.DataFrame({"utm_campaign": names, "lost_registrations": total[-1] * reached * (visits @ (done / total))[:-1]})
+
+
+def markov_campaign_credit(events: DataFrame) -> DataFrame:
+    """Registrations that would be lost without each campaign, by a Markov chain of campaigns.
+
+    A journey is the order in which campaigns reach a visitor until its first registration, or
+    without one.  The next step is taken to depend on the last campaign only.  A campaign's
+    credit is the drop in registrations if every journey that reaches it were lost there.
+    Steps are counted within a visitor's days, and between them from each day's first and last
+    one.  The chain is solved in one task, whose memory grows with the square of the campaigns.
+    """
+    rows = _identified(events, F.col("_myorg.marketing.utmCampaign").alias("utm_campaign"))
+    registered = registrations(events).where("timestamp is not null").groupBy("ecid").agg(F.min("timestamp").alias("registered_at"))
+    touches = (
+        rows.where("utm_campaign is not null").distinct().join(registered, "ecid", "left")
+        .where("registered_at is null or timestamp <= registered_at").withColumn("day", utc_date(F.col("timestamp")))
+    )
+    in_day = Window.partitionBy("ecid", "day").orderBy("timestamp", "utm_campaign")
+    within = touches.select(F.lag("utm_campaign").over(in_day).alias("step_from"), F.col("utm_campaign").alias("step_to")).where("step_from is not null")
+    touch = F.struct("timestamp", "utm_campaign")
+    days = touches.groupBy("ecid", "day").agg(
+        F.min(touch).alias("first"), F.max(touch).alias("last"), F.count("registered_at").cast("boolean").alias("registered")
+    )
+    by_day = Window.partitionBy("ecid").orderBy("day")
+    days = days.select("*", F.lag("last").over(by_day).alias("before"), F.lead("day").over(by_day).isNull().alias("ends"))
+    between = days.select(F.col("before.utm_campaign").alias("step_from"), F.col("first.utm_campaign").alias("step_to"))
+    ends = days.where("ends").select(F.col("last.utm_campaign").alias("step_from"), F.lit(None).cast("string").alias("step_to"), "registered")
+    steps = within.unionByName(between).withColumn("registered", F.lit(False)).unionByName(ends).groupBy("step_from", "step_to", "registered").agg(F.count(F.lit(1)).alias("n"))
+    lost = steps.coalesce(1).mapInPandas(_lost_shares, "utm_campaign string, lost_registrations double")
+    visitors = touches.select("utm_campaign", "ecid").distinct().groupBy("utm_campaign").agg(F.count(F.lit(1)).alias("journeys"))
+    return visitors.join(lost, "utm_campaign")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import clock
@@ -175,3 +177,45 @@ SELECT _id, "timestamp" AS event_ts, CAST(timezone('UTC', "timestamp") AS DATE)
   _myorg.marketing.utmCampaign AS utm_campaign, _myorg.marketing.utmContent AS utm_content
 FROM experience_events
 """
+
+
+def volume_anomalies(events: DataFrame, as_of=None, weeks: int = 8, factor: float = 5.0) -> DataFrame:
+    """Days on which a channel delivered far more or fewer events than is usual for that weekday.
+
+    Usual is the median of the same weekday in the ``weeks`` before.  A day is far from it if it
+    differs by more than ``factor`` times the median distance of those days, which is taken as 1
+    at least.  Days without an event count as zero; a channel's first ``weeks`` weeks are not judged.
+    """
+    now = clock.instant(as_of)
+    yesterday = F.lit((now - dt.timedelta(microseconds=1)).date())
+    counts = (
+        events.where(F.col("timestamp") < F.lit(now))
+        .groupBy(F.col("channel.typeAtSource").alias("channel"), utc_date(F.col("timestamp")).alias("event_date")).agg(F.count(F.lit(1)).alias("events"))
+    )
+    days = counts.groupBy("channel").agg(F.explode(F.sequence(F.min("event_date"), yesterday)).alias("event_date"))
+    rows = days.unionByName(counts, allowMissingColumns=True).groupBy("channel", "event_date").agg(F.coalesce(F.max("events"), F.lit(0)).alias("events"))
+    # No day is missing, so the same weekday lies seven rows further up.
+    earlier = F.array(*(F.lag("events", 7 * n).over(Window.partitionBy("channel").orderBy("event_date")) for n in range(1, weeks + 1)))
+    median = lambda values: (F.sort_array(values)[(weeks - 1) // 2] + F.sort_array(values)[weeks // 2]) / F.lit(2.0)
+    judged = rows.withColumn("earlier", earlier).where(F.col("earlier")[weeks - 1].isNotNull()).withColumn("usual_events", median(F.col("earlier")))
+    distances = F.transform("earlier", lambda n: F.abs(n - F.col("usual_events")))
+    return judged.withColumn("spread", F.greatest(median(distances), F.lit(1.0))).where(
+        F.abs(F.col("events") - F.col("usual_events")) > factor * F.col("spread")
+    ).select("event_date", "channel", "events", "usual_events", "spread")
+
+
+VOLUME_ANOMALIES_SQL = """
+WITH c AS (
+  SELECT channel.typeAtSource AS channel, CAST(timezone('UTC', "timestamp") AS DATE) AS d, COUNT(*) AS n
+  FROM experience_events WHERE "timestamp" < TIMESTAMPTZ '2024-01-31 00:00:00+00' GROUP BY ALL
+), f AS (SELECT channel, MIN(d) AS lo FROM c GROUP BY channel),
+g AS (SELECT channel, lo, CAST(UNNEST(generate_series(lo, DATE '2024-01-30', INTERVAL 1 DAY)) AS DATE) AS d FROM f),
+a AS (SELECT g.channel, lo, g.d, COALESCE(n, 0) AS n FROM g LEFT JOIN c ON c.d = g.d AND c.channel IS NOT DISTINCT FROM g.channel),
+u AS (
+  SELECT a.d, a.channel, a.n, list(b.n) AS before FROM a JOIN a b
+  ON b.channel IS NOT DISTINCT FROM a.channel AND b.d < a.d AND a.d - b.d <= 56 AND (a.d - b.d) % 7 = 0
+  WHERE a.d - 56 >= a.lo GROUP BY ALL
+), m AS (SELECT *, list_median(before) AS usual FROM u),
+s AS (SELECT *, GREATEST(list_median(list_transform(before, lambda x: abs(x - usual))), 1) AS spread FROM m)
+SELECT d AS event_date, channel, n AS events, usual AS usual_events, spread FROM s WHERE abs(n - usual) > 5 * spread
+"""

@@ -47,7 +47,12 @@ def read_keyed(spark: SparkSession, root: str, schema: StructType | str) -> Data
     return _rows(spark, root, schema, _index(root)["places"])
 
 
-def upsert(changed: DataFrame, root: str, key: str, merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 16) -> None:
+def replace_rows(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge in which the rows of a batch take the place of those with the same ``keys``."""
+    return lambda current, changed: changed.unionByName(current.join(changed.select(keys).distinct(), keys, "left_anti"))
+
+
+def upsert(changed: DataFrame, root: str, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 16) -> None:
     """Merge a batch into the table at ``root``.
 
     ``merge`` takes the table's rows in the buckets concerned and the ``changed`` ones, both with
@@ -55,7 +60,7 @@ def upsert(changed: DataFrame, root: str, key: str, merge: Callable[[DataFrame,
     of ``buckets`` for a table: one task writes each, so use more for more rows.
     """
     spark = changed.sparkSession
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     changed = changed.persist()
     try:
         touched = [str(r[0]) for r in changed.select(bucket).distinct().collect()]

@@ -29,7 +29,7 @@ from eventlens.operators.latest import latest_struct
 from eventlens.plans.common import registration_columns, registrations
 from eventlens.plans.ingest import EVENT_COLUMNS, event_validity
 from eventlens.sources import table_path
-from eventlens.sources.keyed import read_keyed, upsert
+from eventlens.sources.keyed import read_keyed, replace_rows, upsert
 from eventlens.sources.storage import read_written, write_partitions
 
 
@@ -183,11 +183,6 @@ def read_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return read_written(spark, f"{root}/daily", schema).select(*DAU_KEYS, "unique_users", "total_events")
 
 
-def replace_rows(key: str):
-    """A merge in which the rows of a batch take the place of those with the same ``key``."""
-    return lambda current, changed: changed.unionByName(current.join(changed.select(key).distinct(), key, "left_anti"))
-
-
 def visitor_last_seen_stream(
     spark: SparkSession, events: DataFrame, root: str, checkpoint: str, *, buckets: int = 16,
     available_now: bool = True,
@@ -212,7 +207,7 @@ def visitor_last_seen_stream(
     )
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
-        state.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert(batch, root, "ecid", replace_rows("ecid"), buckets))
+        state.writeStream.outputMode("update").foreachBatch(lambda batch, _: upsert(batch, root, ["ecid"], replace_rows(["ecid"]), buckets))
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 

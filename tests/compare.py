@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("experience_events", "profile_snapshot_export", "query_log", "remote_templates", "local_templates")
+TABLES = ("experience_events", "form_interactions", "profile_snapshot_export", "query_log", "remote_templates", "local_templates")
 
 
 def _norm(v):

@@ -3,7 +3,7 @@
 import pytest
 
 from eventlens.sources import job_dir, keyed
-from eventlens.streaming.streams import replace_rows
+from eventlens.sources.keyed import replace_rows
 
 SCHEMA = "k string, n long"
 
@@ -19,10 +19,10 @@ def _batch(spark, rows):
 def test_a_batch_rewrites_only_its_buckets(spark):
     root = job_dir(spark, "test-keyed")
     assert _rows(spark, root) == []
-    keyed.upsert(_batch(spark, [(f"k{i}", 0) for i in range(100)]), root, "k", replace_rows("k"), 8)
+    keyed.upsert(_batch(spark, [(f"k{i}", 0) for i in range(100)]), root, ["k"], replace_rows(["k"]), 8)
     before = set(keyed.read_keyed(spark, root, SCHEMA).inputFiles())
-    keyed.upsert(_batch(spark, [("k5", 1)]), root, "k", replace_rows("k"), 8)
-    keyed.upsert(_batch(spark, []), root, "k", replace_rows("k"), 8)
+    keyed.upsert(_batch(spark, [("k5", 1)]), root, ["k"], replace_rows(["k"]), 8)
+    keyed.upsert(_batch(spark, []), root, ["k"], replace_rows(["k"]), 8)
     after = set(keyed.read_keyed(spark, root, SCHEMA).inputFiles())
     assert len(before) == len(after) == 8 and len(before & after) == 7
     assert _rows(spark, root) == sorted((f"k{i}", int(i == 5)) for i in range(100))
@@ -31,7 +31,7 @@ def test_a_batch_rewrites_only_its_buckets(spark):
 def test_a_stop_between_the_rows_and_the_index_loses_nothing(spark, monkeypatch):
     root = job_dir(spark, "test-keyed-stop")
     old, new = [(f"k{i}", 0) for i in range(50)], [(f"k{i}", 1) for i in range(40, 60)]
-    keyed.upsert(_batch(spark, old), root, "k", replace_rows("k"), 4)
+    keyed.upsert(_batch(spark, old), root, ["k"], replace_rows(["k"]), 4)
 
     def write_some_and_stop(rows, path, partition_by):
         write(rows.where("k < 'k45'"), path, partition_by)
@@ -40,16 +40,16 @@ def test_a_stop_between_the_rows_and_the_index_loses_nothing(spark, monkeypatch)
     write = keyed.write_partitions
     with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
         stopped.setattr(keyed, "write_partitions", write_some_and_stop)
-        keyed.upsert(_batch(spark, new), root, "k", replace_rows("k"), 4)
+        keyed.upsert(_batch(spark, new), root, ["k"], replace_rows(["k"]), 4)
     assert _rows(spark, root) == sorted(old)
     for _ in range(2):
-        keyed.upsert(_batch(spark, new), root, "k", replace_rows("k"), 4)
+        keyed.upsert(_batch(spark, new), root, ["k"], replace_rows(["k"]), 4)
         assert _rows(spark, root) == sorted(old[:40] + new)
 
 
 def test_a_cut_off_index_counts_for_nothing(spark):
     root = job_dir(spark, "test-keyed-index")
-    keyed.upsert(_batch(spark, [("a", 1)]), root, "k", replace_rows("k"))
+    keyed.upsert(_batch(spark, [("a", 1)]), root, ["k"], replace_rows(["k"]))
     with open(f"{root.removeprefix('file://')}/index-0.json", "w") as file:  # the one that the next batch writes
         file.write('{"version": 2, "pla')
     assert _rows(spark, root) == [("a", 1)]
