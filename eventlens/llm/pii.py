@@ -14,19 +14,21 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.sources.storage import ensure_checkpoint_dir
 
+#: Numbers with fewer digits than this are no candidates for a card.
+FEWEST_DIGITS = 12
 #: Kind and candidate pattern.  Possessive repeats and the looks behind keep the search linear:
 #: a run of characters is tried from its start, or from where the last match ended.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[ -]?[0-9])++",
+    "card": rf"[0-9](?:[ -]?[0-9]){{{FEWEST_DIGITS - 1},}}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_@.-])(?=[A-Za-z_-]{0,40}[0-9])(?=[0-9_-]{0,40}[A-Za-z])[A-Za-z0-9_-]{16,}+(?![@.])",
+    "secret": r"(?<![A-Za-z0-9_@.-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+(?![@.])",
 }
 #: A text without this can't hold a candidate of the kind.
 NEEDS = {"email": "@", "phone": "+"}
@@ -48,38 +50,59 @@ SHAPES = {
 CUES = "token|secret|password|passwd|pwd|key|mail|phone|tel|mobile|call|card|visa|account|ip|host|address"
 COUNTER_CUES = "version|isbn|issn|doi|commit|sha|md5|figure|table|page|section"
 VOTES = ("form", "shape", "cue", "edge")
-#: The model is only asked about numbers of at least this many digits.
-FEWEST_DIGITS = 12
-
-
-def _votes(kind: str) -> str:
-    before, after = "substring(text, greatest(at - 23, 1), least(at, 24))", "substring(text, at + length(m) + 1, 1)"
-    return f"""named_struct('kind', '{kind}', 'start', at, 'end', at + length(m), 'valid', {FORMS[kind]},
-        'form', if({FORMS[kind]}, 1, {0 if kind == "secret" else -1}), 'shape', if({SHAPES[kind]}, 1, -1),
-        'cue', case when lower({before}) rlike '({CUES})[^a-z]*$' then 1 when lower({before}) rlike '({COUNTER_CUES})[^a-z]*$' then -1 else 0 end,
-        'edge', if({before} rlike '[A-Za-z0-9_/=.-]$' or {after} rlike '[A-Za-z0-9_/=]', -1, 1))"""
+#: The kinds in the order in which they are masked: those that can hold another kind come first.
+MASKED = ("email", "phone", "secret", "ip", "card")
+#: Matches whose places are added up together.
+_BLOCK = 128
+
+
+#: A candidate ``m``, what is ``near`` it, and the labelers' votes.
+_CANDIDATE = """named_struct('kind', '{kind}', 'start', near.at, 'end', near.at + length(m), 'valid', {form},
+    'form', if({form}, 1, {no}), 'shape', if({shape}, 1, -1),
+    'cue', case when near.before rlike '(?i)({cues})[^a-z]*$' then 1 when near.before rlike '(?i)({counter_cues})[^a-z]*$' then -1 else 0 end,
+    'edge', if(near.before rlike '[A-Za-z0-9_/=.-]$' or near.after rlike '[A-Za-z0-9_/=]', -1, 1))"""
+#: The place of every match from the lengths of the matches and the gaps before them.  Each step of
+#: a running sum copies the sums so far, so they are made for blocks, and then within each block.
+_BLOCKS = f"transform(sequence(0, (size(x) - 1) div {_BLOCK}), block -> slice(x, block * {_BLOCK} + 1, {_BLOCK}))"
+_PLACES = f"""transform(array(zip_with(m, slice(gaps, 1, size(m)), (m, gap) -> named_struct('gap', length(gap), 'own', length(m)))), x ->
+    flatten(zip_with({_BLOCKS}, aggregate({_BLOCKS}, array(0), (starts, block) ->
+            array_append(starts, element_at(starts, -1) + aggregate(block, 0, (sum, x) -> sum + x.gap + x.own))),
+        (block, start) -> aggregate(coalesce(block, array()), named_struct('next', start, 'places', cast(array() as array<int>)),
+            (sum, x) -> named_struct('next', sum.next + x.gap + x.own, 'places', array_append(sum.places, sum.next + x.gap)),
+            sum -> sum.places))))[0]"""
+#: The 24 characters before a match and the one behind it, from the gaps and matches next to it.
+_BEFORE = "zip_with(slice(concat(array(''), m), 1, size(m)), slice(gaps, 1, size(m)), (last, gap) -> right(right(last, 24) || right(gap, 24), 24))"
+_AFTER = "zip_with(slice(gaps, 2, size(m)), slice(concat(slice(m, 2, size(m)), array('')), 1, size(m)), (gap, next) -> left(if(gap = '', next, gap), 1))"
+
+
+def _find(docs: DataFrame, kind: str) -> DataFrame:
+    """``docs`` with the candidates of a kind as ``found``, their texts as ``m`` and the ``gaps`` around them."""
+    pattern = PATTERNS[kind].replace("\\", "\\\\")
+    may = f"instr(text, '{NEEDS[kind]}') > 0" if kind in NEEDS else "text rlike '[0-9]'"
+    around = f"zip_with({_BEFORE}, {_AFTER}, (before, after) -> named_struct('before', before, 'after', after))"
+    near = f"zip_with({_PLACES}, {around}, (at, x) -> named_struct('at', at, 'before', x.before, 'after', x.after))"
+    candidate = _CANDIDATE.format(
+        kind=kind, form=FORMS[kind], no=0 if kind == "secret" else -1, shape=SHAPES[kind], cues=CUES, counter_cues=COUNTER_CUES
+    )
+    return (
+        docs.withColumn("m", F.expr(f"if({may}, regexp_extract_all(text, '{pattern}', 0), cast(array() as array<string>))"))
+        .withColumn("gaps", F.expr(f"if(size(m) > 0, split(text, '{pattern}', -1), array(text))"))
+        .withColumn("found", F.expr(f"zip_with(m, {near}, (m, near) -> {candidate})"))
+    )
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``found``: every candidate with its place and votes, by kind and place.
 
-    Places are characters from zero, ends exclusive.  A NULL text counts as empty.
+    Places are characters from zero, ends exclusive.  A NULL text counts as empty.  Numbers of
+    less than ``FEWEST_DIGITS`` digits are no candidates for a card.  The time grows with the
+    length of a text, and a little faster with its candidates.
     """
-    quoted = {kind: pattern.replace("\\", "\\\\") for kind, pattern in PATTERNS.items()}
-    whole = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    for kind, pattern in quoted.items():
-        may = f"instr(text, '{NEEDS[kind]}') > 0" if kind in NEEDS else "text rlike '[0-9]'"
-        whole = whole.withColumn(f"m_{kind}", F.expr(f"if({may}, regexp_extract_all(text, '{pattern}', 0), cast(array() as array<string>))"))
-    # A match starts after all text between earlier matches and those matches themselves.
-    for kind, pattern in quoted.items():
-        whole = whole.withColumn(f"at_{kind}", F.expr(f"""if(size(m_{kind}) = 0, cast(array() as array<int>), aggregate(
-            zip_with(m_{kind}, slice(split(text, '{pattern}', -1), 1, size(m_{kind})), (m, gap) -> named_struct('gap', length(gap), 'own', length(m))),
-            named_struct('next', 0, 'all', cast(array() as array<int>)),
-            (done, x) -> named_struct('next', done.next + x.gap + x.own, 'all', array_append(done.all, done.next + x.gap)),
-            done -> done.all))"""))
-    votes = [f"zip_with(m_{kind}, at_{kind}, (m, at) -> {_votes(kind)})" for kind in PATTERNS]
-    votes[2] = f"filter({votes[2]}, c -> c.valid or c.end - c.start >= {FEWEST_DIGITS})"
-    return whole.withColumn("found", F.expr(f"concat({', '.join(votes)})")).drop(*(f"{a}_{kind}" for kind in PATTERNS for a in ("m", "at")))
+    docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    for kind in PATTERNS:
+        docs = _find(docs, kind).withColumnRenamed("found", f"found_{kind}").drop("m", "gaps")
+    kinds = [f"found_{kind}" for kind in PATTERNS]
+    return docs.withColumn("found", F.concat(*kinds)).drop(*kinds)
 
 
 def _reliabilities(patterns: list, rounds: int = 50) -> dict[str, tuple[float, dict]]:
@@ -140,23 +163,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.expr(f"filter(found, c -> {train(found)})").alias("spans"))
 
 
-def _masked() -> Column:
-    """``text`` with every kept span replaced by its kind in brackets."""
-    return F.expr("""aggregate(array_sort(kept, (a, b) -> case when a.start <> b.start then a.start - b.start else b.end - a.end end),
-        named_struct('at', 0, 'parts', cast(array() as array<string>)),
-        (done, s) -> if(s.end <= done.at, done, named_struct('at', s.end, 'parts',
-            concat(done.parts, array(substring(text, done.at + 1, greatest(s.start - done.at, 0)), '[' || upper(s.kind) || ']')))),
-        done -> array_join(array_append(done.parts, substring(text, done.at + 1)), ''))""")
-
-
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by ``[EMAIL]`` and the like.
 
+    The kinds are masked one after another, so of overlapping finds the first in ``MASKED`` counts.
     Texts without any, NULL ones included, and all other columns are unchanged.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keep = train(candidates(docs.select("text")).select("found"))
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    marked = candidates(whole).withColumn("kept", F.expr(f"filter(found, c -> {keep})"))
-    text = F.when(F.size("kept") > 0, _masked()).otherwise(F.col("row.text"))
-    return marked.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    masked = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    for kind in MASKED:
+        own = f"zip_with(m, found, (m, c) -> if({keep}, '[{kind.upper()}]', m))"
+        text = f"if(size(m) > 0, array_join(zip_with(gaps, {own}, (gap, own) -> gap || coalesce(own, '')), ''), text)"
+        masked = _find(masked, kind).select("row", F.expr(text).alias("text"))
+    text = F.when(F.col("row.text").isNotNull(), F.col("text"))
+    return masked.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

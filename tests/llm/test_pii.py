@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,27 @@ def test_masked_texts_hold_no_valid_finds_and_clean_ones_stay(spark):
         assert other == "x" and text == ('Write to [EMAIL] or [PHONE]. token = "[SECRET]" ok' if doc >= 10 else was)
 
 
+def test_texts_with_very_many_numbers(spark):
+    """Log-like texts: the time may not grow with the square of what they hold."""
+    lines = {"short": "12345 ", "ip": "10.0.0.7 ", "card": "4111111111111111, ", "email": "a@b.example "}
+    seconds = {}
+    for n in (50_000, 200_000):
+        docs = spark.createDataFrame([(i, line * n) for i, line in enumerate(lines.values())], "doc_id long, text string").repartition(4, "doc_id")
+        began = time.monotonic()
+        found = {r.doc_id: (r.n, r.last) for r in find_personal_data(docs).selectExpr("doc_id", "size(spans) n", "try_element_at(spans, -1).end last").collect()}
+        masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+        seconds[n] = time.monotonic() - began
+        assert found == {0: (0, None), 1: (n, 9 * n - 1), 2: (n, 18 * n - 2), 3: (n, 12 * n - 1)}
+        assert masked == {0: "12345 " * n, 1: "[IP] " * n, 2: "[CARD], " * n, 3: "[EMAIL] " * n}
+    assert seconds[200_000] < 8 * seconds[50_000] and seconds[200_000] < 120
+
+
+def test_a_key_may_begin_with_many_letters(spark):
+    key = "a" * 60 + "7" * 60 + "Z"  # made up
+    docs = spark.createDataFrame([(i, f"password: {key}") for i in range(20)], "doc_id int, text string")
+    assert all([s.kind for s in r.spans] == ["secret"] for r in find_personal_data(docs).collect())
+
+
 def test_empty_tables_and_plans_without_python(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs).count() == mask_personal_data(docs).count() == 0
