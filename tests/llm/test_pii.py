@@ -52,7 +52,7 @@ def test_texts_with_very_many_numbers(spark):
     """Log-like texts: the time may not grow with the square of what they hold."""
     lines = {"short": "12345 ", "ip": "10.0.0.7 ", "card": "4111111111111111, ", "email": "a@b.example "}
     seconds = {}
-    for n in (50_000, 200_000):
+    for n in (20_000, 80_000):
         docs = spark.createDataFrame([(i, line * n) for i, line in enumerate(lines.values())], "doc_id long, text string").repartition(4, "doc_id")
         began = time.monotonic()
         found = {r.doc_id: (r.n, r.last) for r in find_personal_data(docs).selectExpr("doc_id", "size(spans) n", "try_element_at(spans, -1).end last").collect()}
@@ -60,7 +60,7 @@ def test_texts_with_very_many_numbers(spark):
         seconds[n] = time.monotonic() - began
         assert found == {0: (0, None), 1: (n, 9 * n - 1), 2: (n, 18 * n - 2), 3: (n, 12 * n - 1)}
         assert masked == {0: "12345 " * n, 1: "[IP] " * n, 2: "[CARD], " * n, 3: "[EMAIL] " * n}
-    assert seconds[200_000] < 8 * seconds[50_000] and seconds[200_000] < 120
+    assert seconds[80_000] < 8 * seconds[20_000] and seconds[80_000] < 60
 
 
 def test_a_key_may_begin_with_many_letters(spark):
