@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.storage import ensure_checkpoint_dir
+from eventlens.sources.storage import ensure_checkpoint_dir, job_dir
 
 #: Numbers with fewer digits than this are no candidates for a card.
 FEWEST_DIGITS = 12
@@ -152,6 +152,13 @@ def train(found: DataFrame) -> str:
     return f"c.valid or {float(model.intercept)!r}D + {' + '.join(terms)} > 0"
 
 
+def _written(found: DataFrame) -> DataFrame:
+    """Candidates as a table in the shared folder, so that they are searched for only once."""
+    path = job_dir(found.sparkSession, "personal-data")
+    found.write.parquet(path)
+    return found.sparkSession.read.parquet(path)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, valid, votes) for every row of ``docs``.
 
@@ -159,7 +166,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     columns besides ``doc_id`` and ``text`` are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = candidates(docs.select("doc_id", "text")).select("doc_id", "found").checkpoint()
+    found = _written(candidates(docs.select("doc_id", "text")).select("doc_id", "found"))
     return found.select("doc_id", F.expr(f"filter(found, c -> {train(found)})").alias("spans"))
 
 
@@ -170,7 +177,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     Texts without any, NULL ones included, and all other columns are unchanged.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    keep = train(candidates(docs.select("text")).select("found"))
+    keep = train(_written(candidates(docs.select("text")).select("found")))
     masked = docs.select(F.struct(*docs.columns).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     for kind in MASKED:
         own = f"zip_with(m, found, (m, c) -> if({keep}, '[{kind.upper()}]', m))"
