@@ -63,7 +63,7 @@ def upsert(changed: DataFrame, root: str, keys: list[str], merge: Callable[[Data
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     changed = changed.persist()
     try:
-        touched = [str(r[0]) for r in changed.select(bucket).distinct().collect()]
+        touched = [str(b) for b in changed.agg(F.collect_set(bucket)).first()[0]]
         if not touched:
             return
         index = _index(root)
