@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens import schemas
-from eventlens.plans import activity, audit, churn, identity, ingest, journeys, propensity, quality, registrations, templates
+from eventlens.plans import activity, audit, churn, erasure, identity, ingest, journeys, navigation, propensity, quality, registrations, templates
 from eventlens.sources import job_dir, read_events, read_local_templates, read_profiles, read_query_log
 from eventlens.sources import read_remote_templates, read_table, table_path
 from eventlens.sources.storage import ensure_checkpoint_dir, read_written, write_files
@@ -85,6 +85,16 @@ def markov_campaign_credit(spark: SparkSession, base_dir: str) -> DataFrame:
     return journeys.markov_campaign_credit(read_events(spark, base_dir))
 
 
+def frequent_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page sequences, of any length, that one in 50 visitors follows."""
+    return navigation.frequent_page_paths(read_events(spark, base_dir))
+
+
+def page_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages by how much of the visitors' movement leads to them."""
+    return navigation.page_importance(read_events(spark, base_dir))
+
+
 def registration_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each weekly registration cohort that is active in the weeks after."""
     return journeys.registration_cohort_retention(read_events(spark, base_dir))
@@ -230,6 +240,11 @@ def identity_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
     return _persons(spark, base_dir)
 
 
+def inactive_person_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write both tables without persons silent for over 180 days; returns one receipt for each."""
+    return erasure.erase_inactive_persons(read_events(spark, base_dir), read_profiles(spark, base_dir), job_dir(spark, "inactive_person_erasure"))
+
+
 def stitched_person_activity(spark: SparkSession, base_dir: str, persons: DataFrame | None = None) -> DataFrame:
     """Recent events, visitors and customer ids per stitched person.
 
