@@ -18,6 +18,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from eventlens.llm.words import NON_WORD, window_hashes, word_hashes
 
+#: Shorter items stand in many harmless texts, so they count only where they are the whole text.
+FEWEST_WORDS = 5
+
 
 def fitting_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Fewest word edits between ``item`` and any stretch of ``words``, and that stretch's end."""
@@ -35,7 +38,7 @@ class ItemFinder:
 
     def __init__(self, items: list[str | None], max_edited: float):
         self.items = [word_hashes((t or "").encode("utf-8", "surrogatepass").lower(), NON_WORD)[2] for t in items]
-        self.edits = [max(0, min(int(max_edited * len(x)), len(x) - 1)) for x in self.items]
+        self.edits = [min(int(max_edited * len(x)), len(x) - 1) if len(x) >= FEWEST_WORDS else 0 for x in self.items]
         self.members = [set(x.tolist()) for x in self.items]
         pieces = defaultdict(list)
         for i, words in enumerate(self.items):
@@ -75,6 +78,9 @@ class ItemFinder:
             mine = slice(*np.searchsorted(items, [i, i + 1]))
             at, start = places[mine], starts[mine]
             text = np.searchsorted(firsts, at, "right") - 1
+            if len(item) < FEWEST_WORDS:
+                alone = np.diff(firsts)[text] == len(item)
+                at, start, text = at[alone], start[alone], text[alone]
             low, high = np.maximum(firsts[text], start - edits), np.minimum(firsts[text + 1], start + len(item) + edits)
             done, failed = 0, None
             for k in range(len(at)):
@@ -130,7 +136,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, bl
 
     Returns ``doc_id``, ``item_id``, ``start_word``, ``end_word`` (exclusive) and
     ``edits``, at most ``max_edited`` of the item's words.  Case and punctuation don't
-    count.  Empty and NULL texts, of documents or items, match nothing; repeated rows and
+    count.  Items of fewer than ``FEWEST_WORDS`` words match only texts that hold nothing else.  Empty and NULL texts, of documents or items, match nothing; repeated rows and
     rows without an id are searched like any others; other columns are ignored.
     """
     parts = [
@@ -144,7 +150,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, bl
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, *, max_edited: float = 0.2, block: int = 20_000) -> DataFrame:
-    """The rows of ``docs`` that hold none of the items, columns unchanged."""
+    """The rows of ``docs`` that hold none of the items, by the rules of ``find_leaks``, columns unchanged.
+
+    Rows with an empty or NULL text stay.
+    """
     for part in _item_blocks(items, block):
         docs = docs.where(F.size(found_items(docs["text"], part, items.schema["item_id"].dataType, max_edited=max_edited)) == 0)
     return docs

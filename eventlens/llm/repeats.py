@@ -4,7 +4,7 @@ Every window of words belongs to the place in it whose next words have the small
 That choice depends on the window alone, so equal windows have equal places.  Places whose
 openings stand in one document only are dropped.  If all texts agree around a place, its
 windows are shared as one; otherwise each of them is looked up by its own hash.  Spans of
-the same document that touch are then joined.
+one document that touch and have the same first copy are then joined.
 """
 
 from __future__ import annotations
@@ -90,9 +90,10 @@ def find_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that also stand in another document.
 
     Returns ``doc_id``, ``start_word``, ``end_word`` (exclusive) and ``first_doc_id``, the
-    smallest id of all documents that share ``min_words`` words or more of the passage, which
-    may be the document's own: that copy is the one to keep.  Passages that touch are one row,
-    with the smallest id of all of them.  Words are parted by white space and compared exactly.
+    smallest id of all documents that share the passage, which may be the document's own: that
+    copy is the one to keep.  Passages that touch are one row if they share that id, and rows
+    of their own otherwise, which can overlap.  So when all rows that name another document go,
+    every word of a passage remains in one of them.  Words are parted by white space and compared exactly.
     Texts that are NULL, empty or shorter have no passages; rows without an id are left out;
     rows with the same id count as one document; columns besides the two are ignored.
     """
@@ -119,12 +120,12 @@ def find_repeats(docs: DataFrame, *, min_words: int = 50) -> DataFrame:
     spans = places.where("alike").select("doc_id", "start", (F.col("start") + F.col("more") + min_words).alias("stop"), "first").unionByName(
         windows.join(shared(windows, "shared_windows"), "key").select("doc_id", "start", (F.col("start") + min_words).alias("stop"), "first")
     )
-    before = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
-    apart = F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True)).cast("int")
-    upto = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("doc_id", "first").orderBy("start", "stop")
+    apart = F.coalesce(F.col("start") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)).cast("int")
     return (
-        spans.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(upto))
-        .groupBy("doc_id", "passage")
-        .agg(F.min("start").alias("start_word"), F.max("stop").alias("end_word"), F.min("first").alias("first_doc_id"))
-        .drop("passage")
+        spans.withColumn("apart", apart)
+        .withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "first", "passage")
+        .agg(F.min("start").alias("start_word"), F.max("stop").alias("end_word"))
+        .select("doc_id", "start_word", "end_word", F.col("first").alias("first_doc_id"))
     )

@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 
 #: Shorter payloads are always stored again.
 MIN_SHARED_BYTES = 100
+#: What a record's block holds, and the rule by which a revisit stands for an earlier response.
+TYPES = {
+    "request": "application/http; msgtype=request", "response": "application/http; msgtype=response",
+    "revisit": "application/http; msgtype=response", "metadata": "application/warc-fields",
+}
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "kind string, record_id string, concurrent_to string, url string, declared_digest string, block string"
 
 
-def _record(kind: Column, record_id: Column, headers: list[Column], block: Column) -> Column:
+def _record(kind: str, record_id: Column, headers: list[Column], block: Column) -> Column:
     """A record without its closing blank lines, which are the writer's line separator."""
-    lines = [F.concat(F.lit("WARC-Type: "), kind), F.concat(F.lit("WARC-Record-ID: "), record_id), *headers]
+    lines = [F.lit(f"WARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: "), record_id), F.lit(f"Content-Type: {TYPES[kind]}"), *headers]
     length = F.concat(F.lit("Content-Length: "), F.octet_length(block))
     return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length, F.lit(""), block)
 
@@ -34,16 +40,21 @@ def _id(role: str, digest: Column, page: Column) -> Column:
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, *, records_per_file: int = 30_000) -> None:
+def write_archives(pages: DataFrame, path: str, *, fetched_at: str | None = None, records_per_file: int = 30_000) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) to compressed archives under ``path``.
 
     Of pages with equal payloads of at least ``MIN_SHARED_BYTES``, the one with the smallest
     id holds the response; the others are revisits of it.  A NULL payload is empty, a page
     without an id can be a revisit but is never revisited, and line ends in a URL are
-    percent-encoded.  Columns besides the three are ignored.
+    percent-encoded.  ``fetched_at`` names a timestamp column with the moment of each capture;
+    without one, or where it is NULL, the moment of writing is used.  Other columns are ignored.
     """
     payload = F.coalesce("html", F.lit(""))
-    sized = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    moment = F.coalesce(F.col(fetched_at), F.current_timestamp()) if fetched_at else F.current_timestamp()
+    utc = F.date_format(F.to_utc_timestamp(moment, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    sized = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"), F.concat(F.lit("WARC-Date: "), utc).alias("date")
+    )
     first = (
         sized.where((F.octet_length("payload") >= MIN_SHARED_BYTES) & F.col("page_id").isNotNull())
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -57,13 +68,13 @@ def write_archives(pages: DataFrame, path: str, *, records_per_file: int = 30_00
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("payload"), F.lit("\r\n\r\n")
     )
     records = F.array(
-        _record(F.lit("request"), _id("request", F.col("digest"), F.col("page_id")), [beside, url], F.lit("GET / HTTP/1.1\r\n\r\n")),
+        _record("request", _id("request", F.col("digest"), F.col("page_id")), ["date", beside, url], F.lit("GET / HTTP/1.1\r\n\r\n")),
         F.when(
             F.col("revisit"),
-            _record(F.lit("revisit"), response, [digest, url, F.concat(F.lit("WARC-Refers-To: "), _id("response", F.col("digest"), F.col("first")))], http),
-        ).otherwise(_record(F.lit("response"), response, [digest, url], F.concat(http, "payload"))),
+            _record("revisit", response, ["date", F.lit(f"WARC-Profile: {SAME_PAYLOAD}"), digest, url, F.concat(F.lit("WARC-Refers-To: "), _id("response", F.col("digest"), F.col("first")))], http),
+        ).otherwise(_record("response", response, ["date", digest, url], F.concat(http, "payload"))),
         _record(
-            F.lit("metadata"), _id("metadata", F.col("digest"), F.col("page_id")), [beside],
+            "metadata", _id("metadata", F.col("digest"), F.col("page_id")), ["date", beside],
             F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id").cast("string")), F.when(F.col("revisit"), F.concat(F.lit("same-as-page: "), F.col("first").cast("string")))),
         ),
     )
@@ -116,8 +127,6 @@ def read_captures(spark: SparkSession, path: str, id_type: str = "long") -> Data
     to.  A record id stands for one record, so a page that was archived twice over, same id
     and same payload, has one request and one metadata record and still two captures.
     """
-    request = read_records(spark, path, "request").dropDuplicates(["record_id"])
-    metadata = read_records(spark, path, "metadata").dropDuplicates(["record_id"])
     field = lambda name: F.regexp_extract("block", rf"(?:^|\n){name}: ([^\r\n]*)", 1)
     body = F.when(F.col("kind") == "response", F.expr("substring(block, instr(block, '\\r\\n\\r\\n') + 4)"))
     response = read_records(spark, path, "response", "revisit").withColumn("payload", body)
@@ -129,12 +138,12 @@ def read_captures(spark: SparkSession, path: str, id_type: str = "long") -> Data
             F.coalesce(F.sha2("payload", 256), F.substring_index("declared_digest", ":", -1)).alias("payload_digest"),
         ).alias("response"),
     )
-    request = request.select(F.col("concurrent_to").alias("record_id"), F.struct("url", F.col("block").alias("head")).alias("request"))
-    metadata = metadata.select(
-        F.col("concurrent_to").alias("record_id"),
-        F.struct(
-            F.nullif(field("page-id"), F.lit("")).cast(id_type).alias("page_id"),
-            F.nullif(field("same-as-page"), F.lit("")).cast(id_type).alias("refers_to"),
-        ).alias("metadata"),
+    page = F.struct(
+        F.nullif(field("page-id"), F.lit("")).cast(id_type).alias("page_id"),
+        F.nullif(field("same-as-page"), F.lit("")).cast(id_type).alias("refers_to"),
+    )
+    beside = read_records(spark, path, "request", "metadata").groupBy(F.col("concurrent_to").alias("record_id")).agg(
+        F.any_value(F.when(F.col("kind") == "request", F.struct("url", F.col("block").alias("head"))), True).alias("request"),
+        F.any_value(F.when(F.col("kind") == "metadata", page), True).alias("metadata"),
     )
-    return response.join(request, "record_id").join(metadata, "record_id").select("request", "response", "metadata")
+    return response.join(beside, "record_id").select("request", "response", "metadata")

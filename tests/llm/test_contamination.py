@@ -89,3 +89,13 @@ def test_odd_rows(spark):
     kept = drop_leaking(docs, items)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_very_short_items_match_whole_texts_only(spark):
+    texts = ["The answer is near.", "the ANSWER!", "Why not?", "Why? The answer", "Why", "one two three four", "one two three four five", "x one two three four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Why?"), (2, "The answer"), (3, "one, two, three, four")], "item_id long, text string")
+    for edited in (0.2, 0.5):
+        found = find_leaks(docs, items, max_edited=edited)
+        assert sorted((r.doc_id, r.item_id, r.start_word, r.end_word, r.edits) for r in found.collect()) == [(1, 2, 0, 2, 0), (4, 1, 0, 1, 0), (5, 3, 0, 4, 0)]
+    assert sorted(r.doc_id for r in drop_leaking(docs, items).collect()) == [0, 2, 3, 6, 7]

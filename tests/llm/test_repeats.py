@@ -68,6 +68,13 @@ def test_the_first_document_is_that_of_all_with_the_passage(spark):
     assert sorted((r.doc_id, r.first_doc_id) for r in rows) == [(d, d // 1000 * 1000) for d, _ in docs]
 
 
+def test_touching_passages_name_their_own_first_documents(spark):
+    a, b = (" ".join(f"{name}{i}" for i in range(60)) for name in "ab")
+    docs = spark.createDataFrame([(1, a), (2, f"{a} {b}"), (3, b)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.start_word, r.end_word, r.first_doc_id) for r in find_repeats(docs).collect())
+    assert got == [(1, 0, 60, 1), (2, 0, 60, 1), (2, 60, 120, 2), (3, 0, 60, 2)]
+
+
 def test_partly_equal_passages_hide_no_whole_one(spark):
     rng = random.Random(6)
     some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]

@@ -41,6 +41,21 @@ def test_archives_follow_the_format(spark, tmp_path):
     assert b"Content-Length: 2\r\n\r\n\xc3\xa9\r\n\r\nWARC/1.1" in text
 
 
+def test_every_record_has_the_required_headers(spark, tmp_path):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        pages = spark.sql("select id as page_id, 'u' as url, repeat('a', 200) as html, timestamp'2024-01-01 08:30:00' as seen from range(2)")
+        write_archives(pages, str(tmp_path / "w"), fetched_at="seen")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in sorted((tmp_path / "w").glob("*.gz"))).decode()
+    heads = [dict(line.split(": ", 1) for line in part.split("\r\n\r\n")[0].split("\r\n")[1:]) for part in text.split("WARC/1.1")[1:]]
+    assert sorted(h["WARC-Type"] for h in heads) == ["metadata"] * 2 + ["request"] * 2 + ["response", "revisit"]
+    for head in heads:
+        assert {"WARC-Record-ID", "Content-Length", "Content-Type"} <= set(head) and head["WARC-Date"] == "2023-12-31T23:30:00Z"
+        assert ("WARC-Profile" in head) == ("WARC-Refers-To" in head) == (head["WARC-Type"] == "revisit")
+
+
 def test_repeated_and_missing_rows(spark):
     pages = spark.createDataFrame([(1, "u", "a" * 200)] * 2 + [(2, "u", "a" * 200)], "page_id long, url string, html string")
     path = job_dir(spark, "warc-test")
