@@ -112,6 +112,9 @@ def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     known = target_ids.select("doc_id").where("doc_id is not null").distinct().withColumn("is_target", F.lit(True))
     # The ids grow with the corpus, so they are never sent whole to every task.
     marked = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id", "left")
+    # Small partitions are read together, as many small blocks would list most n-grams again and again.
+    length = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    marked = marked.coalesce(1 + length // BLOCK)
     # Written once: a repeated task would name its blocks anew.
     texts = written(marked.mapInPandas(_in_blocks, f"doc_id {kind}, text string, is_target boolean, block long"), "texts")
     used = written(count_ngrams(texts, "block"), "ngrams")
@@ -122,7 +125,7 @@ def score_likeness(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
         ngrams = ngrams.sort_values("gram")
         known, losses = ngrams["gram"].to_numpy(), ngrams[["corpus_loss", "target_loss"]].to_numpy()
         out = []
-        for part, grams, lengths in _grams(rows["text"].tolist()):
+        for part, grams, lengths in _grams(rows["text"].tolist(), BLOCK // 8):
             total = np.zeros((len(grams) + 1, 2))
             np.cumsum(losses[np.searchsorted(known, grams)], axis=0, dtype=np.float64, out=total[1:])
             ends = np.cumsum(lengths)
