@@ -321,10 +321,8 @@ def query_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def visitor_last_activity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the activity table day by day, then run the first and the last day again (which changes nothing)."""
     root = job_dir(spark, "visitor_last_activity_merge")
-    events = read_events(spark, base_dir)
-    days = ingest.daily_batches(events, None)
-    for day in [*days, *days[:1], *days[-1:]]:
-        ingest.merge_activity_batch(ingest.batch_of(events, day, None), day.isoformat(), root)
+    days = ingest.daily_batches(read_events(spark, base_dir), None, job_dir(spark, "events-by-day"))
+    ingest.merge_activity_batches([*days, *days[:1], *days[-1:]], root)
     return ingest.read_activity_table(spark, root)
 
 

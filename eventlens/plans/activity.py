@@ -176,23 +176,23 @@ def visitor_activity_from_partials(partials: DataFrame, keys=(), *, one_row_per_
     )
 
 
-def visitor_activity_rows(events: DataFrame) -> DataFrame:
-    """Identified events in the shape of activity rows, for ``fold_visitor_activity``."""
+def visitor_activity_rows(events: DataFrame, keys=()) -> DataFrame:
+    """Identified events in the shape of activity rows, for ``fold_visitor_activity``, with the columns ``keys``."""
     value = {"page_latest": "web.webPageDetails.name", "channel_latest": "channel.typeAtSource", "device_latest": "device.type"}
     return events.select(
-        ecid().alias("ecid"), F.col("timestamp").alias("first_event_ts"), F.col("timestamp").alias("last_event_ts"),
+        *keys, ecid().alias("ecid"), F.col("timestamp").alias("first_event_ts"), F.col("timestamp").alias("last_event_ts"),
         F.lit(1).cast("long").alias("events"), F.array(utc_date(F.col("timestamp"))).alias("dates"),
         *(latest_struct(F.col(path)).alias(name) for name, path in value.items()),
     ).where("ecid is not null and first_event_ts is not null")
 
 
-def fold_visitor_activity(rows: DataFrame, counts: str = "events") -> DataFrame:
-    """One activity row per visitor, from events and earlier activity rows alike.
+def fold_visitor_activity(rows: DataFrame, counts: str = "events", keys=()) -> DataFrame:
+    """One activity row per visitor (and ``keys``), from events and earlier activity rows alike.
 
     ``counts`` names the column that says how many events a row stands for: a number, which is
     added up, or a list of numbers by batch, which is joined."""
     total = F.sum(counts) if counts == "events" else F.flatten(F.collect_list(counts))
-    return rows.groupBy("ecid").agg(
+    return rows.groupBy(*keys, "ecid").agg(
         F.min("first_event_ts").alias("first_event_ts"), F.max("last_event_ts").alias("last_event_ts"),
         total.alias(counts), F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
         *(F.max(c).alias(c) for c in ("page_latest", "channel_latest", "device_latest")),

@@ -7,12 +7,12 @@ no partial output behind, and each is written to be rerun safely:
 * ``event_ingest`` and ``profile_snapshot_ingest`` overwrite their tables.
 * ``query_log_ingest`` appends only query ids the table lacks; of the table, which is
   partitioned by month of submission, it reads only the months an export touches.
-* ``merge_activity_batch`` replaces what the same batch has counted before.
+* ``merge_activity_batches`` replaces what the same batch has counted before.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,8 @@ from eventlens import schemas
 from eventlens.functions import clock
 from eventlens.functions.clock import utc_date
 from eventlens.plans.activity import fold_visitor_activity, visitor_activity_rows
-from eventlens.sources.keyed import read_keyed, upsert
+from eventlens.sources.keyed import add_batch, read_added, read_keyed, upsert, write_batch
+from eventlens.sources.storage import read_written
 
 EVENT_COLUMNS = [f.name for f in schemas.EXPERIENCE_EVENTS.fields]
 
@@ -137,31 +138,53 @@ def read_query_log_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*QUERY_LOG_COLUMNS)
 
 
-def merge_activity_batch(events: DataFrame, batch: str, root: str, *, buckets: int = 4) -> None:
-    """Upsert a batch of events into the per-visitor activity table at ``root``.
+_LATEST = "struct<t: timestamp, i: string, v: string>"
+ACTIVITY_ROW = (
+    "ecid string, first_event_ts timestamp, last_event_ts timestamp, dates array<date>, "
+    f"page_latest {_LATEST}, channel_latest {_LATEST}, device_latest {_LATEST}, counts array<struct<batch: string, events: bigint>>"
+)
 
-    Each visitor's row keeps its number of events by ``batch``, so any batch that is run again
+
+def _merge_activity(current: DataFrame, changed: DataFrame, batches: list[str]) -> DataFrame:
+    """One row per visitor, in which ``changed`` replaces what its ``batches`` have counted before."""
+    others = F.filter("counts", lambda c: ~c["batch"].isin(batches)) if batches else F.col("counts")
+    return fold_visitor_activity(changed.unionByName(current.withColumn("counts", others)), "counts")
+
+
+def activity_by_batch(events: DataFrame) -> DataFrame:
+    """What each visitor did in each batch of events, as rows for ``merge_activity_batches``.
+
+    ``events`` have a column ``batch``.  They are summed up ahead of the shuffle, whoever they belong to.
+    """
+    rows = fold_visitor_activity(visitor_activity_rows(events, ["batch"]), keys=["batch"])
+    return rows.withColumn("counts", F.array(F.struct(F.col("batch").cast("string").alias("batch"), "events"))).drop("events")
+
+
+def merge_activity_batches(batches: list[tuple[str, DataFrame]], root: str, *, buckets: int = 4, waiting: int = 64, ahead: int = 8) -> None:
+    """Upsert batches of activity, one after the other, into the per-visitor table at ``root``.
+
+    Each visitor's row keeps its number of events by batch, so any batch that is run again
     replaces what it counted before.  Active days are kept as dates, so late rows of an
-    earlier day count that day once.  Events are summed up ahead of the shuffle, whoever they
-    belong to, and only the buckets of the batch's visitors are rewritten.
+    earlier day count that day once.  A day has few of all visitors, so its rows are put next to
+    the table's and merged into them when it is read; the table itself is rewritten once for
+    ``waiting`` batches.  The rows of up to ``ahead`` batches are prepared at the same time.
     """
-    count = F.array(F.struct(F.lit(batch).alias("batch"), F.col("events")))
-    changed = fold_visitor_activity(visitor_activity_rows(events)).withColumn("counts", count).drop("events")
+    with ThreadPoolExecutor(ahead) as pool:
+        written = pool.map(lambda batch: write_batch(batch[1].drop("batch"), root), batches)
+        for (batch, changed), folder in zip(batches, written):
+            if add_batch(root, batch, folder) >= waiting:
+                added, names = read_added(changed.sparkSession, root, ACTIVITY_ROW)
+                upsert(added, root, ["ecid"], lambda current, changed: _merge_activity(current, changed, names), buckets, names)
 
-    def merge(current: DataFrame, changed: DataFrame) -> DataFrame:
-        others = F.filter("counts", lambda c: c["batch"] != batch)
-        return fold_visitor_activity(changed.unionByName(current.withColumn("counts", others)), "counts")
 
-    upsert(changed, root, ["ecid"], merge, buckets)
+def merge_activity_batch(events: DataFrame, batch: str, root: str, **options) -> None:
+    """Upsert one batch of events into the per-visitor activity table at ``root``."""
+    merge_activity_batches([(batch, activity_by_batch(events.withColumn("batch", F.lit(batch))))], root, **options)
 
 
 def read_activity_table(spark: SparkSession, root: str) -> DataFrame:
     """The activity table with one row per visitor."""
-    latest = "struct<t: timestamp, i: string, v: string>"
-    rows = read_keyed(
-        spark, root, "ecid string, first_event_ts timestamp, last_event_ts timestamp, dates array<date>, "
-        f"page_latest {latest}, channel_latest {latest}, device_latest {latest}, counts array<struct<batch: string, events: bigint>>",
-    )
+    rows = _merge_activity(read_keyed(spark, root, ACTIVITY_ROW), *read_added(spark, root, ACTIVITY_ROW))
     return rows.select(
         "ecid", "first_event_ts", "last_event_ts",
         F.aggregate("counts.events", F.lit(0).cast("long"), lambda total, n: total + n).alias("events"),
@@ -170,24 +193,20 @@ def read_activity_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_batches(events: DataFrame, as_of) -> list:
-    """UTC dates of the events up to ``as_of``, oldest first (one merge batch each).
+def daily_batches(events: DataFrame, as_of, path: str) -> list[tuple[str, DataFrame]]:
+    """The activity of each UTC date up to ``as_of``, oldest first (one merge batch each).
 
+    The events are laid out by date at ``path`` once, so that a batch reads only its own day.
     Only the list of dates reaches the driver, never the rows.
     """
-    now = clock.instant(as_of)
-    dates = (
-        events.where(F.col("timestamp") <= F.lit(now))
-        .select(utc_date(F.col("timestamp")).alias("d")).distinct().orderBy("d").collect()
+    rows = events.where(F.col("timestamp") <= F.lit(clock.instant(as_of))).select(
+        "_id", "timestamp", "identityMap", "web", "channel", "device", utc_date(F.col("timestamp")).alias("batch")
     )
-    return [r.d for r in dates if r.d is not None]
-
-
-def batch_of(events: DataFrame, day: dt.date, as_of) -> DataFrame:
-    """Events of one UTC day up to ``as_of``."""
-    lo = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-    hi = min(lo + dt.timedelta(days=1), clock.instant(as_of) + dt.timedelta(microseconds=1))
-    return events.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
+    # A day's rows meet in one task, or a few if they are many, so days get few files.
+    write_table(rows.hint("rebalance", "batch"), path, partition_by=["batch"])
+    rows = read_written(events.sparkSession, path, rows.schema)
+    activity = activity_by_batch(rows)
+    return [(r.batch.isoformat(), activity.where(F.col("batch") == F.lit(r.batch))) for r in rows.select("batch").distinct().orderBy("batch").collect()]
 
 
 EVENT_INGEST_SQL = """

@@ -53,3 +53,18 @@ def test_a_cut_off_index_counts_for_nothing(spark):
     with open(f"{root.removeprefix('file://')}/index-0.json", "w") as file:  # the one that the next batch writes
         file.write('{"version": 2, "pla')
     assert _rows(spark, root) == [("a", 1)]
+
+
+def test_added_batches_count_once_named_and_until_merged(spark):
+    root = job_dir(spark, "test-keyed-added")
+    waiting = lambda: (sorted(map(tuple, keyed.read_added(spark, root, SCHEMA)[0].collect())), keyed.read_added(spark, root, SCHEMA)[1])
+    keyed.upsert(_batch(spark, [("a", 0), ("b", 0)]), root, ["k"], replace_rows(["k"]))
+    first = keyed.write_batch(_batch(spark, [("a", 1)]), root)
+    assert waiting() == ([], [])
+    assert keyed.add_batch(root, "one", first) == 1
+    assert keyed.add_batch(root, "one", keyed.write_batch(_batch(spark, [("a", 2)]), root)) == 1
+    assert keyed.add_batch(root, "two", keyed.write_batch(_batch(spark, []), root)) == 2
+    assert waiting() == ([("a", 2)], ["one", "two"]) and _rows(spark, root) == [("a", 0), ("b", 0)]
+    rows, names = keyed.read_added(spark, root, SCHEMA)
+    keyed.upsert(rows, root, ["k"], replace_rows(["k"]), added=names)
+    assert waiting() == ([], []) and _rows(spark, root) == [("a", 2), ("b", 0)]

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens import jobs
@@ -119,7 +122,8 @@ def test_streams_without_a_row_give_empty_tables(spark, sf0001):
         assert job(spark, empty).count() == 0
 
 
-def test_activity_merge_counts_each_batch_once(spark, sf0001):
+@pytest.mark.parametrize("waiting", [1, 2, 64])
+def test_activity_merge_counts_each_batch_once(spark, sf0001, waiting):
     ev = read_events(spark, sf0001)
     root = job_dir(spark, "test-merge")
     assert ingest.read_activity_table(spark, root).count() == 0
@@ -127,11 +131,20 @@ def test_activity_merge_counts_each_batch_once(spark, sf0001):
     late = F.pmod(F.xxhash64("_id"), F.lit(3)) == 0
     batches = [ev.where(~late), ev.where(late), ev.where("false")]
     for i in (0, 1, 1, 2, 0, 1, 0):
-        ingest.merge_activity_batch(batches[i], f"batch {i}", root)
+        ingest.merge_activity_batch(batches[i], f"batch {i}", root, waiting=waiting)
     merged = rows_of(ingest.read_activity_table(spark, root).collect())
     assert multiset_diff(merged, rows_of(activity.visitor_last_activity(ev, "2100-01-01").collect())) == ([], [])
 
 
+def test_a_batch_of_activity_writes_only_its_own_visitors(spark, sf0001):
+    ev, root = read_events(spark, sf0001), job_dir(spark, "test-merge-small")
+    written = lambda: sum(pq.read_metadata(f).num_rows for f in Path(root.removeprefix("file:")).rglob("*.parquet"))
+    ingest.merge_activity_batch(ev, "all", root)
+    before = written()
+    ingest.merge_activity_batch(ev.where(ecid().isNotNull() & F.col("timestamp").isNotNull()).limit(1), "one", root)
+    assert before > 50 and written() == before + 1
+
+
 def test_activity_merge_sums_up_before_its_shuffle(spark, sf0001, capsys):
     activity.fold_visitor_activity(activity.visitor_activity_rows(read_events(spark, sf0001))).explain()
     plan = capsys.readouterr().out
